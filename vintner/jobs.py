@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from vintner.operators import changes, versions
 from vintner.plans import catalogue as cat
-from vintner.plans import quality, reports
+from vintner.plans import load, quality, reports
 from vintner.plans.warehouse import Star, read_star, rebuild, stored_catalogue, write_star
 from vintner.session import run_folder
-from vintner.sources import tables
+from vintner.sources import responses, tables
 
 
 def _star(spark: SparkSession, folder: str, **kwargs) -> Star:
@@ -307,3 +307,84 @@ def replace_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "catalogue")
     stored_catalogue(tables.definitions(spark, folder)).write.mode("overwrite").parquet(f"{out}/catalogue")
     return spark.read.parquet(f"{out}/catalogue")
+
+
+# Ingest ------------------------------------------------------------------------------------------
+
+
+def unwrap_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Envelopes of fetches whose every status is SUCCESS (bad fetches are reported, not returned)."""
+    return responses.unwrap_responses(tables.data_responses(spark, folder))
+
+
+def flatten_points(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.flatten_points(unwrap_responses(spark, folder))
+
+
+def latest_n_periods(spark: SparkSession, folder: str, n: int = load.INCREMENTAL_N) -> DataFrame:
+    return responses.latest_n_periods(flatten_points(spark, folder), tables.definitions(spark, folder), n)
+
+
+def quarantine_invalid_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid envelopes and points with reasons, written to a stored quarantine table and read back."""
+    found = responses.quarantine_invalid_points(tables.data_responses(spark, folder), tables.definitions(spark, folder))
+    out = run_folder(spark, "quarantine")
+    found.write.mode("append").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+# Loads -------------------------------------------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession, folder: str) -> load.Warehouse:
+    """A stored warehouse rebuilt from the landed history, ledger and catalogue in ``folder``."""
+    return load.start_from_history(spark, run_folder(spark, "warehouse"), tables.observations(spark, folder),
+                                   tables.ledger(spark, folder), tables.definitions(spark, folder))
+
+
+def plan_load(spark: SparkSession, folder: str, full_refresh: bool = False) -> DataFrame:
+    return load.plan_load(tables.ledger(spark, folder), _star(spark, folder).fact, full_refresh)
+
+
+def land_batch(spark: SparkSession, folder: str, fetch_id: int = 1) -> DataFrame:
+    """Land one passing fetch's newest 36 months as the next batch; return the whole landed history."""
+    wh = load.Warehouse(spark, run_folder(spark, "warehouse"), tables.observations(spark, folder),
+                        tables.ledger(spark, folder))
+    fetch = tables.data_responses(spark, folder).where(F.col("fetch_id") == fetch_id)
+    load.land(wh, fetch, fetch_id, tables.definitions(spark, folder), load.INCREMENTAL_N)
+    return wh.observations()
+
+
+def change_classification(spark: SparkSession, folder: str, fetch_id: int = 1) -> DataFrame:
+    """Classify a fetch's newest 36 months against the rebuilt fact: new, revised, unchanged, not conformed."""
+    star = _star(spark, folder)
+    fetch = tables.data_responses(spark, folder).where(F.col("fetch_id") == fetch_id)
+    trimmed = responses.latest_n_periods(responses.flatten_points(responses.unwrap_responses(fetch)),
+                                         star.catalogue, load.INCREMENTAL_N)
+    return load.classify_incoming(trimmed, star)
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Verify titles, replace the catalogue and load every saved fetch in order on the rebuilt warehouse."""
+    wh = _warehouse(spark, folder)
+    return load.incremental_load(wh, tables.definitions(spark, folder), tables.title_responses(spark, folder),
+                                 tables.data_responses(spark, folder))
+
+
+def full_refresh_load(spark: SparkSession, folder: str, fetch_id: int = 2) -> DataFrame:
+    """Load one saved fetch as a forced full refresh (every month it returned) on the rebuilt warehouse."""
+    wh = _warehouse(spark, folder)
+    return load.incremental_load(wh, tables.definitions(spark, folder), tables.title_responses(spark, folder),
+                                 tables.data_responses(spark, folder), fetch_ids=[fetch_id], full_refresh=True)
+
+
+def batch_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return load.batch_ledger(tables.ledger(spark, folder), tables.observations(spark, folder), _star(spark, folder))
+
+
+def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Record stopped batches as failed in a stored ledger and report each batch with the next id."""
+    wh = load.Warehouse(spark, run_folder(spark, "warehouse"), tables.observations(spark, folder),
+                        tables.ledger(spark, folder))
+    return load.resume_report(load.resume_after_stop(wh), tables.ledger(spark, folder),
+                              tables.observations(spark, folder))

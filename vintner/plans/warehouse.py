@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vintner.functions.columns import date_key, is_month_start
@@ -46,8 +46,18 @@ class Star:
 
 
 def stored_catalogue(definitions: DataFrame) -> DataFrame:
-    """Catalogue rows with unit and rate flag, as the warehouse stores them."""
-    return with_attributes(build_catalogue(definitions)).select(*STORED_CATALOGUE_COLUMNS)
+    """Catalogue rows with unit and rate flag, as the warehouse stores them.
+
+    An id listed twice makes the catalogue invalid; evaluating the result then fails the job, as it
+    would stop a load. The check is a window over the catalogue (one row per entry).
+    """
+    listed = F.count(F.lit(1)).over(Window.partitionBy("vector_id"))
+    catalogue = with_attributes(build_catalogue(definitions)).withColumn("_listed", listed)
+    valid = F.when(
+        F.col("_listed") > 1,
+        F.raise_error(F.concat(F.lit("series id listed more than once: "), F.col("vector_id").cast("string"))),
+    ).otherwise(F.lit(True))
+    return catalogue.where(valid).select(*STORED_CATALOGUE_COLUMNS)
 
 
 def member_dimensions(spark: SparkSession, catalogue: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vintner.operators import changes, versions
 from vintner.plans import catalogue as cat
-from vintner.plans import load, quality, reports
+from vintner.plans import history, load, publish, quality, reports
 from vintner.plans.warehouse import Star, read_star, rebuild, stored_catalogue, write_star
 from vintner.session import run_folder
 from vintner.sources import responses, tables
@@ -388,3 +388,138 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
                         tables.ledger(spark, folder))
     return load.resume_report(load.resume_after_stop(wh), tables.ledger(spark, folder),
                               tables.observations(spark, folder))
+
+
+# History and versions ----------------------------------------------------------------------------
+
+
+def as_of_snapshot(spark: SparkSession, folder: str, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
+    return history.as_of_snapshot(committed_rows(spark, folder), tables.ledger(spark, folder), as_of)
+
+
+def point_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    return history.point_vintages(_versions(spark, folder))
+
+
+def first_vs_latest_release(spark: SparkSession, folder: str) -> DataFrame:
+    return history.first_vs_latest_release(_versions(spark, folder))
+
+
+def suppression_events(spark: SparkSession, folder: str) -> DataFrame:
+    return history.suppression_events(_versions(spark, folder))
+
+
+def revision_chains(spark: SparkSession, folder: str) -> DataFrame:
+    return history.revision_chains(_star(spark, folder).revisions, _versions(spark, folder))
+
+
+def revision_stats_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return history.revision_stats_by_batch(star.revisions, star.catalogue)
+
+
+def approx_revision_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return history.approx_revision_quantiles(star.revisions, star.catalogue)
+
+
+def approx_distinct_series_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return history.approx_distinct_series_per_batch(tables.observations(spark, folder), tables.ledger(spark, folder))
+
+
+def series_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return history.series_coverage(latest_version(spark, folder), tables.definitions(spark, folder))
+
+
+def orphan_observations(spark: SparkSession, folder: str) -> DataFrame:
+    return history.orphan_observations(committed_rows(spark, folder), tables.definitions(spark, folder))
+
+
+def off_spine_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return history.off_spine_periods(tables.observations(spark, folder), tables.ledger(spark, folder))
+
+
+def duplicate_points_in_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return history.duplicate_points_in_batch(tables.observations(spark, folder))
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return history.constraint_violations(tables.observations(spark, folder), tables.ledger(spark, folder),
+                                         tables.definitions(spark, folder))
+
+
+# Publishing --------------------------------------------------------------------------------------
+
+
+def _exports(star: Star, ledger: DataFrame) -> dict[str, DataFrame]:
+    ms = reports.monthly_series(star)
+    return {
+        "monthly_long.csv": reports.export_long(ms),
+        "rates_wide.csv": reports.export_wide_rates(reports.geography_gap(ms)),
+        "industry_comparison.csv": reports.export_industry(reports.period_comparison(ms)),
+        "revisions.csv": reports.export_revisions(reports.revision_history(star, ledger)),
+    }
+
+
+def _datasets(star: Star, ledger: DataFrame, as_of: _dt.date | None = None) -> dict[str, tuple[DataFrame, bool]]:
+    ms = reports.monthly_series(star)
+    history_rows = reports.revision_history(star, ledger)
+    checks = quality.check_summary(star, as_of=as_of).select("check_name", "severity", "passed", "description")
+    return {
+        "rates": (reports.rates_feed(reports.geography_gap(ms)), False),
+        "employment": (reports.headline_series(ms), False),
+        "industries": (reports.export_industry(reports.period_comparison(ms)), False),
+        "revisions": (reports.top_revisions(history_rows).drop("position", "label"), False),
+        "status": (reports.load_status(star, ledger), True),
+        "checks": (checks, False),
+    }
+
+
+def write_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four downloads (long values, wide rates, industry comparison, revisions) as CSV files."""
+    star = _stored_star(spark, folder)
+    return publish.write_csv(_exports(star, tables.ledger(spark, folder)), run_folder(spark, "downloads"))
+
+
+def write_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the dashboard datasets as one JSON document and the last load's summary as its own file."""
+    star = _stored_star(spark, folder)
+    loads = incremental_load(spark, folder)
+    summary = loads.orderBy(F.col("batch_id").desc()).limit(1)
+    return publish.write_json(_datasets(star, tables.ledger(spark, folder)), run_folder(spark, "dashboard"),
+                              summary=summary)
+
+
+def publish_dashboard_data(spark: SparkSession, folder: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Run the quality gate; publish the dashboard document and CSV downloads only when it passes."""
+    star = _stored_star(spark, folder)
+    ledger = tables.ledger(spark, folder)
+    out = run_folder(spark, "publish")
+    gate = quality.quality_gate(quality.check_summary(star, as_of=as_of))
+    gate.write.mode("overwrite").parquet(f"{out}/gate")
+    gate = spark.read.parquet(f"{out}/gate")
+    passed = bool(gate.agg(F.min(F.col("run_passed").cast("int"))).collect()[0][0])
+    datasets = _datasets(star, ledger, as_of)
+    exports = _exports(star, ledger)
+    if passed:
+        json_rows = publish.write_json(datasets, out).select(
+            F.col("dataset").alias("name"), F.lit("json").alias("kind"), "rows")
+        csv_rows = publish.write_csv(exports, out).select(
+            F.col("file_name").alias("name"), F.lit("csv").alias("kind"), F.col("data_rows").alias("rows"))
+    else:
+        json_rows = _counts({n: (F.lit(1) if single else None, df) for n, (df, single) in datasets.items()}, "json")
+        csv_rows = _counts({n: (None, df) for n, df in exports.items()}, "csv")
+    return json_rows.unionByName(csv_rows).withColumn("published", F.lit(passed))
+
+
+def _counts(items: dict, kind: str) -> DataFrame:
+    parts = []
+    for name, (fixed, df) in items.items():
+        rows = df.agg(F.count(F.lit(1)).alias("rows"))
+        if fixed is not None:
+            rows = rows.select(F.least(F.col("rows"), fixed).alias("rows"))
+        parts.append(rows.select(F.lit(name).alias("name"), F.lit(kind).alias("kind"), F.col("rows").cast("long")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

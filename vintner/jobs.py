@@ -18,6 +18,7 @@ from vintner.plans import history, load, publish, quality, reports
 from vintner.plans.warehouse import Star, read_star, rebuild, stored_catalogue, write_star
 from vintner.session import run_folder
 from vintner.sources import responses, tables
+from vintner.streaming import loads as streams
 
 
 def _star(spark: SparkSession, folder: str, **kwargs) -> Star:
@@ -523,3 +524,23 @@ def _counts(items: dict, kind: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Streams -----------------------------------------------------------------------------------------
+
+
+def stream_response_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate saved responses as a stream, appending quarantined rows with reasons; return them."""
+    root = run_folder(spark, "validation")
+    stream = streams.response_stream(spark, folder, "data_responses.parquet")
+    streams.validate_stream(stream, tables.definitions(spark, folder), root)
+    return streams.quarantined(spark, root)
+
+
+def stream_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load saved fetches as a stream, one batch per fetch, on the rebuilt warehouse; return the fact."""
+    wh = _warehouse(spark, folder)
+    stream = streams.response_stream(spark, folder, "data_responses.parquet")
+    streams.load_stream(wh, stream, tables.definitions(spark, folder), tables.title_responses(spark, folder),
+                        wh.root)
+    return wh.star().fact

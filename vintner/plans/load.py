@@ -190,14 +190,23 @@ def staged_versions(wh: Warehouse, landed_batch: DataFrame, star: Star) -> DataF
     return staged.unionByName(older)
 
 
-def load_fetch(wh: Warehouse, fetch: DataFrame, fetch_id: int, full_refresh: bool = False) -> dict:
-    """Load one saved fetch as the next batch. Returns the batch's audit row as a dict."""
+def load_fetch(wh: Warehouse, fetch: DataFrame, fetch_id: int, full_refresh: bool = False,
+               resume: dict | None = None) -> dict:
+    """Load one saved fetch as the next batch. Returns the batch's audit row as a dict.
+
+    ``resume`` (batch_id, mode, latest_n, started_at of a batch left ``running`` for this fetch)
+    re-runs that batch under its own id; every write of a batch replaces its own folders, so a
+    re-run after a stop neither duplicates nor skips anything.
+    """
     spark = wh.spark
     star = wh.star()
-    plan = plan_load(wh.ledger(), star.fact, full_refresh).collect()[0]
-    batch_id, mode, n = int(plan["batch_id"]), plan["mode"], int(plan["latest_n"])
-    started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    wh.record(batch_id, "running", mode, n, fetch_id, started)
+    if resume is None:
+        plan = plan_load(wh.ledger(), star.fact, full_refresh).collect()[0]
+        batch_id, mode, n = int(plan["batch_id"]), plan["mode"], int(plan["latest_n"])
+        started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        wh.record(batch_id, "running", mode, n, fetch_id, started)
+    else:
+        batch_id, mode, n, started = resume["batch_id"], resume["mode"], resume["latest_n"], resume["started_at"]
 
     def fail() -> dict:
         wh.record(batch_id, "failed", mode, n, fetch_id, started, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))

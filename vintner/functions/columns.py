@@ -12,14 +12,19 @@ NULL_TEXT = "null"
 _EXPONENT_FORM = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
 
 
-def decimal_text(value: Column | str) -> Column:
-    """Shortest round-trip decimal text of a double, never with an exponent.
+def _significant_digits(text: Column) -> Column:
+    mantissa = F.regexp_replace(F.regexp_replace(text, "E.*$", ""), "[-.]", "")
+    return F.length(F.regexp_replace(F.regexp_replace(mantissa, "^0+", ""), "0+$", ""))
 
-    ``265.6 -> '265.6'``, ``5.0 -> '5.0'``, ``1.0E-4 -> '0.0001'``, ``1.23456789E7 -> '12345678.9'``.
-    Spark's cast already gives the shortest digits; only the exponent form is rewritten into
-    positional notation. NULL stays NULL.
-    """
-    text = F.col(value).cast("string") if isinstance(value, str) else value.cast("string")
+
+def _scientific(candidate: Column) -> Column:
+    """Java ``%e`` text (``1.500e+17``) as ``1.5E17``."""
+    text = F.regexp_replace(candidate, "e\\+?", "E")
+    text = F.regexp_replace(text, "(\\.\\d*?)0+E", "$1E")
+    return F.regexp_replace(text, "\\.E", ".0E")
+
+
+def _positional(text: Column) -> Column:
     sign = F.regexp_extract(text, _EXPONENT_FORM, 1)
     digits = F.concat(F.regexp_extract(text, _EXPONENT_FORM, 2), F.regexp_extract(text, _EXPONENT_FORM, 3))
     exponent = F.regexp_extract(text, _EXPONENT_FORM, 4).cast("int")
@@ -34,6 +39,25 @@ def decimal_text(value: Column | str) -> Column:
     return F.when(text.rlike(_EXPONENT_FORM), positional).otherwise(text)
 
 
+def decimal_text(value: Column | str) -> Column:
+    """Shortest round-trip decimal text of a double, never with an exponent.
+
+    ``265.6 -> '265.6'``, ``5.0 -> '5.0'``, ``1.0E-4 -> '0.0001'``, ``1.23456789E7 -> '12345678.9'``.
+    Spark's cast gives the shortest digits except for rare values where the JVM's renderer adds a
+    digit; when it shows 16 or more significant digits, the first of the 15-, 16- and 17-digit
+    roundings that reads back as the same double is used instead. The result is then written in
+    positional notation. It is the shortest form for every value whose shortest form has at most
+    15 significant digits (all published figures) and always reads back as the same double.
+    NULL stays NULL.
+    """
+    col = F.col(value) if isinstance(value, str) else value
+    text = col.cast("string")
+    candidates = [F.format_string(f"%.{p}e", col) for p in (14, 15, 16)]
+    chosen = F.coalesce(*[F.when(c.cast("double") == col, _scientific(c)) for c in candidates])
+    exact = F.when(text.rlike("^-?[0-9]") & (_significant_digits(text) >= 16), chosen).otherwise(text)
+    return _positional(exact)
+
+
 def row_hash(value: str = "value", status: str = "status_code", symbol: str = "symbol_code") -> Column:
     """Change hash of a version: MD5 hex of ``V|S|Y`` with every NULL written ``null``.
 

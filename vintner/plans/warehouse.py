@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vintner.functions.columns import date_key, is_month_start
-from vintner.operators.changes import FACT_COLUMNS, REVISION_COLUMNS, catalogue_keys
+from vintner.operators.changes import FACT_COLUMNS, REVISION_COLUMNS
 from vintner.operators.dimensions import (
     DATE_SCHEMA, GEOGRAPHY_SCHEMA, INDICATOR_SCHEMA, INDUSTRY_SCHEMA, empty_dimension, extend_dimension,
     month_spine,
@@ -48,18 +48,48 @@ class Star:
 def stored_catalogue(definitions: DataFrame) -> DataFrame:
     """Catalogue rows with unit and rate flag, as the warehouse stores them.
 
-    An id listed twice makes the catalogue invalid; evaluating the result then fails the job, as it
-    would stop a load. The check is a window over the catalogue (one row per entry).
+    Evaluating the result fails the job, as it would stop a load, when an id is listed twice or
+    one industry name carries two (code, sector) pairs. Both checks are windows over the catalogue
+    (one row per entry).
     """
     listed = F.count(F.lit(1)).over(Window.partitionBy("vector_id"))
-    catalogue = with_attributes(build_catalogue(definitions)).withColumn("_listed", listed)
-    valid = F.when(
-        F.col("_listed") > 1,
-        F.raise_error(F.concat(F.lit("series id listed more than once: "), F.col("vector_id").cast("string"))),
-    ).otherwise(F.lit(True))
+    pairs = F.size(F.collect_set(F.struct("naics_code", "sector")).over(Window.partitionBy("industry")))
+    catalogue = with_attributes(build_catalogue(definitions)).withColumn("_listed", listed).withColumn("_pairs", pairs)
+    valid = (
+        F.when(F.col("_listed") > 1, F.raise_error(
+            F.concat(F.lit("series id listed more than once: "), F.col("vector_id").cast("string"))))
+        .when(F.col("_pairs") > 1, F.raise_error(
+            F.concat(F.lit("industry has more than one code and sector: "), F.col("industry"))))
+        .otherwise(F.lit(True))
+    )
     return catalogue.where(valid).select(*STORED_CATALOGUE_COLUMNS)
 
 
+def ranked_catalogue(catalogue: DataFrame) -> DataFrame:
+    """Catalogue rows with the surrogate keys an empty warehouse gives their members.
+
+    From empty, a member's key is the rank of its name among all names in code-point order, so
+    all three keys come from one pass over the catalogue, which holds one row per series.
+    """
+    def rank(name: str):
+        return F.dense_rank().over(Window.orderBy(name)).cast("int")
+    return catalogue.select(
+        "*", rank("geography").alias("geography_key"), rank("indicator").alias("indicator_key"),
+        rank("industry").alias("industry_key"),
+    )
+
+
+def fresh_dimensions(ranked: DataFrame) -> dict[str, DataFrame]:
+    """The three member dimensions of an empty warehouse loaded with ``ranked``'s catalogue."""
+    return {
+        "dim_geography": ranked.select("geography_key", F.col("geography").alias("geography_name")).distinct(),
+        "dim_indicator": ranked.select("indicator_key", F.col("indicator").alias("indicator_name"), "unit",
+                                       "is_rate").distinct(),
+        "dim_industry": ranked.select("industry_key", F.col("industry").alias("industry_name"), "naics_code",
+                                      "sector").distinct(),
+    }
+
+
 def member_dimensions(spark: SparkSession, catalogue: DataFrame,
                       existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Extend (or, from empty, build) the geography, indicator and industry dimensions."""
@@ -89,9 +119,9 @@ def rebuild(observations: DataFrame, ledger: DataFrame, definitions: DataFrame,
     ``below_batch`` / ``upto_batch`` restrict the replay to committed batches ``< n`` / ``<= n``.
     Everything is lazy except the small dimension numbering.
     """
-    spark = observations.sparkSession
     catalogue = stored_catalogue(definitions)
-    dims = member_dimensions(spark, catalogue)
+    ranked = ranked_catalogue(catalogue)
+    dims = fresh_dimensions(ranked)
     if below_batch is not None:
         observations = observations.where(F.col("batch_id") < below_batch)
     if upto_batch is not None:
@@ -99,7 +129,7 @@ def rebuild(observations: DataFrame, ledger: DataFrame, definitions: DataFrame,
     committed = committed_rows(observations, ledger)
     versions = point_versions(committed)
     dim_date = month_spine(committed, "ref_period")
-    keys = catalogue_keys(catalogue, dims["dim_geography"], dims["dim_indicator"], dims["dim_industry"])
+    keys = ranked.select("vector_id", "geography_key", "indicator_key", "industry_key")
     on_spine = is_month_start("ref_period")
     fact = (
         versions.where(F.col("is_latest") & on_spine)

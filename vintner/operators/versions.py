@@ -41,24 +41,27 @@ def clustered_committed(observations: DataFrame, ledger: DataFrame) -> DataFrame
     return observations.join(ok, "batch_id", "left_semi").repartition(*POINT)
 
 
-def broken_batches(clustered: DataFrame) -> DataFrame:
-    """Batches holding two differing rows for one point.
-
-    Exact and narrow: rows of a (batch, point) group are all equal exactly when, for every column,
-    the minimum equals the maximum and the column is NULL in none or all of them. The aggregation
-    keys extend the point clustering, so it reads the same shuffle output as the version windows.
-    The result holds at most one row per batch.
+def flag_repeats(clustered: DataFrame) -> DataFrame:
+    """Mark, in (point, batch) order, rows that repeat their predecessor's point and batch
+    (``_repeat``) and repeats that differ from it in any column, NULLs compared as values
+    (``_conflict``).
+
+    In a batch that kept its key every copy of a point is identical, so dropping repeats removes
+    exact duplicates; a conflicting copy means the batch broke its key. The ordering is the one
+    every later per-point window uses, so no extra sort or hash table is needed.
     """
+    w = Window.partitionBy(*POINT).orderBy("batch_id")
     others = [c for c in clustered.columns if c not in ("batch_id", *POINT)]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in others:
-        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_nn_{c}")]
-    grouped = clustered.groupBy("batch_id", *POINT).agg(*aggs)
+    repeat = F.coalesce(F.lag("batch_id").over(w) == F.col("batch_id"), F.lit(False))
     differs = F.lit(False)
     for c in others:
-        nn = F.col(f"_nn_{c}")
-        differs = differs | (F.col(f"_lo_{c}") != F.col(f"_hi_{c}")) | ((nn > 0) & (nn < F.col("_rows")))
-    return grouped.where(differs).select("batch_id").distinct()
+        differs = differs | ~F.lag(c).over(w).eqNullSafe(F.col(c))
+    return clustered.withColumn("_repeat", repeat).withColumn("_conflict", F.col("_repeat") & differs)
+
+
+def broken_batches(flagged: DataFrame) -> DataFrame:
+    """Committed batches that hold two differing rows for one point (at most one row per batch)."""
+    return flagged.where("_conflict").select("batch_id").distinct()
 
 
 def committed_rows(observations: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -66,19 +69,13 @@ def committed_rows(observations: DataFrame, ledger: DataFrame) -> DataFrame:
 
     A batch is committed when the ledger says ``succeeded``. A committed batch that holds two
     differing rows for one point broke its key and is dropped in full, as a failed load would be.
-    The history is shuffled once, by point; exact repeats are dropped by comparing each row with
-    its predecessor in (point, batch) order, the same order every later per-point window uses.
+    The history is shuffled once, by point; repeats and conflicts are read off the (point, batch)
+    order that every later per-point window uses.
     """
-    clustered = clustered_committed(observations, ledger)
-    w = Window.partitionBy(*POINT).orderBy("batch_id")
-    whole = F.struct(*[F.col(c) for c in clustered.columns])
-    deduped = (
-        clustered.withColumn("_prev", F.lag(whole).over(w))
-        .where(~F.col("_prev").eqNullSafe(whole))
-        .drop("_prev")
-    )
+    flagged = flag_repeats(clustered_committed(observations, ledger))
+    kept = flagged.where(~F.col("_repeat")).drop("_repeat", "_conflict")
     # At most one row per committed batch, a set the ledger check has already sized.
-    return deduped.join(F.broadcast(broken_batches(clustered)), "batch_id", "left_anti")
+    return kept.join(F.broadcast(broken_batches(flagged)), "batch_id", "left_anti")
 
 
 def point_versions(committed: DataFrame) -> DataFrame:

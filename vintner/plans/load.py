@@ -68,6 +68,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.seed_observations = seed_observations
         self.seed_ledger = seed_ledger
+        self._fact_batch: int | None = None
 
     # storage helpers -----------------------------------------------------------------------------
 
@@ -143,12 +144,15 @@ class Warehouse:
 
     def current_fact_batch(self) -> int:
         """Batch id of the newest visible fact snapshot (0 is the rebuilt base)."""
+        if self._fact_batch is not None:
+            return self._fact_batch
         own = self._read("ledger", LEDGER_SCHEMA)
         row = (
             effective_ledger(own).where(F.col("status") == "succeeded")
             .agg(F.max("batch_id").alias("b")).collect()[0]["b"]
         )
-        return int(row) if row is not None else 0
+        self._fact_batch = int(row) if row is not None else 0
+        return self._fact_batch
 
     # writes ------------------------------------------------------------------------------------
 
@@ -158,6 +162,8 @@ class Warehouse:
         rows = [(batch_id, started_at, finished_at, mode, latest_n, status, fetch_id, *counts,
                  _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("ledger"))
+        if status == "succeeded":
+            self._fact_batch = max(batch_id, self._fact_batch or 0)
 
     def replace_catalogue(self, definitions: DataFrame) -> None:
         catalogue = stored_catalogue(definitions)
@@ -165,8 +171,17 @@ class Warehouse:
         catalogue.write.mode("overwrite").parquet(staging)
         self.spark.read.parquet(staging).write.mode("overwrite").parquet(self.path("catalogue"))
 
+    def series_with_history(self) -> DataFrame:
+        """Ids that have landed rows (one row per series), kept so loads never rescan the history."""
+        return self.spark.read.parquet(self.path("landed_series")).distinct()
+
     def seed_from(self, star: Star) -> None:
         """Write a rebuilt star as the base (fact snapshot 0, revisions kept under their batches)."""
+        if self.seed_observations is not None:
+            self.seed_observations.select("vector_id").distinct().write.mode("overwrite").parquet(
+                self.path("landed_series"))
+        else:
+            self.spark.createDataFrame([], "vector_id bigint").write.mode("overwrite").parquet(self.path("landed_series"))
         for name in ("catalogue", "dim_geography", "dim_indicator", "dim_industry", "dim_date"):
             getattr(star, name).write.mode("overwrite").parquet(self.path(name))
         star.fact.write.mode("overwrite").parquet(self.path("fact/batch_id=0"))
@@ -181,7 +196,10 @@ def staged_versions(wh: Warehouse, landed_batch: DataFrame, star: Star) -> DataF
     """
     staged = landed_batch.withColumn("row_hash", row_hash()).select(
         "vector_id", "ref_period", "batch_id", "value", "status_code", "symbol_code", "release_time", "row_hash")
-    missing = star.catalogue.select("vector_id").join(star.fact.select("vector_id"), "vector_id", "left_anti")
+    missing = (
+        star.catalogue.select("vector_id").join(star.fact.select("vector_id"), "vector_id", "left_anti")
+        .join(wh.series_with_history(), "vector_id", "left_semi")
+    )
     if missing.limit(1).count() == 0:
         return staged
     history = committed_rows(wh.observations().join(missing, "vector_id", "left_semi"), wh.ledger())
@@ -214,13 +232,14 @@ def load_fetch(wh: Warehouse, fetch: DataFrame, fetch_id: int, full_refresh: boo
                     facts_inserted=None, facts_revised=None, status="failed", changed=None)
 
     try:
-        trimmed = trimmed_fetch(fetch, star.catalogue, n)
+        trimmed = trimmed_fetch(fetch, star.catalogue, n, wh.path(f"staging/batch_id={batch_id}"))
         if trimmed is None:
             return fail()
         trimmed.select(*OBSERVATION_COLUMNS[1:]).write.mode("overwrite").parquet(wh.path(f"landed/batch_id={batch_id}"))
         landed = spark.read.parquet(wh.path(f"landed/batch_id={batch_id}")).withColumn(
             "batch_id", F.lit(batch_id).cast("long")).select(*OBSERVATION_COLUMNS)
         rows_landed = landed.count()
+        landed.select("vector_id").distinct().write.mode("append").parquet(wh.path("landed_series"))
 
         dims = member_dimensions(spark, star.catalogue, {
             "dim_geography": star.dim_geography, "dim_indicator": star.dim_indicator, "dim_industry": star.dim_industry})
@@ -323,15 +342,20 @@ def batch_ledger(ledger: DataFrame, observations: DataFrame, star: Star) -> Data
 
 
 
-def trimmed_fetch(fetch: DataFrame, catalogue: DataFrame, n: int) -> DataFrame | None:
+def trimmed_fetch(fetch: DataFrame, catalogue: DataFrame, n: int, staging: str) -> DataFrame | None:
     """A fetch's points trimmed to its newest ``n`` months per catalogued series, or None when the
-    fetch fails (a bad envelope, an incomplete object or point, or a point given twice)."""
+    fetch fails (a bad envelope, an incomplete object or point, or a point given twice).
+
+    The objects are parsed once into ``staging``; every check then reads the staged rows.
+    """
     if responses.bad_envelopes(fetch).limit(1).count() > 0:
         return None
-    envelopes = responses.unwrap_responses(fetch)
-    if responses.flatten_failures(envelopes).limit(1).count() > 0:
+    responses.points_with_problems(responses.unwrap_responses(fetch)).write.mode("overwrite").parquet(staging)
+    staged = fetch.sparkSession.read.parquet(staging)
+    if staged.where("problem").limit(1).count() > 0:
         return None
-    trimmed = responses.latest_n_periods(responses.flatten_points(envelopes), catalogue, n)
+    points = staged.where("has_point").select(*responses.POINT_COLUMNS)
+    trimmed = responses.latest_n_periods(points, catalogue, n)
     if trimmed.groupBy("vector_id", "ref_period").count().where(F.col("count") > 1).limit(1).count() > 0:
         return None
     return trimmed
@@ -344,7 +368,7 @@ def land(wh: Warehouse, fetch: DataFrame, fetch_id: int, definitions: DataFrame,
     The batch is recorded as ``running`` with its row count; a load completes it.
     """
     batch_id = int(wh.ledger().agg(F.coalesce(F.max("batch_id"), F.lit(0))).collect()[0][0]) + 1
-    trimmed = trimmed_fetch(fetch, stored_catalogue(definitions), n)
+    trimmed = trimmed_fetch(fetch, stored_catalogue(definitions), n, wh.path(f"staging/batch_id={batch_id}"))
     if trimmed is None:
         return 0
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,9 @@ class Star:
     dim_date: DataFrame
     fact: DataFrame
     revisions: DataFrame
+    # The narrowed version rows both the fact and the revision log are projected from, when the
+    # star was rebuilt from history; writing the star evaluates it once for both.
+    point_changes: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -131,34 +135,38 @@ def rebuild(observations: DataFrame, ledger: DataFrame, definitions: DataFrame,
     dim_date = month_spine(committed, "ref_period")
     keys = ranked.select("vector_id", "geography_key", "indicator_key", "industry_key")
     on_spine = is_month_start("ref_period")
-    fact = (
-        versions.where(F.col("is_latest") & on_spine)
-        .join(keys, "vector_id")
-        .select(
-            "vector_id", date_key("ref_period").alias("date_key"), "geography_key", "indicator_key",
-            "industry_key", "value", "status_code", "symbol_code",
-            F.col("vintage_release_time").alias("release_time"), "row_hash",
-            F.col("first_batch").alias("first_loaded_batch"), F.col("vintage_batch").alias("last_changed_batch"),
-        )
+    # Only a point's latest version and its hash changes reach the star: one narrowed pass.
+    touched = versions.where((F.col("is_latest") | F.col("changed")) & on_spine).join(keys, "vector_id")
+    fact = touched.where("is_latest").select(
+        "vector_id", date_key("ref_period").alias("date_key"), "geography_key", "indicator_key",
+        "industry_key", "value", "status_code", "symbol_code",
+        F.col("vintage_release_time").alias("release_time"), "row_hash",
+        F.col("first_batch").alias("first_loaded_batch"), F.col("vintage_batch").alias("last_changed_batch"),
     )
-    revisions = (
-        versions.where(F.col("changed") & on_spine)
-        .join(keys.select("vector_id"), "vector_id", "left_semi")
-        .select(
-            "vector_id", date_key("ref_period").alias("date_key"), "batch_id",
-            F.col("prev_value").alias("old_value"), F.col("value").alias("new_value"),
-            F.col("prior_vintage_release_time").alias("old_release_time"),
-            F.col("release_time").alias("new_release_time"),
-        )
+    revisions = touched.where("changed").select(
+        "vector_id", date_key("ref_period").alias("date_key"), "batch_id",
+        F.col("prev_value").alias("old_value"), F.col("value").alias("new_value"),
+        F.col("prior_vintage_release_time").alias("old_release_time"),
+        F.col("release_time").alias("new_release_time"),
     )
     return Star(catalogue=catalogue, dim_date=dim_date, fact=fact.select(*FACT_COLUMNS),
-                revisions=revisions.select(*REVISION_COLUMNS), **dims)
+                revisions=revisions.select(*REVISION_COLUMNS), point_changes=touched, **dims)
 
 
 def write_star(star: Star, folder: str) -> None:
-    """Write every table of the star under ``folder`` (one Parquet dataset each)."""
-    for name, df in star.tables().items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    """Write every table of the star under ``folder`` (one Parquet dataset each).
+
+    A rebuilt star's fact and revision log share one pass over the history: its narrowed rows
+    (about one per fact row) are kept for the two writes and released afterwards.
+    """
+    if star.point_changes is not None:
+        star.point_changes.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, df in star.tables().items():
+            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    finally:
+        if star.point_changes is not None:
+            star.point_changes.unpersist()
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:

@@ -90,6 +90,27 @@ def _points(parsed: DataFrame) -> DataFrame:
     )
 
 
+def points_with_problems(envelopes: DataFrame) -> DataFrame:
+    """Every object's points, typed, with ``problem`` set on rows that fail their fetch: an object
+    lacking ``vectorId`` or a point lacking ``value`` or ``refPer``. An object without points keeps
+    one row with ``has_point`` false so that its own problems still show."""
+    parsed = _parsed(envelopes)
+    rows = parsed.select(
+        "fetch_id",
+        F.col("o.vectorId").try_cast("long").alias("vector_id"),
+        (F.col("o").isNull() | F.col("o.vectorId").isNull()).alias("bad_object"),
+        F.explode_outer("o.vectorDataPoint").alias("p"),
+    )
+    incomplete = F.col("p").isNotNull() & (
+        ~F.map_contains_key("p", VALUE_KEY) | ~F.map_contains_key("p", PERIOD_KEY)
+        | F.col("p").getItem(PERIOD_KEY).isNull()
+    )
+    return rows.select(
+        "fetch_id", "vector_id", (F.col("bad_object") | incomplete).alias("problem"),
+        F.col("p").isNotNull().alias("has_point"), *_typed_point(),
+    )
+
+
 def flatten_failures(envelopes: DataFrame) -> DataFrame:
     """Fetches that flattening fails: an object lacking ``vectorId`` or a point lacking ``value`` or
     ``refPer``. One row per failed fetch."""

@@ -108,9 +108,15 @@ def year_month(day: Column | str) -> Column:
     return F.date_format(col, "yyyy-MM")
 
 
+# Distance from a decimal tie within which a value counts as the tie. Means and sums of published
+# figures carry floating-point noise of about 1e-15 that differs with summation order; nudging by
+# this much first makes the result the same whatever the order.
+TIE_TOLERANCE = 1e-9
+
+
 def round_half_away(value: Column, places: int) -> Column:
-    """Round half away from zero on the value's shortest decimal form (Spark's HALF_UP round)."""
-    return F.round(value, places)
+    """Round half away from zero, treating values within ``TIE_TOLERANCE`` of a tie as the tie."""
+    return F.round(value + F.signum(value) * F.lit(TIE_TOLERANCE), places)
 
 
 def round_half_up_tenths(value: Column) -> Column:

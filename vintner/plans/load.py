@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -241,24 +242,19 @@ def load_fetch(wh: Warehouse, fetch: DataFrame, fetch_id: int, full_refresh: boo
         rows_landed = landed.count()
         landed.select("vector_id").distinct().write.mode("append").parquet(wh.path("landed_series"))
 
-        dims = member_dimensions(spark, star.catalogue, {
-            "dim_geography": star.dim_geography, "dim_indicator": star.dim_indicator, "dim_industry": star.dim_industry})
         staged = staged_versions(wh, landed, star)
-        dim_date = extend_date_dimension(star.dim_date, staged, "ref_period")
-        for name, dim, key in (("dim_geography", dims["dim_geography"], "geography_key"),
-                               ("dim_indicator", dims["dim_indicator"], "indicator_key"),
-                               ("dim_industry", dims["dim_industry"], "industry_key"),
-                               ("dim_date", dim_date, "date_key")):
-            existing = getattr(star, name)
-            fresh = dim.join(existing.select(key), key, "left_anti")
-            fresh.write.mode("append").parquet(wh.path(name))
+        extend_dimensions(wh, star, staged)
         star = wh.star()
         keys = catalogue_keys(star.catalogue, star.dim_geography, star.dim_indicator, star.dim_industry)
-        compared = compare_to_fact(star.fact, conform(staged, keys))
-        merged_fact(compared, batch_id).select(*FACT_COLUMNS).write.mode("overwrite").parquet(
-            wh.path(f"fact/batch_id={batch_id}"))
-        revisions_of(compared, batch_id).drop("batch_id").write.mode("overwrite").parquet(
-            wh.path(f"revisions/batch_id={batch_id}"))
+        # The comparison feeds both the merged fact and the revision log: evaluated once.
+        compared = compare_to_fact(star.fact, conform(staged, keys)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merged_fact(compared, batch_id).select(*FACT_COLUMNS).write.mode("overwrite").parquet(
+                wh.path(f"fact/batch_id={batch_id}"))
+            revisions_of(compared, batch_id).drop("batch_id").write.mode("overwrite").parquet(
+                wh.path(f"revisions/batch_id={batch_id}"))
+        finally:
+            compared.unpersist()
         written = spark.read.parquet(wh.path(f"fact/batch_id={batch_id}"))
         inserted = written.where(F.col("first_loaded_batch") == batch_id).count()
         revised = spark.read.parquet(wh.path(f"revisions/batch_id={batch_id}")).count()
@@ -272,6 +268,24 @@ def load_fetch(wh: Warehouse, fetch: DataFrame, fetch_id: int, full_refresh: boo
         raise
 
 
+def extend_dimensions(wh: Warehouse, star: Star, staged: DataFrame) -> None:
+    """Append the members the catalogue and the staged months add; one small job finds them, and
+    only dimensions that gain members are written."""
+    spark = wh.spark
+    dims = member_dimensions(spark, star.catalogue, {
+        "dim_geography": star.dim_geography, "dim_indicator": star.dim_indicator, "dim_industry": star.dim_industry})
+    dims["dim_date"] = extend_date_dimension(star.dim_date, staged, "ref_period")
+    keys = {"dim_geography": "geography_key", "dim_indicator": "indicator_key", "dim_industry": "industry_key",
+            "dim_date": "date_key"}
+    fresh = {name: dims[name].join(getattr(star, name).select(key), key, "left_anti") for name, key in keys.items()}
+    probes = [df.select(F.lit(name).alias("dimension")).limit(1) for name, df in fresh.items()]
+    growing = probes[0]
+    for p in probes[1:]:
+        growing = growing.unionByName(p)
+    for row in growing.collect():
+        fresh[row["dimension"]].write.mode("append").parquet(wh.path(row["dimension"]))
+
+
 def load_results(wh: Warehouse, batch_ids: list[int]) -> DataFrame:
     """The audit rows of the given batches, read back from the stored ledger."""
     rows = wh.ledger().where(F.col("batch_id").isin(batch_ids))

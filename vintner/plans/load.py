@@ -39,6 +39,11 @@ LEDGER_SCHEMA = (
     "batch_id bigint, started_at timestamp, finished_at timestamp, mode string, latest_n int, status string, "
     "fetch_id int, rows_landed bigint, facts_inserted bigint, facts_revised bigint, recorded_at timestamp"
 )
+# The stored revision log: one folder per batch, the batch id in the folder name.
+REVISION_LOG_SCHEMA = (
+    "vector_id bigint, date_key int, old_value double, new_value double, old_release_time timestamp_ntz, "
+    "new_release_time timestamp_ntz, batch_id bigint"
+)
 LOAD_RESULT_COLUMNS = [
     "fetch_id", "batch_id", "mode", "latest_n", "rows_landed", "facts_inserted", "facts_revised", "status", "changed",
 ]
@@ -133,7 +138,7 @@ class Warehouse:
 
     def revisions(self) -> DataFrame:
         """Revision-log rows of visible batches (the rebuilt base plus succeeded loads)."""
-        logged = self.spark.read.parquet(self.path("revisions")).withColumn("batch_id", F.col("batch_id").cast("long"))
+        logged = self.spark.read.schema(REVISION_LOG_SCHEMA).parquet(self.path("revisions"))
         visible = self._visible_batches()
         return logged.join(F.broadcast(visible), "batch_id", "left_semi").select(
             "vector_id", "date_key", "batch_id", "old_value", "new_value", "old_release_time", "new_release_time")
@@ -438,3 +443,11 @@ def resume_report(ledger_after: DataFrame, recorded: DataFrame, observations: Da
             (eff == "succeeded").alias("visible"), next_id.cast("long").alias("next_batch_id"),
         )
     )
+
+
+def start_empty(spark: SparkSession, root: str, definitions: DataFrame) -> Warehouse:
+    """A warehouse with the catalogue and nothing loaded; its first load is a full one."""
+    from vintner.plans.warehouse import empty_star
+    wh = Warehouse(spark, root)
+    wh.seed_from(empty_star(spark, stored_catalogue(definitions)))
+    return wh

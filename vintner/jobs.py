@@ -544,3 +544,11 @@ def stream_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     streams.load_stream(wh, stream, tables.definitions(spark, folder), tables.title_responses(spark, folder),
                         wh.root)
     return wh.star().fact
+
+
+def record_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.record_extremes(_monthly(spark, folder))
+
+
+def decade_averages(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.decade_averages(_monthly(spark, folder))

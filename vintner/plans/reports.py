@@ -365,3 +365,33 @@ def export_revisions(history: DataFrame) -> DataFrame:
         )
     )
 
+
+
+SERIES_LABELS = ["geography", "indicator", "industry"]
+
+
+def record_extremes(ms: DataFrame) -> DataFrame:
+    """Per series: the record low and high published values and the first month each was reached.
+
+    One aggregate per series with map-side combining; ties go to the earliest month.
+    """
+    known = ms.where(F.col("value").isNotNull())
+    epoch_days = F.datediff("month_start", F.lit("1970-01-01").cast("date"))
+    low = F.min(F.struct(F.col("value").alias("v"), F.col("month_start").alias("m")))
+    high = F.max(F.struct(F.col("value").alias("v"), (-epoch_days).alias("d")))
+    return known.groupBy(*SERIES_LABELS).agg(low.alias("_low"), high.alias("_high"), F.count(F.lit(1)).alias("months")).select(
+        *SERIES_LABELS, F.col("_low.v").alias("record_low"), F.col("_low.m").alias("record_low_month"),
+        F.col("_high.v").alias("record_high"),
+        F.date_add(F.lit("1970-01-01").cast("date"), -F.col("_high.d")).alias("record_high_month"),
+        "months",
+    )
+
+
+def decade_averages(ms: DataFrame) -> DataFrame:
+    """Per series and calendar decade: the mean of its published values and how many months it covers."""
+    decade = (F.floor(F.year("month_start") / 10) * 10).cast("int")
+    return (
+        ms.where(F.col("value").isNotNull())
+        .groupBy(*SERIES_LABELS, decade.alias("decade"))
+        .agg(F.avg("value").alias("mean_value"), F.count(F.lit(1)).alias("months"))
+    )

@@ -132,18 +132,23 @@ def rebuild(observations: DataFrame, ledger: DataFrame, definitions: DataFrame,
         observations = observations.where(F.col("batch_id") <= upto_batch)
     committed = committed_rows(observations, ledger)
     versions = point_versions(committed)
-    dim_date = month_spine(committed, "ref_period")
     keys = ranked.select("vector_id", "geography_key", "indicator_key", "industry_key")
     on_spine = is_month_start("ref_period")
-    # Only a point's latest version and its hash changes reach the star: one narrowed pass.
-    touched = versions.where((F.col("is_latest") | F.col("changed")) & on_spine).join(keys, "vector_id")
-    fact = touched.where("is_latest").select(
+    # One narrowed pass serves the star: every point's latest version (the month spine spans all
+    # committed points) and the hash changes of catalogued points on the spine.
+    touched = (
+        versions.where(F.col("is_latest") | (F.col("changed") & on_spine))
+        .join(keys, "vector_id", "left")
+    )
+    starred = F.col("geography_key").isNotNull() & on_spine
+    dim_date = month_spine(touched.where("is_latest"), "ref_period")
+    fact = touched.where(F.col("is_latest") & starred).select(
         "vector_id", date_key("ref_period").alias("date_key"), "geography_key", "indicator_key",
         "industry_key", "value", "status_code", "symbol_code",
         F.col("vintage_release_time").alias("release_time"), "row_hash",
         F.col("first_batch").alias("first_loaded_batch"), F.col("vintage_batch").alias("last_changed_batch"),
     )
-    revisions = touched.where("changed").select(
+    revisions = touched.where(F.col("changed") & starred).select(
         "vector_id", date_key("ref_period").alias("date_key"), "batch_id",
         F.col("prev_value").alias("old_value"), F.col("value").alias("new_value"),
         F.col("prior_vintage_release_time").alias("old_release_time"),

@@ -25,10 +25,6 @@ CATALOGUE_COLUMNS = ["vector_id", "table_id", "geography", "indicator", "industr
 STORED_CATALOGUE_COLUMNS = CATALOGUE_COLUMNS + ["unit", "is_rate"]
 
 
-class InvalidCatalogue(ValueError):
-    """The catalogue lists a series id more than once."""
-
-
 def build_catalogue(definitions: DataFrame) -> DataFrame:
     """One row per definition entry; headline entries get the total industry with no code or sector.
 
@@ -63,18 +59,13 @@ def validated_catalogue(definitions: DataFrame) -> DataFrame:
     return catalogue
 
 
-def require_valid_catalogue(definitions: DataFrame) -> None:
-    duplicates = duplicate_series_ids(definitions).limit(3).collect()
-    if duplicates:
-        ids = ", ".join(str(r["vector_id"]) for r in duplicates)
-        raise InvalidCatalogue(f"series ids listed more than once: {ids}")
-
-
 def with_attributes(catalogue: DataFrame) -> DataFrame:
     """Add ``is_rate``, ``unit`` and ``expected_title`` to catalogue rows."""
     is_rate = F.col("indicator").isin(*RATE_INDICATORS)
-    total_title = F.concat_ws(";", F.col("geography"), F.col("indicator"), *[F.lit(s) for s in TOTAL_TITLE_SUFFIX])
-    industry_title = F.concat_ws(";", F.col("geography"), F.col("industry"), *[F.lit(s) for s in INDUSTRY_TITLE_SUFFIX])
+    # Labels are inserted verbatim; an entry lacking one has no expected title (NULL), which
+    # verification then reports as a mismatch.
+    total_title = _joined(F.col("geography"), F.col("indicator"), *[F.lit(s) for s in TOTAL_TITLE_SUFFIX])
+    industry_title = _joined(F.col("geography"), F.col("industry"), *[F.lit(s) for s in INDUSTRY_TITLE_SUFFIX])
     return catalogue.select(
         "*",
         is_rate.alias("is_rate"),
@@ -83,6 +74,14 @@ def with_attributes(catalogue: DataFrame) -> DataFrame:
     )
 
 
+def _joined(*parts):
+    """``;``-joined parts, NULL when any part is NULL."""
+    pieces = [parts[0]]
+    for p in parts[1:]:
+        pieces += [F.lit(";"), p]
+    return F.concat(*pieces)
+
+
 def derive_series_attributes(catalogue: DataFrame) -> DataFrame:
     return with_attributes(catalogue).select("vector_id", "is_rate", "unit", "expected_title")
 

@@ -53,12 +53,17 @@ def stored_catalogue(definitions: DataFrame) -> DataFrame:
     """Catalogue rows with unit and rate flag, as the warehouse stores them.
 
     Evaluating the result fails the job, as it would stop a load, when an id is listed twice or
-    one industry name carries two (code, sector) pairs. Both checks are windows over the catalogue
-    (one row per entry).
+    one industry name carries two (code, sector) pairs. The id check is a window per id (a
+    partition holds the copies of one id); the industry check is a grouped count joined back, so
+    an industry with most of the series is combined map-side instead of landing in one task.
     """
-    listed = F.count(F.lit(1)).over(Window.partitionBy("vector_id"))
-    pairs = F.size(F.collect_set(F.struct("naics_code", "sector")).over(Window.partitionBy("industry")))
-    catalogue = with_attributes(build_catalogue(definitions)).withColumn("_listed", listed).withColumn("_pairs", pairs)
+    catalogue = with_attributes(build_catalogue(definitions))
+    pairs = catalogue.groupBy(F.col("industry").alias("_industry")).agg(
+        F.count_distinct(F.struct("naics_code", "sector")).alias("_pairs"))
+    checked = (
+        catalogue.withColumn("_listed", F.count(F.lit(1)).over(Window.partitionBy("vector_id")))
+        .join(pairs, F.col("industry").eqNullSafe(F.col("_industry")), "left")
+    )
     valid = (
         F.when(F.col("_listed") > 1, F.raise_error(
             F.concat(F.lit("series id listed more than once: "), F.col("vector_id").cast("string"))))
@@ -66,21 +71,26 @@ def stored_catalogue(definitions: DataFrame) -> DataFrame:
             F.concat(F.lit("industry has more than one code and sector: "), F.col("industry"))))
         .otherwise(F.lit(True))
     )
-    return catalogue.where(valid).select(*STORED_CATALOGUE_COLUMNS)
+    return checked.where(valid).select(*STORED_CATALOGUE_COLUMNS)
+
+
+def _ranked_names(catalogue: DataFrame, label: str, key: str) -> DataFrame:
+    names = catalogue.select(label).where(F.col(label).isNotNull()).distinct()
+    return names.withColumn(key, F.row_number().over(Window.orderBy(label)).cast("int"))
 
 
 def ranked_catalogue(catalogue: DataFrame) -> DataFrame:
     """Catalogue rows with the surrogate keys an empty warehouse gives their members.
 
-    From empty, a member's key is the rank of its name among all names in code-point order, so
-    all three keys come from one pass over the catalogue, which holds one row per series.
+    From empty, a member's key is the rank of its name among all names in code-point order. Only
+    the distinct names are ranked (their number is the label cardinality, not the series count)
+    and the keys are joined back to the entries. An entry without a label has no member and so
+    never reaches the fact.
     """
-    def rank(name: str):
-        return F.dense_rank().over(Window.orderBy(name)).cast("int")
-    return catalogue.select(
-        "*", rank("geography").alias("geography_key"), rank("indicator").alias("indicator_key"),
-        rank("industry").alias("industry_key"),
-    )
+    ranked = catalogue
+    for label, key in (("geography", "geography_key"), ("indicator", "indicator_key"), ("industry", "industry_key")):
+        ranked = ranked.join(_ranked_names(catalogue, label, key), label)
+    return ranked
 
 
 def fresh_dimensions(ranked: DataFrame) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ session's checkpoint folder and return what they read back.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from vintner.session import run_folder
 from vintner.sources import responses, tables
 from vintner.streaming import loads as streams
 
+_log = logging.getLogger("vintner")
+
 
 def _star(spark: SparkSession, folder: str, **kwargs) -> Star:
     return rebuild(tables.observations(spark, folder), tables.ledger(spark, folder),
@@ -314,8 +317,18 @@ def replace_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unwrap_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Envelopes of fetches whose every status is SUCCESS (bad fetches are reported, not returned)."""
-    return responses.unwrap_responses(tables.data_responses(spark, folder))
+    """Envelopes of fetches whose every status is SUCCESS.
+
+    Each failed fetch is reported (count of bad envelopes and the first three of them) in the log
+    and in a stored ``failed_fetches`` table; its envelopes are not returned.
+    """
+    saved = tables.data_responses(spark, folder)
+    out = run_folder(spark, "envelopes")
+    responses.failed_fetch_report(saved).write.mode("overwrite").parquet(f"{out}/failed_fetches")
+    for row in spark.read.parquet(f"{out}/failed_fetches").collect():
+        _log.warning("fetch %s failed: %s bad envelopes, first %s", row["fetch_id"], row["bad_envelopes"],
+                     [(r["vector_id"], r["status"]) for r in row["first_bad"]])
+    return responses.unwrap_responses(saved)
 
 
 def flatten_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,10 +341,13 @@ def latest_n_periods(spark: SparkSession, folder: str, n: int = load.INCREMENTAL
 
 def quarantine_invalid_points(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid envelopes and points with reasons, written to a stored quarantine table and read back."""
-    found = responses.quarantine_invalid_points(tables.data_responses(spark, folder), tables.definitions(spark, folder))
+    saved = tables.data_responses(spark, folder)
+    found = responses.quarantine_invalid_points(saved, tables.definitions(spark, folder))
     out = run_folder(spark, "quarantine")
     found.write.mode("append").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    responses.valid_points(saved, quarantined).write.mode("overwrite").parquet(f"{out}/valid_points")
+    return quarantined
 
 
 # Loads -------------------------------------------------------------------------------------------

@@ -325,9 +325,20 @@ def incremental_load(wh: Warehouse, definitions: DataFrame, title_responses: Dat
         fetch = data_responses.where(F.col("fetch_id") == fetch_id)
         result = load_fetch(wh, fetch, fetch_id, full_refresh)
         batches.append(result["batch_id"])
+    report_checks(wh)
     return load_results(wh, batches)
 
 
+def report_checks(wh: Warehouse, as_of=None) -> DataFrame:
+    """Run the quality checks on the loaded warehouse and store their summary under ``checks``.
+
+    Checks run after the loads and never undo them; the stored summary is what a caller reports.
+    """
+    from vintner.plans.quality import check_summary
+    check_summary(wh.star(), as_of=as_of).write.mode("overwrite").parquet(wh.path("checks"))
+    return wh.spark.read.parquet(wh.path("checks"))
+
+
 def resume_after_stop(wh: Warehouse) -> DataFrame:
     """Record batches still ``running`` as failed; they stay invisible and keep their ids."""
     ledger = wh.ledger()

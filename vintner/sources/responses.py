@@ -157,6 +157,17 @@ def latest_n_periods(points: DataFrame, catalogue_ids: DataFrame, n: int = 36) -
 QUARANTINE_COLUMNS = ["fetch_id", "vector_id", "ref_period", "reason"]
 
 
+def valid_points(responses: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Points of passing fetches that no quarantine row names, ready for trimming and landing.
+
+    A fetch with a bad envelope or an incomplete object or point does not pass; within passing
+    fetches, points named by a quarantine row (same fetch, requested id and period) are held back.
+    """
+    points = flatten_points(unwrap_responses(responses))
+    named = quarantined.where(F.col("ref_period").isNotNull()).select("fetch_id", "vector_id", "ref_period").distinct()
+    return points.join(named, ["fetch_id", "vector_id", "ref_period"], "left_anti")
+
+
 def quarantine_invalid_points(responses: DataFrame, catalogue_ids: DataFrame) -> DataFrame:
     """Every invalid envelope or point of every fetch, with a reason, instead of failing.
 

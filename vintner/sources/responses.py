@@ -111,17 +111,20 @@ def points_with_problems(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def _clustered_points(envelopes: DataFrame) -> DataFrame:
+    """Points with problem flags, parsed once and hash-partitioned by (fetch, series).
+
+    The failure check and the points read the same exchange, so the JSON is parsed once; the
+    partitioning is the one newest-period trimming needs, and a fetch holding most rows still
+    spreads over its series.
+    """
+    return points_with_problems(envelopes).repartition("fetch_id", "vector_id")
+
+
 def flatten_failures(envelopes: DataFrame) -> DataFrame:
     """Fetches that flattening fails: an object lacking ``vectorId`` or a point lacking ``value`` or
     ``refPer``. One row per failed fetch."""
-    parsed = _parsed(envelopes)
-    incomplete = (
-        ~F.map_contains_key("p", VALUE_KEY) | ~F.map_contains_key("p", PERIOD_KEY)
-        | F.col("p").getItem(PERIOD_KEY).isNull()
-    )
-    bad_points = _points(parsed).where(incomplete).select("fetch_id")
-    bad_objects = parsed.where(F.col("o").isNull() | F.col("o.vectorId").isNull()).select("fetch_id")
-    return bad_points.unionByName(bad_objects).distinct()
+    return _clustered_points(envelopes).where("problem").select("fetch_id").distinct()
 
 
 def flatten_points(envelopes: DataFrame) -> DataFrame:
@@ -131,10 +134,13 @@ def flatten_points(envelopes: DataFrame) -> DataFrame:
     whole fetch, which then gives no rows. Absent optional keys give NULL; unknown keys are ignored;
     any day of month is kept; repeated envelopes give repeated rows.
     """
+    points = _clustered_points(envelopes)
+    failed = points.where("problem").select("fetch_id").distinct()
+    # One row per failed fetch.
     return (
-        _points(_parsed(envelopes))
-        .join(F.broadcast(flatten_failures(envelopes)), "fetch_id", "left_anti")
-        .select("fetch_id", "vector_id", *_typed_point())
+        points.where("has_point")
+        .join(F.broadcast(failed), "fetch_id", "left_anti")
+        .select(*POINT_COLUMNS)
     )
 
 
@@ -181,16 +187,22 @@ def quarantine_invalid_points(responses: DataFrame, catalogue_ids: DataFrame) ->
     bad = bad_envelopes(responses).select(
         "fetch_id", "vector_id", null_date.alias("ref_period"), F.lit("bad_status").alias("reason"))
     good = responses.where(F.col("status").eqNullSafe(F.lit(SUCCESS)))
-    parsed = _parsed(good)
-    empty = parsed.where(F.coalesce(F.size("o.vectorDataPoint"), F.lit(-1)) <= 0).select(
-        "fetch_id", F.col("requested_id").alias("vector_id"), null_date.alias("ref_period"),
-        F.lit("no_points").alias("reason"))
-    points = parsed.select("fetch_id", F.col("requested_id").alias("vector_id"), F.explode("o.vectorDataPoint").alias("p"))
-    points = points.select(
-        "fetch_id", "vector_id",
-        F.call_function("try_to_date", F.col("p").getItem(PERIOD_KEY), F.lit(PERIOD_FORMAT)).alias("ref_period"),
-        F.map_contains_key("p", VALUE_KEY).alias("has_value"),
+    # Parsed once and clustered by (fetch, requested id); every reason below reads this exchange.
+    rows = (
+        _parsed(good)
+        .select("fetch_id", F.col("requested_id").alias("vector_id"),
+                F.coalesce(F.size("o.vectorDataPoint"), F.lit(-1)).alias("n_points"),
+                F.explode_outer("o.vectorDataPoint").alias("p"))
+        .select(
+            "fetch_id", "vector_id", "n_points", F.col("p").isNotNull().alias("has_point"),
+            F.call_function("try_to_date", F.col("p").getItem(PERIOD_KEY), F.lit(PERIOD_FORMAT)).alias("ref_period"),
+            F.coalesce(F.map_contains_key("p", VALUE_KEY), F.lit(False)).alias("has_value"),
+        )
+        .repartition("fetch_id", "vector_id")
     )
+    empty = rows.where(F.col("n_points") <= 0).select(
+        "fetch_id", "vector_id", null_date.alias("ref_period"), F.lit("no_points").alias("reason"))
+    points = rows.where("has_point")
     missing_value = points.where(~F.col("has_value")).select(
         "fetch_id", "vector_id", "ref_period", F.lit("missing_value_key").alias("reason"))
     bad_period = points.where(F.col("ref_period").isNull() | ~is_month_start("ref_period")).select(

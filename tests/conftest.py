@@ -22,7 +22,8 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vintner-test-checkpoints-"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vintner-test-checkpoints-"))
     yield session
 
 

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``limit`` rows (counts at most ``limit + 1`` of them)."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it; larger sides stay shuffle-joinable.
 
@@ -18,6 +23,6 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     dimensions, per-batch or per-geography summaries). Adaptive execution can still turn an
     unmarked side into a broadcast at runtime when its measured size allows.
     """
-    if df.limit(limit + 1).count() <= limit:
+    if fits_broadcast(df, limit):
         return F.broadcast(df)
     return df

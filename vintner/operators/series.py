@@ -61,7 +61,9 @@ def period_comparison(rows: DataFrame, group: Sequence[str], members: Sequence[s
     """
     short, long = lags
     ends = rows.groupBy(*group).agg(F.max(period).alias("window_end"))
-    joined = rows.join(F.broadcast(ends), list(group))  # one row per group
+    # One row per group; adaptive execution broadcasts it once its measured size is under the
+    # broadcast threshold and keeps the shuffle join otherwise.
+    joined = rows.join(ends, list(group))
 
     def within(months_back: int):
         hi = F.add_months("window_end", -months_back)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintner.functions.columns import row_hash
-from vintner.operators.joins import broadcast_if_small
+from vintner.operators.joins import broadcast_if_small, fits_broadcast
 
 POINT = ["vector_id", "ref_period"]
 SUCCEEDED = "succeeded"
@@ -35,9 +35,17 @@ def effective_ledger(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "recorded_at")
 
 
-def clustered_committed(observations: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Landed rows of committed batches, hash-clustered by point (the one shuffle of the history)."""
-    ok = broadcast_if_small(committed_batch_ids(ledger))
+def clustered_committed(observations: DataFrame, ledger: DataFrame, small_ledger: bool | None = None) -> DataFrame:
+    """Landed rows of committed batches, hash-clustered by point (the one shuffle of the history).
+
+    ``small_ledger`` says whether the committed batch set passed the broadcast size check; when
+    not given, the set is counted here.
+    """
+    ok = committed_batch_ids(ledger)
+    if small_ledger is None:
+        small_ledger = fits_broadcast(ok)
+    if small_ledger:
+        ok = F.broadcast(ok)
     return observations.join(ok, "batch_id", "left_semi").repartition(*POINT)
 
 
@@ -72,10 +80,13 @@ def committed_rows(observations: DataFrame, ledger: DataFrame) -> DataFrame:
     The history is shuffled once, by point; repeats and conflicts are read off the (point, batch)
     order that every later per-point window uses.
     """
-    flagged = flag_repeats(clustered_committed(observations, ledger))
+    small_ledger = fits_broadcast(committed_batch_ids(ledger))
+    flagged = flag_repeats(clustered_committed(observations, ledger, small_ledger))
     kept = flagged.where(~F.col("_repeat")).drop("_repeat", "_conflict")
-    # At most one row per committed batch, a set the ledger check has already sized.
-    return kept.join(F.broadcast(broken_batches(flagged)), "batch_id", "left_anti")
+    broken = broken_batches(flagged)
+    # Broken batches are a subset of the committed ones, so the ledger's size check bounds them;
+    # past the limit the anti join shuffles instead.
+    return kept.join(F.broadcast(broken) if small_ledger else broken, "batch_id", "left_anti")
 
 
 def point_versions(committed: DataFrame) -> DataFrame:

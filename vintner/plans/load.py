@@ -26,6 +26,7 @@ from vintner.operators.changes import (
     FACT_COLUMNS, catalogue_keys, compare_to_fact, conform, merged_fact, revisions_of,
 )
 from vintner.operators.dimensions import extend_date_dimension
+from vintner.operators.joins import broadcast_if_small
 from vintner.operators.versions import committed_rows, effective_ledger, latest_version, point_versions
 from vintner.plans.catalogue import verify_series_titles
 from vintner.plans.warehouse import Star, member_dimensions, rebuild, stored_catalogue
@@ -140,7 +141,7 @@ class Warehouse:
         """Revision-log rows of visible batches (the rebuilt base plus succeeded loads)."""
         logged = self.spark.read.schema(REVISION_LOG_SCHEMA).parquet(self.path("revisions"))
         visible = self._visible_batches()
-        return logged.join(F.broadcast(visible), "batch_id", "left_semi").select(
+        return logged.join(broadcast_if_small(visible), "batch_id", "left_semi").select(
             "vector_id", "date_key", "batch_id", "old_value", "new_value", "old_release_time", "new_release_time")
 
     def _visible_batches(self) -> DataFrame:

@@ -35,8 +35,9 @@ def build_session(master: str | None = None, app_name: str = "vintner",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Only when the session has none (a local run or a test) is a fresh local folder created and
-    registered as the checkpoint folder.
+    Only a local-mode session (a local run or a test) that names none gets a fresh local folder;
+    on a cluster a machine-local folder would be lost with its executor, so a missing
+    ``spark.checkpoint.dir`` is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="vintner-checkpoints-"))
     return sc.getCheckpointDir()
 

@@ -418,6 +418,10 @@ def point_vintages(spark: SparkSession, folder: str) -> DataFrame:
     return history.point_vintages(_versions(spark, folder))
 
 
+def revision_triangle(spark: SparkSession, folder: str) -> DataFrame:
+    return history.revision_triangle(_versions(spark, folder))
+
+
 def first_vs_latest_release(spark: SparkSession, folder: str) -> DataFrame:
     return history.first_vs_latest_release(_versions(spark, folder))
 

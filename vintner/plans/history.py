@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintner.functions.columns import date_key, is_month_start, key_text, month_index
@@ -26,6 +26,33 @@ def point_vintages(versions: DataFrame) -> DataFrame:
     return vintages(versions)
 
 
+def revision_triangle(versions: DataFrame) -> DataFrame:
+    """The long form of each point's vintage triangle: one row per published vintage.
+
+    ``vintage`` numbers a point's distinct consecutive publications from 1 (the first release);
+    ``months_after`` is the publication lag, whole calendar months from the reference month to
+    the release time that started the vintage (NULL without a release time). ``change_from_first``
+    and ``change_from_previous`` are the value's distance from the first release and from the
+    preceding vintage (NULL for the first vintage or a NULL value). A cell of the dense triangle
+    between two rows holds the earlier row's value, so no per-batch rows are expanded.
+    """
+    w = Window.partitionBy(*POINT).orderBy("valid_from_batch")
+    first_value = F.first("value").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        vintages(versions)
+        .withColumn("vintage", F.row_number().over(w))
+        .withColumn("_first", first_value)
+        .withColumn("_previous", F.lag("value").over(w))
+        .select(
+            *POINT, "vintage", "valid_from_batch", "valid_to_batch", "release_time",
+            (month_index(F.to_date("release_time")) - month_index("ref_period")).cast("int").alias("months_after"),
+            "value",
+            F.when(F.col("vintage") > 1, F.col("value") - F.col("_first")).alias("change_from_first"),
+            (F.col("value") - F.col("_previous")).alias("change_from_previous"),
+        )
+    )
+
+
 def first_vs_latest_release(versions: DataFrame) -> DataFrame:
     """Each point's first and latest committed value, and how many consecutive versions changed hash."""
     return versions.groupBy(*POINT).agg(

@@ -69,14 +69,14 @@ def _sets_and_counts(docs: DataFrame, size: int) -> DataFrame:
         read, "doc_id long, key long, shingles long, node long, counter int, seen long")
 
 
-def prefix(distinct: np.ndarray, seen: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+def prefix(distinct: np.ndarray, seen: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
     """The prefix of a set and how many of its shingles a similar set must share with it."""
     often = seen[(distinct % np.uint64(COUNTERS)).astype(np.int64)]
     order = np.lexsort((distinct, often))
     least = -(-len(distinct) * percent // 100)  # what a similar set must share at least
     base = len(distinct) - least
     # What a counter shows beyond the usual is taken for the shingle's own frequency.
-    lists = np.cumsum(np.maximum(often[order[:base + MOST_MATCHES]] - np.median(seen), 0.0) + 1)
+    lists = np.cumsum(np.maximum(often[order[:base + MOST_MATCHES]] - usual, 0.0) + 1)
     options = range(1, min(MOST_MATCHES, least) + 1)
     matches = min(options, key=lambda m: lists[base + m - 1] * (1 + VERIFY_COST / m ** 2))
     return distinct[order[:base + matches]], matches
@@ -85,7 +85,7 @@ def prefix(distinct: np.ndarray, seen: np.ndarray, percent: int) -> tuple[np.nda
 def _prefixes(docs: DataFrame, size: int, percent: int, seen: np.ndarray) -> DataFrame:
     """Prefix shingles of every set: token, node, shingles, matches. Copies within a batch count once."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Shingler(size)
+        own, usual = Shingler(size), float(np.median(seen))
         for batch in batches:
             done, parts = set(), []
             for text in batch.column(0).to_pylist():
@@ -94,7 +94,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int, seen: np.ndarray) -> Dat
                 if node is None or node in done:
                     continue
                 done.add(node)
-                tokens, matches = prefix(distinct, seen, percent)
+                tokens, matches = prefix(distinct, seen, usual, percent)
                 parts.append((tokens.view(np.int64), node, len(distinct), matches))
             own.words.trim()
             if parts:

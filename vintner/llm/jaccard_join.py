@@ -7,8 +7,8 @@ shingles, a similar document must share at least l of them, which rules out most
 document picks the l with the lowest estimated cost of candidates, and a pair has to meet the smaller l.
 
 Groups of copies are never compared pair by pair. Documents with equal sets are one node from the start.
-In a first round the nodes that share a shingle are compared only with the smallest of them; verified
-links join nodes into groups. The second round compares what the first left open: pairs that share
+In a first round the nodes that share a shingle are compared only with the most typical of them, the one made of the most frequent
+shingles; verified links join nodes into groups. The second round compares what the first left open: pairs that share
 enough prefix shingles and are still in different groups. After it, every similar pair is in one group.
 Shingle frequencies come from a table of hashed counts of fixed size, summed over all documents.
 
@@ -69,21 +69,30 @@ def _sets_and_counts(docs: DataFrame, size: int) -> DataFrame:
         read, "doc_id long, key long, shingles long, node long, counter int, seen long")
 
 
-def prefix(distinct: np.ndarray, seen: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
-    """The prefix of a set and how many of its shingles a similar set must share with it."""
+def prefix(distinct: np.ndarray, seen: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int, int]:
+    """The prefix of a set in order, how many of its shingles a similar set must share with it, and a rank.
+
+    The rank is low for sets of frequent shingles: the original among many edited copies has the lowest.
+
+    ``seen`` has the hashed counts of all shingles, and ``usual`` their median.
+    """
     often = seen[(distinct % np.uint64(COUNTERS)).astype(np.int64)]
     order = np.lexsort((distinct, often))
     least = -(-len(distinct) * percent // 100)  # what a similar set must share at least
     base = len(distinct) - least
     # What a counter shows beyond the usual is taken for the shingle's own frequency.
-    lists = np.cumsum(np.maximum(often[order[:base + MOST_MATCHES]] - usual, 0.0) + 1)
+    own = np.maximum(often - usual, 0.0) + 1
+    lists = np.cumsum(own[order[:base + MOST_MATCHES]])
     options = range(1, min(MOST_MATCHES, least) + 1)
     matches = min(options, key=lambda m: lists[base + m - 1] * (1 + VERIFY_COST / m ** 2))
-    return distinct[order[:base + matches]], matches
+    return distinct[order[:base + matches]], matches, -int(1000 * np.log2(own).mean())
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int, seen: np.ndarray) -> DataFrame:
-    """Prefix shingles of every set: token, node, shingles, matches. Copies within a batch count once."""
+    """Prefix shingles of every set: token, at (its place), node, shingles, matches and rank.
+
+    Copies within a batch count once.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, usual = Shingler(size), float(np.median(seen))
         for batch in batches:
@@ -94,18 +103,18 @@ def _prefixes(docs: DataFrame, size: int, percent: int, seen: np.ndarray) -> Dat
                 if node is None or node in done:
                     continue
                 done.add(node)
-                tokens, matches = prefix(distinct, seen, usual, percent)
-                parts.append((tokens.view(np.int64), node, len(distinct), matches))
+                tokens, matches, rank = prefix(distinct, seen, usual, percent)
+                parts.append((tokens.view(np.int64), node, len(distinct), matches, rank))
             own.words.trim()
             if parts:
                 lengths = [len(p[0]) for p in parts]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([p[0] for p in parts])),
-                     *(pa.array(np.repeat(np.array([p[i] for p in parts], np.int64), lengths)) for i in (1, 2, 3))],
-                    ["token", "node", "shingles", "matches"])
+                    [pa.array(np.concatenate([p[0] for p in parts])), pa.array(np.concatenate([np.arange(n) for n in lengths])),
+                     *(pa.array(np.repeat(np.array([p[i] for p in parts], np.int64), lengths)) for i in (1, 2, 3, 4))],
+                    ["token", "at", "node", "shingles", "matches", "rank"])
 
     return docs.select(F.col("text").cast("binary")).mapInArrow(
-        read, "token long, node long, shingles long, matches long")
+        read, "token long, at long, node long, shingles long, matches long, rank long")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -139,43 +148,53 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     for row in rows.where("counter is not null").groupBy("counter").agg(F.sum("seen").alias("seen")).collect():
         seen[row.counter] = row.seen
     by_token = Window.partitionBy("token")
-    entry = F.struct("node", "shingles", "matches")
+    entry = F.struct("rank", "node", "shingles", "matches", "at")
     shared = stored(
         _prefixes(docs, size, percent, seen).withColumn("first", F.min(entry).over(by_token))
-        .withColumn("last", F.max("node").over(by_token)).where("first.node <> last").drop("last"), "similar-tokens")
+        .withColumn("last", F.max(entry).over(by_token)).where("first.node <> last.node").drop("last", "rank"), "similar-tokens")
     # One text per node. All copies of a node have the same set, so any of them will do.
     of_node = sets.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "key")).alias("at"))
     bodies = docs.select("doc_id", F.xxhash64("text").alias("key"), F.col("text").cast("binary").alias("body"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """Keeps pairs (a, b, their sizes, required and found matches) that are similar."""
-        fitting = stored(pairs.where("found >= least(a_matches, b_matches)").select("a", "b"), "similar-pairs")
+        """Of pairs that meet at a shingle, those that are similar, after two tests that need no text.
+
+        They must meet often enough, and from the first meeting on both sets must hold enough shingles.
+        """
+        met = pairs.where(alike).groupBy("a", "b", "a_matches", "b_matches", "a_shingles", "b_shingles").agg(
+            F.count("*").alias("found"), F.least(F.col("a_shingles") - F.min("a_at"), F.col("b_shingles") - F.min("b_at"))
+            .alias("most"))
+        fitting = stored(met.where("found >= least(a_matches, b_matches)").where(
+            f"100 * most >= {percent} * (a_shingles + b_shingles - most)").select("a", "b"), "similar-pairs")
         wanted = fitting.select(F.col("a").alias("node")).unionByName(fitting.select(F.col("b").alias("node"))).distinct()
         places = wanted.join(of_node, "node").select("node", "at.doc_id", "at.key")
         texts = places.join(bodies, ["doc_id", "key"]).dropDuplicates(["node"]).select(F.col("node").alias("key"), "body")
         return stored(_verified(fitting, texts, size, percent), "similar-links")
 
     alike = f"100 * least(a_shingles, b_shingles) >= {percent} * greatest(a_shingles, b_shingles)"
-    counted = ["a", "b", "a_matches", "b_matches"]
     first = shared.where("node <> first.node").select(
         F.col("node").alias("a"), F.col("first.node").alias("b"), F.col("shingles").alias("a_shingles"),
         F.col("first.shingles").alias("b_shingles"), F.col("matches").alias("a_matches"),
-        F.col("first.matches").alias("b_matches"))
-    links = verified(first.where(alike).groupBy(*counted).agg(F.count("*").alias("found")))
+        F.col("first.matches").alias("b_matches"), F.col("at").alias("a_at"), F.col("first.at").alias("b_at"))
+    links = verified(first)
 
     # A token's largest group is set against the others only, never against itself.
     groups = connected(links)
     grouped = shared.drop("first").join(groups, "node", "left").select(
-        "token", "node", "shingles", "matches", F.coalesce("root", "node").alias("root"))
+        "token", "at", "node", "shingles", "matches", F.coalesce("root", "node").alias("root"))
     mixed_tokens = stored(
         grouped.withColumn("main", F.mode("root").over(by_token)).withColumn("low", F.min("root").over(by_token))
-        .withColumn("high", F.max("root").over(by_token)).where("low <> high").drop("low", "high"), "similar-open")
-    names = ["node", "shingles", "matches", "root"]
+        .withColumn("high", F.max("root").over(by_token)).where("low <> high").drop("low", "high")
+        .withColumn("before", F.row_number().over(Window.partitionBy("node").orderBy("at")) - 1), "similar-open")
+    names = ["node", "at", "before", "shingles", "matches", "root"]
     left = mixed_tokens.where("root <> main").select("token", *(F.col(n).alias(f"a_{n}") for n in names))
     right = mixed_tokens.select("token", (F.col("root") == F.col("main")).alias("b_main"), *(F.col(n).alias(f"b_{n}") for n in names))
-    second = left.join(right, "token").where("a_root <> b_root and (b_main or a_node < b_node)").where(alike).select(
-        F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_matches", "b_matches")
-    more = verified(second.groupBy(*counted).agg(F.count("*").alias("found")))
+    # All that two sets can share, seen from one shared shingle: what other sets hold of the shingles before
+    # it, the shingle itself, and all after it. Edited copies without a similar one fail here.
+    most = "(least(a_before, b_before) + least(a_shingles - a_at, b_shingles - b_at))"
+    second = left.join(right, "token").where("a_root <> b_root and (b_main or a_node < b_node)").where(alike).where(
+        f"100 * {most} >= {percent} * (a_shingles + b_shingles - {most})")
+    more = verified(second.withColumnsRenamed({"a_node": "a", "b_node": "b"}))
     groups = connected(links.unionByName(more))
 
     placed = sets.join(groups, "node", "left").select(

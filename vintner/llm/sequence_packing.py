@@ -59,18 +59,40 @@ class Capacity:
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that treats white space as a mere separator.
 
-    Words between spaces are encoded on their own and remembered, which gives the same ids.
+    Words between spaces are encoded on their own and remembered, which gives the same ids. New words are
+    encoded many at a time, with a special token between them by which the ids are parted again.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.words = Memo(self._ids, WORD_LIMIT)
+        self.special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
 
     def _ids(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def packed(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+    def _learn(self, words: set[str]) -> None:
+        new = [w for w in words if w not in self.words]
+        if not self.special or any(token in "\n".join(new) for token in self.special):
+            return  # rare: each is encoded when looked up
+        mark, number = next(iter(self.special.items()))
+        groups = [new[i:i + 500] for i in range(0, len(new), 500)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([mark.join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == number), len(ids)).tolist()
+            whole, start = ids.tobytes(), 0
+            for word, end in zip(group, ends):
+                self.words[word] = whole[4 * start:4 * end]
+                start = end + 1
+
+    def packed(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        for begin in range(0, len(texts), 500):
+            split = [(text or "").replace("\n", " ").split(" ") for text in texts[begin:begin + 500]]
+            self._learn(set().union(*split))
+            for words in split:
+                yield b"".join(map(self.words.__getitem__, words))
+            self.words.trim()
 
 
 @lru_cache(maxsize=1)
@@ -92,15 +114,14 @@ def tokenise(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id:
             np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = own.packed(text or "") + end
+            for doc, ids in zip(batch.column(0).to_pylist(), own.packed(batch.column(1).to_pylist())):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start:start + 4 * capacity]
                     length = len(part) // 4
                     rows.append((doc, piece, start // 4, length, zlib.crc32(part), task, seen[length],
                                  *([part] if keep_ids else [])))
                     seen[length] += 1
-            own.words.trim()
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)], names)

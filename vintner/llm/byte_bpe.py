@@ -13,6 +13,7 @@ Null texts count as empty; an empty text has no ids.
 from __future__ import annotations
 
 import base64
+import gc
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -157,8 +158,13 @@ class BytePairEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(ranks_path: str, pattern: str = SPLIT_PATTERN) -> BytePairEncoder:
-    """The encoder of a rank file, built once per process."""
-    return BytePairEncoder(read_ranks(ranks_path), pattern)
+    """The encoder of a rank file, built once per process.
+
+    Its memos hold no cycles, so the garbage collector is told to leave them out of its rounds.
+    """
+    own = BytePairEncoder(read_ranks(ranks_path), pattern)
+    gc.freeze()
+    return own
 
 
 def encode(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:

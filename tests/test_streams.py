@@ -10,6 +10,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from vintner.plans import load
 from vintner.sources import responses
 from vintner.streaming import loads as streams
@@ -55,6 +57,31 @@ def test_stream_load_equals_ordered_batch_load_across_a_restart(spark):
     assert sorted_rows(streamed.ledger().select(*columns)) == sorted_rows(batch.ledger().select(*columns))
 
 
+def test_a_split_fetch_and_an_interrupted_load_lose_nothing(spark, monkeypatch):
+    rows = fetch_rows(spark, 1)
+    batch = load.start_empty(spark, tempfile.mkdtemp(prefix="wh-") + "/wh", definitions(spark))
+    load.incremental_load(batch, definitions(spark), titles(spark), spark.createDataFrame(rows, DATA_SCHEMA))
+
+    inbox = tempfile.mkdtemp(prefix="arrivals-")
+    streamed = load.start_empty(spark, tempfile.mkdtemp(prefix="wh-") + "/wh", definitions(spark))
+
+    def run():
+        streams.load_stream(streamed, streams.response_stream(spark, inbox), definitions(spark), titles(spark), streamed.root)
+
+    save(spark, rows[:2], inbox, "data_responses_1")
+    run()
+    assert streamed.star().fact.count() == 0  # one series has not answered yet
+    save(spark, rows[2:], inbox, "data_responses_2")
+    with monkeypatch.context() as broken:
+        broken.setattr(load, "merged_fact", lambda *_: 1 / 0)
+        with pytest.raises(Exception):
+            run()
+    run()
+    assert sorted_rows(streamed.star().fact) == sorted_rows(batch.star().fact)
+    columns = ["batch_id", "fetch_id", "status", "rows_landed", "facts_inserted", "facts_revised"]
+    assert sorted_rows(streamed.ledger().select(*columns)) == sorted_rows(batch.ledger().select(*columns))
+
+
 def test_stream_validation_finds_duplicates_split_across_micro_batches(spark):
     inbox = tempfile.mkdtemp(prefix="arrivals-")
     first = fetch_rows(spark, 1)

@@ -74,11 +74,6 @@ def row_hash(value: str = "value", status: str = "status_code", symbol: str = "s
     )
 
 
-def month_start(day: Column | str) -> Column:
-    """First day of the month holding ``day``."""
-    return F.trunc(F.col(day) if isinstance(day, str) else day, "month")
-
-
 def is_month_start(day: Column | str) -> Column:
     col = F.col(day) if isinstance(day, str) else day
     return F.dayofmonth(col) == 1

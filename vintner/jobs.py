@@ -42,7 +42,7 @@ def build_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def derive_series_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.derive_series_attributes(cat.build_catalogue(tables.definitions(spark, folder)))
+    return cat.derive_series_attributes(cat.validated_catalogue(tables.definitions(spark, folder)))
 
 
 def duplicate_series_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def duplicate_series_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def verify_series_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Mismatched titles against the newest metadata snapshot."""
-    return cat.verify_series_titles(cat.build_catalogue(tables.definitions(spark, folder)),
+    return cat.verify_series_titles(cat.validated_catalogue(tables.definitions(spark, folder)),
                                     tables.title_responses(spark, folder))
 
 
@@ -562,7 +562,7 @@ def stream_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder)
     stream = streams.response_stream(spark, folder, "data_responses.parquet")
     streams.load_stream(wh, stream, tables.definitions(spark, folder), tables.title_responses(spark, folder),
-                        wh.root)
+                        wh.root, input_complete=True)
     return wh.star().fact
 
 

@@ -238,40 +238,37 @@ def load_fetch(wh: Warehouse, fetch: DataFrame, fetch_id: int, full_refresh: boo
         return dict(fetch_id=fetch_id, batch_id=batch_id, mode=mode, latest_n=n, rows_landed=None,
                     facts_inserted=None, facts_revised=None, status="failed", changed=None)
 
+    # An execution error leaves the batch running, to be resumed under its id; only bad data fail it.
+    trimmed = trimmed_fetch(fetch, star.catalogue, n, wh.path(f"staging/batch_id={batch_id}"))
+    if trimmed is None:
+        return fail()
+    trimmed.select(*OBSERVATION_COLUMNS[1:]).write.mode("overwrite").parquet(wh.path(f"landed/batch_id={batch_id}"))
+    landed = spark.read.parquet(wh.path(f"landed/batch_id={batch_id}")).withColumn(
+        "batch_id", F.lit(batch_id).cast("long")).select(*OBSERVATION_COLUMNS)
+    rows_landed = landed.count()
+    landed.select("vector_id").distinct().write.mode("append").parquet(wh.path("landed_series"))
+
+    staged = staged_versions(wh, landed, star)
+    extend_dimensions(wh, star, staged)
+    star = wh.star()
+    keys = catalogue_keys(star.catalogue, star.dim_geography, star.dim_indicator, star.dim_industry)
+    # The comparison feeds both the merged fact and the revision log: evaluated once.
+    compared = compare_to_fact(star.fact, conform(staged, keys)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        trimmed = trimmed_fetch(fetch, star.catalogue, n, wh.path(f"staging/batch_id={batch_id}"))
-        if trimmed is None:
-            return fail()
-        trimmed.select(*OBSERVATION_COLUMNS[1:]).write.mode("overwrite").parquet(wh.path(f"landed/batch_id={batch_id}"))
-        landed = spark.read.parquet(wh.path(f"landed/batch_id={batch_id}")).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")).select(*OBSERVATION_COLUMNS)
-        rows_landed = landed.count()
-        landed.select("vector_id").distinct().write.mode("append").parquet(wh.path("landed_series"))
-
-        staged = staged_versions(wh, landed, star)
-        extend_dimensions(wh, star, staged)
-        star = wh.star()
-        keys = catalogue_keys(star.catalogue, star.dim_geography, star.dim_indicator, star.dim_industry)
-        # The comparison feeds both the merged fact and the revision log: evaluated once.
-        compared = compare_to_fact(star.fact, conform(staged, keys)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            merged_fact(compared, batch_id).select(*FACT_COLUMNS).write.mode("overwrite").parquet(
-                wh.path(f"fact/batch_id={batch_id}"))
-            revisions_of(compared, batch_id).drop("batch_id").write.mode("overwrite").parquet(
-                wh.path(f"revisions/batch_id={batch_id}"))
-        finally:
-            compared.unpersist()
-        written = spark.read.parquet(wh.path(f"fact/batch_id={batch_id}"))
-        inserted = written.where(F.col("first_loaded_batch") == batch_id).count()
-        revised = spark.read.parquet(wh.path(f"revisions/batch_id={batch_id}")).count()
-        finished = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        wh.record(batch_id, "succeeded", mode, n, fetch_id, started, finished, (rows_landed, inserted, revised))
-        return dict(fetch_id=fetch_id, batch_id=batch_id, mode=mode, latest_n=n, rows_landed=rows_landed,
-                    facts_inserted=inserted, facts_revised=revised, status="succeeded",
-                    changed=(inserted + revised) > 0)
-    except Exception:
-        fail()
-        raise
+        merged_fact(compared, batch_id).select(*FACT_COLUMNS).write.mode("overwrite").parquet(
+            wh.path(f"fact/batch_id={batch_id}"))
+        revisions_of(compared, batch_id).drop("batch_id").write.mode("overwrite").parquet(
+            wh.path(f"revisions/batch_id={batch_id}"))
+    finally:
+        compared.unpersist()
+    written = spark.read.parquet(wh.path(f"fact/batch_id={batch_id}"))
+    inserted = written.where(F.col("first_loaded_batch") == batch_id).count()
+    revised = spark.read.parquet(wh.path(f"revisions/batch_id={batch_id}")).count()
+    finished = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    wh.record(batch_id, "succeeded", mode, n, fetch_id, started, finished, (rows_landed, inserted, revised))
+    return dict(fetch_id=fetch_id, batch_id=batch_id, mode=mode, latest_n=n, rows_landed=rows_landed,
+                facts_inserted=inserted, facts_revised=revised, status="succeeded",
+                changed=(inserted + revised) > 0)
 
 
 def extend_dimensions(wh: Warehouse, star: Star, staged: DataFrame) -> None:
@@ -375,7 +372,7 @@ def batch_ledger(ledger: DataFrame, observations: DataFrame, star: Star) -> Data
 
 def trimmed_fetch(fetch: DataFrame, catalogue: DataFrame, n: int, staging: str) -> DataFrame | None:
     """A fetch's points trimmed to its newest ``n`` months per catalogued series, or None when the
-    fetch fails (a bad envelope, an incomplete object or point, or a point given twice).
+    fetch fails (a bad envelope, an incomplete object or point, an unreadable month, or a point given twice).
 
     The objects are parsed once into ``staging``; every check then reads the staged rows.
     """
@@ -386,6 +383,8 @@ def trimmed_fetch(fetch: DataFrame, catalogue: DataFrame, n: int, staging: str)
     if staged.where("problem").limit(1).count() > 0:
         return None
     points = staged.where("has_point").select(*responses.POINT_COLUMNS)
+    if points.where(F.col("ref_period").isNull()).limit(1).count() > 0:
+        return None
     trimmed = responses.latest_n_periods(points, catalogue, n)
     if trimmed.groupBy("vector_id", "ref_period").count().where(F.col("count") > 1).limit(1).count() > 0:
         return None

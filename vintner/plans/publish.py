@@ -59,7 +59,7 @@ def write_csv_file(df: DataFrame, folder: str, file_name: str) -> str:
     (
         csv_ready(df).coalesce(1).write.mode("overwrite")
         .option("header", True).option("quote", '"').option("escape", '"')
-        .option("nullValue", "").option("encoding", "UTF-8").option("lineSep", "\n")
+        .option("nullValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8").option("lineSep", "\n")
         .csv(staging)
     )
     target = f"{folder}/{file_name}"

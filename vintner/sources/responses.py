@@ -83,14 +83,6 @@ def _typed_point(p: str = "p") -> list:
     ]
 
 
-def _points(parsed: DataFrame) -> DataFrame:
-    return parsed.select(
-        "fetch_id",
-        F.col("o.vectorId").try_cast("long").alias("vector_id"),
-        F.explode("o.vectorDataPoint").alias("p"),
-    )
-
-
 def points_with_problems(envelopes: DataFrame) -> DataFrame:
     """Every object's points, typed, with ``problem`` set on rows that fail their fetch: an object
     lacking ``vectorId`` or a point lacking ``value`` or ``refPer``. An object without points keeps
@@ -122,12 +114,6 @@ def _clustered_points(envelopes: DataFrame) -> DataFrame:
     return points_with_problems(envelopes).repartition("fetch_id", "vector_id")
 
 
-def flatten_failures(envelopes: DataFrame) -> DataFrame:
-    """Fetches that flattening fails: an object lacking ``vectorId`` or a point lacking ``value`` or
-    ``refPer``. One row per failed fetch."""
-    return _clustered_points(envelopes).where("problem").select("fetch_id").distinct()
-
-
 def flatten_points(envelopes: DataFrame) -> DataFrame:
     """One typed row per point of the given (passing) envelopes.
 
@@ -170,7 +156,7 @@ def valid_points(responses: DataFrame, quarantined: DataFrame) -> DataFrame:
     A fetch with a bad envelope or an incomplete object or point does not pass; within passing
     fetches, points named by a quarantine row (same fetch, requested id and period) are held back.
     """
-    points = flatten_points(unwrap_responses(responses))
+    points = flatten_points(unwrap_responses(responses)).where(F.col("ref_period").isNotNull())
     named = quarantined.where(F.col("ref_period").isNotNull()).select("fetch_id", "vector_id", "ref_period").distinct()
     return points.join(named, ["fetch_id", "vector_id", "ref_period"], "left_anti")
 

@@ -80,24 +80,35 @@ def quarantined(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine").select(*QUARANTINE_COLUMNS)
 
 
+def _loaded_envelopes(spark: SparkSession, root: str) -> dict[int, int]:
+    """How many envelopes each streamed fetch had when it was last loaded; one small row per load."""
+    if not _exists(spark, f"{root}/stream-loads"):
+        return {}
+    rows = spark.read.parquet(f"{root}/stream-loads").groupBy("fetch_id").agg(F.max("envelopes").alias("n")).collect()
+    return {r["fetch_id"]: r["n"] for r in rows}
+
+
 def _ready_fetches(wh: load.Warehouse, root: str, catalogue: DataFrame, final: bool) -> None:
     """Load, in fetch order, every received fetch not yet recorded in the ledger.
 
     A fetch is complete once an envelope has arrived for every catalogued series (each fetch
     requests them all), or when the input is exhausted (``final``). Loading stops at the first
-    incomplete fetch so batches keep fetch order.
+    incomplete fetch so batches keep fetch order. A fetch that gained envelopes after its load is loaded
+    again as a new batch, which writes only what they add.
     """
     spark = wh.spark
     inbox = _inbox(spark, root).drop("epoch")
     fetch_ids = [r["fetch_id"] for r in inbox.select("fetch_id").distinct().orderBy("fetch_id").collect()]
     events = wh.ledger().where(F.col("fetch_id").isNotNull())
+    loaded = _loaded_envelopes(spark, root)
     done = {r["fetch_id"] for r in events.where(F.col("status").isin("succeeded", "failed")).collect()}
     stopped = {r["fetch_id"]: r for r in events.where(F.col("status") == "running").collect()}
     wanted = catalogue.select("vector_id").distinct()
     for fetch_id in fetch_ids:
-        if fetch_id in done:
-            continue
         fetch = inbox.where(F.col("fetch_id") == fetch_id)
+        envelopes = fetch.count()
+        if fetch_id in done and envelopes <= loaded.get(fetch_id, envelopes):
+            continue
         if not final and wanted.join(fetch.select("vector_id"), "vector_id", "left_anti").limit(1).count() > 0:
             break
         resume = None
@@ -105,13 +116,19 @@ def _ready_fetches(wh: load.Warehouse, root: str, catalogue: DataFrame, final: b
             r = stopped[fetch_id]
             resume = dict(batch_id=int(r["batch_id"]), mode=r["mode"], latest_n=int(r["latest_n"]),
                           started_at=r["started_at"])
+        # Noted before the load: envelopes that come later are then known to be missing from it.
+        spark.createDataFrame([(fetch_id, envelopes)], "fetch_id int, envelopes long").write.mode("append").parquet(
+            f"{root}/stream-loads")
         load.load_fetch(wh, fetch, fetch_id, resume=resume)
 
 
 def load_stream(wh: load.Warehouse, stream: DataFrame, definitions: DataFrame, title_responses: DataFrame,
-                root: str) -> None:
+                root: str, input_complete: bool = False) -> None:
     """Load saved fetches as they arrive, one batch per fetch, exactly once across restarts.
 
+    A fetch waits, over restarts too, until every catalogued series has answered. ``input_complete`` says
+    that nothing more will come, so that fetches with missing answers are loaded as they are.
+
     Titles are verified and the catalogue replaced before anything else, as in the ordered batch
     load. The ledger records each loaded fetch id, so a restart skips what is done.
     """
@@ -132,5 +149,5 @@ def load_stream(wh: load.Warehouse, stream: DataFrame, definitions: DataFrame, t
         .start()
     )
     query.awaitTermination()
-    if _exists(wh.spark, f"{root}/inbox"):
+    if input_complete and _exists(wh.spark, f"{root}/inbox"):
         _ready_fetches(wh, root, catalogue, final=True)

@@ -82,6 +82,7 @@ def test_first_load_and_rerun(spark):
     assert (again["mode"], again["rows_landed"], again["facts_inserted"], again["facts_revised"], again["changed"]) \
         == ("incremental", 9, 0, 0, False)
     assert wh.star().fact.agg(F.max("last_changed_batch")).collect()[0][0] == 1
+    assert spark.read.parquet(wh.path("fact/batch_id=2")).count() == 0  # nothing changed, nothing written
     assert wh.observations().count() == 18
 
 
@@ -109,6 +110,19 @@ def test_failed_fetch_lands_nothing_and_keeps_its_id(spark):
     assert after["batch_id"] == 3 and after["status"] == "succeeded"
 
 
+def test_a_load_stopped_in_the_merge_shows_none_of_its_members(spark, monkeypatch):
+    wh = warehouse(spark)
+    with monkeypatch.context() as broken:
+        broken.setattr(load, "merged_fact", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run(spark, wh, fetch_rows(spark, 1))
+    load.resume_after_stop(wh)
+    star = wh.star()
+    assert [star.dim_geography.count(), star.dim_date.count(), star.fact.count()] == [0, 0, 0]
+    assert run(spark, wh, fetch_rows(spark, 2))[2]["facts_inserted"] == 9
+    assert [r.geography_key for r in wh.star().dim_geography.collect()] == [1]
+
+
 def test_title_mismatch_stops_before_any_write(spark):
     wh = warehouse(spark)
     data = spark.createDataFrame(fetch_rows(spark, 1), DATA_SCHEMA)

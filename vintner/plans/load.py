@@ -4,29 +4,30 @@ Storage is append-only Parquet under one root folder, so a load never rewrites l
 
 - ``landed/batch_id=N``     landed observations of batch N (on top of an optional seed history)
 - ``ledger/``               ledger events; the last event of a batch is its status
-- ``catalogue/``            the current catalogue, overwritten on every run
-- ``dim_*/``                dimension members, insert-only
+- ``catalogue/version=T``   a version of the catalogue; the newest counts
+- ``dim_*/batch_id=N``      dimension members that batch N added
 - ``revisions/batch_id=N``  revision-log rows of batch N
-- ``fact/batch_id=N``       the fact table as of batch N
+- ``fact/batch_id=N``       fact rows that batch N inserted or changed; a point's newest row counts
 
-A batch becomes visible only when its ``succeeded`` ledger event is written, which is the last
-write of a load; files of failed batches stay invisible because readers follow the ledger.
+Batch 0 is the base a warehouse starts from. A batch becomes visible only when its ``succeeded``
+ledger event is written, which is the last write of a load; files of failed batches stay invisible
+because readers follow the ledger.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import time
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vintner.functions.columns import row_hash
+from vintner.functions.columns import date_key, row_hash
 from vintner.operators.changes import (
-    FACT_COLUMNS, catalogue_keys, compare_to_fact, conform, merged_fact, revisions_of,
+    FACT_COLUMNS, FACT_KEY, catalogue_keys, compare_to_fact, conform, merged_fact, revisions_of,
 )
 from vintner.operators.dimensions import extend_date_dimension
-from vintner.operators.joins import broadcast_if_small
 from vintner.operators.versions import committed_rows, effective_ledger, latest_version, point_versions
 from vintner.plans.catalogue import verify_series_titles
 from vintner.plans.warehouse import Star, member_dimensions, rebuild, stored_catalogue
@@ -75,7 +76,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.seed_observations = seed_observations
         self.seed_ledger = seed_ledger
-        self._fact_batch: int | None = None
 
     # storage helpers -----------------------------------------------------------------------------
 
@@ -123,43 +123,38 @@ class Warehouse:
         return self.seed_observations.unionByName(own) if own is not None else self.seed_observations
 
     def catalogue(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("catalogue"))
-
-    def star(self) -> Star:
-        fact_batch = self.current_fact_batch()
-        return Star(
-            catalogue=self.catalogue(),
-            dim_geography=self.spark.read.parquet(self.path("dim_geography")),
-            dim_indicator=self.spark.read.parquet(self.path("dim_indicator")),
-            dim_industry=self.spark.read.parquet(self.path("dim_industry")),
-            dim_date=self.spark.read.parquet(self.path("dim_date")),
-            fact=self.spark.read.parquet(self.path(f"fact/batch_id={fact_batch}")),
-            revisions=self.revisions(),
-        )
+        versions = self.spark.read.parquet(self.path("catalogue"))
+        newest = versions.agg(F.max("version")).first()[0]
+        return versions.where(F.col("version") == F.lit(newest)).drop("version")
 
-    def revisions(self) -> DataFrame:
+    def star(self, running: int | None = None) -> Star:
+        """The visible warehouse; a load also sees the dimension members of its own ``running`` batch."""
+        visible = self._visible_batches()
+        members = visible if running is None else [*visible, running]
+        dims = {name: self.spark.read.parquet(self.path(name)).where(F.col("batch_id").isin(members)).drop("batch_id")
+                for name in ("dim_geography", "dim_indicator", "dim_industry", "dim_date")}
+        return Star(catalogue=self.catalogue(), fact=self._fact(visible), revisions=self._revisions(visible), **dims)
+
+    def fact_changes(self, visible: list[int] | None = None) -> DataFrame:
+        """Every visible version of every fact row, with the batch that wrote it."""
+        return self.spark.read.parquet(self.path("fact")).where(
+            F.col("batch_id").isin(self._visible_batches() if visible is None else visible))
+
+    def _fact(self, visible: list[int]) -> DataFrame:
+        """The newest visible row of every point. A filter on the month reaches the stored files."""
+        newest_first = Window.partitionBy(*FACT_KEY).orderBy(F.desc("batch_id"))
+        return self.fact_changes(visible).withColumn("_version", F.row_number().over(newest_first)).where(
+            "_version = 1").select(*FACT_COLUMNS)
+
+    def _revisions(self, visible: list[int]) -> DataFrame:
         """Revision-log rows of visible batches (the rebuilt base plus succeeded loads)."""
         logged = self.spark.read.schema(REVISION_LOG_SCHEMA).parquet(self.path("revisions"))
-        visible = self._visible_batches()
-        return logged.join(broadcast_if_small(visible), "batch_id", "left_semi").select(
+        return logged.where(F.col("batch_id").isin(visible)).select(
             "vector_id", "date_key", "batch_id", "old_value", "new_value", "old_release_time", "new_release_time")
 
-    def _visible_batches(self) -> DataFrame:
-        # One row per batch: the ledger.
-        good = self.ledger().where(F.col("status") == "succeeded").select("batch_id")
-        return good.unionByName(self.spark.createDataFrame([(0,)], "batch_id bigint"))
-
-    def current_fact_batch(self) -> int:
-        """Batch id of the newest visible fact snapshot (0 is the rebuilt base)."""
-        if self._fact_batch is not None:
-            return self._fact_batch
-        own = self._read("ledger", LEDGER_SCHEMA)
-        row = (
-            effective_ledger(own).where(F.col("status") == "succeeded")
-            .agg(F.max("batch_id").alias("b")).collect()[0]["b"]
-        )
-        self._fact_batch = int(row) if row is not None else 0
-        return self._fact_batch
+    def _visible_batches(self) -> list[int]:
+        """The base and all succeeded batches: one number per ledger entry, by which folders are chosen."""
+        return [0, *(r["batch_id"] for r in self.ledger().where(F.col("status") == "succeeded").select("batch_id").collect())]
 
     # writes ------------------------------------------------------------------------------------
 
@@ -169,28 +164,25 @@ class Warehouse:
         rows = [(batch_id, started_at, finished_at, mode, latest_n, status, fetch_id, *counts,
                  _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("ledger"))
-        if status == "succeeded":
-            self._fact_batch = max(batch_id, self._fact_batch or 0)
 
     def replace_catalogue(self, definitions: DataFrame) -> None:
-        catalogue = stored_catalogue(definitions)
-        staging = self.path("catalogue_next")
-        catalogue.write.mode("overwrite").parquet(staging)
-        self.spark.read.parquet(staging).write.mode("overwrite").parquet(self.path("catalogue"))
+        """Write a new version; until it is complete, readers see the one before."""
+        stored_catalogue(definitions).write.parquet(self.path(f"catalogue/version={time.time_ns()}"))
 
     def series_with_history(self) -> DataFrame:
         """Ids that have landed rows (one row per series), kept so loads never rescan the history."""
         return self.spark.read.parquet(self.path("landed_series")).distinct()
 
     def seed_from(self, star: Star) -> None:
-        """Write a rebuilt star as the base (fact snapshot 0, revisions kept under their batches)."""
+        """Write a rebuilt star as the base (batch 0, revisions kept under their batches)."""
         if self.seed_observations is not None:
             self.seed_observations.select("vector_id").distinct().write.mode("overwrite").parquet(
                 self.path("landed_series"))
         else:
             self.spark.createDataFrame([], "vector_id bigint").write.mode("overwrite").parquet(self.path("landed_series"))
-        for name in ("catalogue", "dim_geography", "dim_indicator", "dim_industry", "dim_date"):
-            getattr(star, name).write.mode("overwrite").parquet(self.path(name))
+        star.catalogue.write.mode("overwrite").parquet(self.path("catalogue/version=0"))
+        for name in ("dim_geography", "dim_indicator", "dim_industry", "dim_date"):
+            getattr(star, name).write.mode("overwrite").parquet(self.path(f"{name}/batch_id=0"))
         star.fact.write.mode("overwrite").parquet(self.path("fact/batch_id=0"))
         star.revisions.write.mode("overwrite").partitionBy("batch_id").parquet(self.path("revisions"))
 
@@ -204,7 +196,7 @@ def staged_versions(wh: Warehouse, landed_batch: DataFrame, star: Star) -> DataF
     staged = landed_batch.withColumn("row_hash", row_hash()).select(
         "vector_id", "ref_period", "batch_id", "value", "status_code", "symbol_code", "release_time", "row_hash")
     missing = (
-        star.catalogue.select("vector_id").join(star.fact.select("vector_id"), "vector_id", "left_anti")
+        star.catalogue.select("vector_id").join(wh.fact_changes().select("vector_id"), "vector_id", "left_anti")
         .join(wh.series_with_history(), "vector_id", "left_semi")
     )
     if missing.limit(1).count() == 0:
@@ -226,7 +218,7 @@ def load_fetch(wh: Warehouse, fetch: DataFrame, fetch_id: int, full_refresh: boo
     spark = wh.spark
     star = wh.star()
     if resume is None:
-        plan = plan_load(wh.ledger(), star.fact, full_refresh).collect()[0]
+        plan = plan_load(wh.ledger(), wh.fact_changes(), full_refresh).collect()[0]
         batch_id, mode, n = int(plan["batch_id"]), plan["mode"], int(plan["latest_n"])
         started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         wh.record(batch_id, "running", mode, n, fetch_id, started)
@@ -249,18 +241,21 @@ def load_fetch(wh: Warehouse, fetch: DataFrame, fetch_id: int, full_refresh: boo
     landed.select("vector_id").distinct().write.mode("append").parquet(wh.path("landed_series"))
 
     staged = staged_versions(wh, landed, star)
-    extend_dimensions(wh, star, staged)
-    star = wh.star()
+    extend_dimensions(wh, star, staged, batch_id)
+    star = wh.star(running=batch_id)
     keys = catalogue_keys(star.catalogue, star.dim_geography, star.dim_indicator, star.dim_industry)
-    # The comparison feeds both the merged fact and the revision log: evaluated once.
-    compared = compare_to_fact(star.fact, conform(staged, keys)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only facts of the months that the batch touches are read, and only changes are written.
+    low, high = staged.agg(F.min(date_key("ref_period")), F.max(date_key("ref_period"))).first()
+    touched = star.fact.where(F.col("date_key").between(F.lit(low), F.lit(high)))
+    changes = compare_to_fact(touched, conform(staged, keys)).where(F.col("change").isin("inserted", "revised")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
-        merged_fact(compared, batch_id).select(*FACT_COLUMNS).write.mode("overwrite").parquet(
+        merged_fact(changes, batch_id).select(*FACT_COLUMNS).write.mode("overwrite").parquet(
             wh.path(f"fact/batch_id={batch_id}"))
-        revisions_of(compared, batch_id).drop("batch_id").write.mode("overwrite").parquet(
+        revisions_of(changes, batch_id).drop("batch_id").write.mode("overwrite").parquet(
             wh.path(f"revisions/batch_id={batch_id}"))
     finally:
-        compared.unpersist()
+        changes.unpersist()
     written = spark.read.parquet(wh.path(f"fact/batch_id={batch_id}"))
     inserted = written.where(F.col("first_loaded_batch") == batch_id).count()
     revised = spark.read.parquet(wh.path(f"revisions/batch_id={batch_id}")).count()
@@ -271,9 +266,11 @@ def load_fetch(wh: Warehouse, fetch: DataFrame, fetch_id: int, full_refresh: boo
                 changed=(inserted + revised) > 0)
 
 
-def extend_dimensions(wh: Warehouse, star: Star, staged: DataFrame) -> None:
-    """Append the members the catalogue and the staged months add; one small job finds them, and
-    only dimensions that gain members are written."""
+def extend_dimensions(wh: Warehouse, star: Star, staged: DataFrame, batch_id: int) -> None:
+    """Write the members that the catalogue and the staged months add, under the batch that needs them.
+
+    One small job finds them, and only dimensions that gain members are written.
+    """
     spark = wh.spark
     dims = member_dimensions(spark, star.catalogue, {
         "dim_geography": star.dim_geography, "dim_indicator": star.dim_indicator, "dim_industry": star.dim_industry})
@@ -286,7 +283,8 @@ def extend_dimensions(wh: Warehouse, star: Star, staged: DataFrame) -> None:
     for p in probes[1:]:
         growing = growing.unionByName(p)
     for row in growing.collect():
-        fresh[row["dimension"]].write.mode("append").parquet(wh.path(row["dimension"]))
+        fresh[row["dimension"]].write.mode("overwrite").parquet(
+            wh.path(f"{row['dimension']}/batch_id={batch_id}"))
 
 
 def load_results(wh: Warehouse, batch_ids: list[int]) -> DataFrame:
@@ -385,10 +383,9 @@ def trimmed_fetch(fetch: DataFrame, catalogue: DataFrame, n: int, staging: str)
     points = staged.where("has_point").select(*responses.POINT_COLUMNS)
     if points.where(F.col("ref_period").isNull()).limit(1).count() > 0:
         return None
-    trimmed = responses.latest_n_periods(points, catalogue, n)
-    if trimmed.groupBy("vector_id", "ref_period").count().where(F.col("count") > 1).limit(1).count() > 0:
+    if points.groupBy("vector_id", "ref_period").count().where(F.col("count") > 1).limit(1).count() > 0:
         return None
-    return trimmed
+    return responses.latest_n_periods(points, catalogue, n)
 
 
 def land(wh: Warehouse, fetch: DataFrame, fetch_id: int, definitions: DataFrame, n: int = INCREMENTAL_N) -> int:

@@ -116,12 +116,12 @@ def member_dimensions(spark: SparkSession, catalogue: DataFrame,
     sec = sec if sec is not None else empty_dimension(spark, INDUSTRY_SCHEMA)
     return {
         "dim_geography": extend_dimension(
-            geo, catalogue.select(F.col("geography").alias("geography_name")), "geography_name", "geography_key"),
+            geo, catalogue.where(F.col("geography").isNotNull()).select(F.col("geography").alias("geography_name")), "geography_name", "geography_key"),
         "dim_indicator": extend_dimension(
-            ind, catalogue.select(F.col("indicator").alias("indicator_name"), "unit", "is_rate"),
+            ind, catalogue.where(F.col("indicator").isNotNull()).select(F.col("indicator").alias("indicator_name"), "unit", "is_rate"),
             "indicator_name", "indicator_key", ["unit", "is_rate"]),
         "dim_industry": extend_dimension(
-            sec, catalogue.select(F.col("industry").alias("industry_name"), "naics_code", "sector"),
+            sec, catalogue.where(F.col("industry").isNotNull()).select(F.col("industry").alias("industry_name"), "naics_code", "sector"),
             "industry_name", "industry_key", ["naics_code", "sector"]),
     }
 

@@ -9,7 +9,9 @@ document picks the l with the lowest estimated cost of candidates, and a pair ha
 Groups of copies are never compared pair by pair. Documents with equal sets are one node from the start.
 In a first round the nodes that share a shingle are compared only with the most typical of them, the one made of the most frequent
 shingles; verified links join nodes into groups. The second round compares what the first left open: pairs that share
-enough prefix shingles and are still in different groups. After it, every similar pair is in one group.
+enough prefix shingles and are still in different groups. A short signature of every set bounds from below in how many
+shingles two sets differ, so that edited copies which differ too much never become pairs. After this round, every similar
+pair is in one group.
 Shingle frequencies come from a table of hashed counts of fixed size, summed over all documents.
 
 A document without words has no shingles and is in no group but its own. Repeated ids count as separate
@@ -32,6 +34,9 @@ from vintner.llm.shingles import Shingler, mixed
 # Hashed shingle counts; the table has this size for any corpus.
 COUNTERS = 1 << 18
 
+# Bits of a set's signature, a multiple of 64.
+SIGNATURE_BITS = 512
+
 # Most shared prefix shingles that a document may ask for.
 MOST_MATCHES = 4
 
@@ -45,28 +50,41 @@ def _set_id(distinct: np.ndarray) -> int:
     return (total + 2 ** 63) % 2 ** 64 - 2 ** 63
 
 
+def signature(distinct: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a set's shingles falls on each bit, packed into 64-bit integers.
+
+    Every shingle that only one of two sets holds flips one bit, so the sets differ in at least as many
+    shingles as their signatures differ in bits.
+    """
+    bits = np.bincount((distinct >> np.uint64(32)).astype(np.int64) % SIGNATURE_BITS, minlength=SIGNATURE_BITS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _sets_and_counts(docs: DataFrame, size: int) -> DataFrame:
-    """A row per document (doc_id, key, shingles, node), and rows of hashed shingle counts (counter, seen)."""
+    """A row per document (doc_id, key, shingles, node, signature), and rows of hashed shingle counts (counter, seen)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = Shingler(size), np.zeros(COUNTERS, np.int64)
-        names = ["doc_id", "key", "shingles", "node", "counter", "seen"]
+        names = ["doc_id", "key", "shingles", "node", "signature", "counter", "seen"]
+        numbers = pa.list_(pa.int64())
         for batch in batches:
-            counts, nodes = [], []
+            counts, nodes, signatures = [], [], []
             for text in batch.column(2).to_pylist():
                 distinct = np.unique(own.shingles(text))
                 counts.append(len(distinct))
                 nodes.append(_set_id(distinct) if len(distinct) else None)
+                signatures.append(signature(distinct))
                 np.add.at(seen, distinct % np.uint64(COUNTERS), 1)
             own.words.trim()
             none = pa.nulls(len(counts))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(
-                nodes, pa.int64()), none.cast(pa.int32()), none.cast(pa.int64())], names)
+                nodes, pa.int64()), pa.array(signatures, numbers), none.cast(pa.int32()), none.cast(pa.int64())], names)
         some = np.flatnonzero(seen)
         none = pa.nulls(len(some), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(some, pa.int32()), pa.array(seen[some])], names)
+        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.nulls(len(some), numbers), pa.array(some, pa.int32()),
+                                          pa.array(seen[some])], names)
 
     return docs.select("doc_id", F.xxhash64("text").alias("key"), F.col("text").cast("binary")).mapInArrow(
-        read, "doc_id long, key long, shingles long, node long, counter int, seen long")
+        read, "doc_id long, key long, shingles long, node long, signature array<long>, counter int, seen long")
 
 
 def prefix(distinct: np.ndarray, seen: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int, int]:
@@ -186,14 +204,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         grouped.withColumn("main", F.mode("root").over(by_token)).withColumn("low", F.min("root").over(by_token))
         .withColumn("high", F.max("root").over(by_token)).where("low <> high").drop("low", "high")
         .withColumn("before", F.row_number().over(Window.partitionBy("node").orderBy("at")) - 1), "similar-open")
-    names = ["node", "at", "before", "shingles", "matches", "root"]
+    signatures = rows.where("node is not null").groupBy("node").agg(F.any_value("signature").alias("signature"))
+    mixed_tokens = mixed_tokens.join(signatures, "node")
+    names = ["node", "at", "before", "shingles", "matches", "root", "signature"]
     left = mixed_tokens.where("root <> main").select("token", *(F.col(n).alias(f"a_{n}") for n in names))
     right = mixed_tokens.select("token", (F.col("root") == F.col("main")).alias("b_main"), *(F.col(n).alias(f"b_{n}") for n in names))
     # All that two sets can share, seen from one shared shingle: what other sets hold of the shingles before
     # it, the shingle itself, and all after it. Edited copies without a similar one fail here.
     most = "(least(a_before, b_before) + least(a_shingles - a_at, b_shingles - b_at))"
+    differing = " + ".join(f"bit_count(a_signature[{i}] ^ b_signature[{i}])" for i in range(SIGNATURE_BITS // 64))
     second = left.join(right, "token").where("a_root <> b_root and (b_main or a_node < b_node)").where(alike).where(
-        f"100 * {most} >= {percent} * (a_shingles + b_shingles - {most})")
+        f"100 * {most} >= {percent} * (a_shingles + b_shingles - {most})").where(
+        f"{100 + percent} * (a_shingles + b_shingles - ({differing})) >= {2 * percent} * (a_shingles + b_shingles)")
     more = verified(second.withColumnsRenamed({"a_node": "a", "b_node": "b"}))
     groups = connected(links.unionByName(more))
 

@@ -150,6 +150,14 @@ def test_flatten_rules(spark):
     assert reasons == {(2, "missing_value_key"), (3, "no_points"), (4, "bad_status")}
 
 
+def test_failed_fetches_are_reported_with_their_first_three_bad_envelopes(spark):
+    # Made-up envelopes that all failed.
+    rows = [(fetch, vid, dt.datetime(2026, 9, 1, 20 - vid), 36, "FAILED", None) for fetch in (1, None) for vid in range(1, 6)]
+    report = responses.failed_fetch_report(spark.createDataFrame(rows, DATA_SCHEMA)).collect()
+    assert {(r.fetch_id, r.bad_envelopes, tuple(e.vector_id for e in r.first_bad)) for r in report} == {
+        (1, 5, (5, 4, 3)), (None, 5, (5, 4, 3))}
+
+
 def test_latest_n_keeps_newest_periods_per_series(spark):
     figures = {11: {f"2026-0{m}-01": float(m) for m in range(1, 10)}}
     data = spark.createDataFrame(fetch_rows(spark, 1, figures), DATA_SCHEMA)

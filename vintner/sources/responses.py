@@ -45,11 +45,12 @@ def bad_envelopes(responses: DataFrame) -> DataFrame:
 def failed_fetch_report(responses: DataFrame) -> DataFrame:
     """Per failed fetch: the number of bad envelopes and the first three of them (by save time, id)."""
     bad = bad_envelopes(responses)
-    first = F.struct("fetched_at", "vector_id", "status")
-    return bad.groupBy("fetch_id").agg(
-        F.count(F.lit(1)).alias("bad_envelopes"),
-        F.slice(F.sort_array(F.collect_list(first)), 1, 3).alias("first_bad"),
-    )
+    by_time = Window.partitionBy("fetch_id").orderBy("fetched_at", "vector_id", "status")
+    first = bad.withColumn("_place", F.row_number().over(by_time)).where("_place <= 3").groupBy(
+        F.col("fetch_id").alias("_fetch")).agg(
+        F.sort_array(F.collect_list(F.struct("fetched_at", "vector_id", "status"))).alias("first_bad"))
+    counts = bad.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("bad_envelopes"))
+    return counts.join(first, F.col("fetch_id").eqNullSafe(F.col("_fetch"))).select("fetch_id", "bad_envelopes", "first_bad")
 
 
 def unwrap_responses(responses: DataFrame) -> DataFrame:

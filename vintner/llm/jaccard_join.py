@@ -109,12 +109,12 @@ def prefix(distinct: np.ndarray, seen: np.ndarray, usual: float, percent: int) -
 def _prefixes(docs: DataFrame, size: int, percent: int, seen: np.ndarray) -> DataFrame:
     """Prefix shingles of every set: token, at (its place), node, shingles, matches and rank.
 
-    Copies within a batch count once.
+    Copies within a task count once; those of other tasks come again.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, usual = Shingler(size), float(np.median(seen))
+        own, usual, done = Shingler(size), float(np.median(seen)), set()
         for batch in batches:
-            done, parts = set(), []
+            parts = []
             for text in batch.column(0).to_pylist():
                 distinct = np.unique(own.shingles(text))
                 node = _set_id(distinct) if len(distinct) else None
@@ -167,8 +167,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         seen[row.counter] = row.seen
     by_token = Window.partitionBy("token")
     entry = F.struct("rank", "node", "shingles", "matches", "at")
+    # Copies from several tasks would meet others once each, so a token keeps a node once.
+    again = F.lag("node").over(by_token.orderBy("node")).eqNullSafe(F.col("node"))
     shared = stored(
-        _prefixes(docs, size, percent, seen).withColumn("first", F.min(entry).over(by_token))
+        _prefixes(docs, size, percent, seen).withColumn("again", again).where("not again").drop("again")
+        .withColumn("first", F.min(entry).over(by_token))
         .withColumn("last", F.max(entry).over(by_token)).where("first.node <> last.node").drop("last", "rank"), "similar-tokens")
     # One text per node. All copies of a node have the same set, so any of them will do.
     of_node = sets.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "key")).alias("at"))

@@ -216,8 +216,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     # it, the shingle itself, and all after it. Edited copies without a similar one fail here.
     most = "(least(a_before, b_before) + least(a_shingles - a_at, b_shingles - b_at))"
     differing = " + ".join(f"bit_count(a_signature[{i}] ^ b_signature[{i}])" for i in range(SIGNATURE_BITS // 64))
+    # The first shared shingles, as many as a pair needs, come early in both sets: before them are only the others
+    # of these and what the other set lacks. Later meetings say nothing new, so they never become rows.
+    overlap = f"ceil({percent} * (a_shingles + b_shingles) / {100 + percent})"
+    early = " and ".join(f"{s}_at < {s}_shingles - {overlap} + least(a_matches, b_matches)" for s in "ab")
     second = left.join(right, "token").where("a_root <> b_root and (b_main or a_node < b_node)").where(alike).where(
-        f"100 * {most} >= {percent} * (a_shingles + b_shingles - {most})").where(
+        f"100 * {most} >= {percent} * (a_shingles + b_shingles - {most})").where(early).where(
         f"{100 + percent} * (a_shingles + b_shingles - ({differing})) >= {2 * percent} * (a_shingles + b_shingles)")
     more = verified(second.withColumnsRenamed({"a_node": "a", "b_node": "b"}))
     groups = connected(links.unionByName(more))

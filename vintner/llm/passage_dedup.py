@@ -120,18 +120,36 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("key", "body").mapInArrow(read, "token long, text long, left int, centre int, right int")
 
 
+def _shifts(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int, int, int, int, int]]) -> list[int]:
+    """How far equal shingles of two texts lie apart inside the windows that met.
+
+    Of a shingle that recurs in the window of ``b``, the first and the last place count.
+    """
+    found = []
+    for left, right, other_left, other_right in {(m[0], m[2], m[3], m[5]) for m in meetings}:
+        ours, theirs = a[left:right + 1], b[other_left:other_right + 1]
+        order = np.argsort(theirs, kind="stable")
+        ranked = theirs[order]
+        first, after = np.searchsorted(ranked, ours), np.searchsorted(ranked, ours, "right")
+        same = np.flatnonzero(after > first)
+        for at in (first[same], after[same] - 1):
+            found.append(order[at] + other_left - same - left)
+    return np.unique(np.concatenate(found)).tolist()
+
+
 def common_passages(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int, int, int, int, int]], width: int,
                     percent: int) -> list[tuple[int, int, int, int]]:
     """Passages of ``a`` (first and last shingle) similar to ones of ``b``, near the given meetings of windows.
 
     A meeting has the bounds and centre of a window of each text. The texts are compared along the diagonals
-    of the centres; stretches are joined over small changes, inserted or dropped words, and verified as a whole.
+    of all shingles that the windows share, so both sides of an inserted or dropped word are aligned; stretches
+    are joined over small changes and verified as a whole.
     """
     if len(meetings) < LEAST_MEETINGS:
         return []
     slack = 2 * SHINGLE
     pieces = []
-    for shift in sorted({m[4] - m[1] for m in meetings}):
+    for shift in _shifts(a, b, meetings):
         first, last = max(0, -shift), min(len(a), len(b) - shift)
         same = np.flatnonzero(a[first:last] == b[first + shift:last + shift]) + first
         if len(same):
@@ -140,12 +158,16 @@ def common_passages(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int,
                                                               same[np.concatenate([cuts, [len(same) - 1]])])]
     pieces.sort()
     chains: list[list[int]] = []
+    growing: list[list[int]] = []  # chains that a later piece can still reach
     for start, end, shift in pieces:
-        chain = chains[-1] if chains else None
-        if chain and start <= chain[1] + slack + 1 and abs(shift - chain[4]) <= slack and end > chain[1]:
+        growing = [c for c in growing if start <= c[1] + slack + 1]
+        near = [c for c in growing if abs(shift - c[4]) <= slack]
+        if longer := [c for c in near if end > c[1]]:
+            chain = min(longer, key=lambda c: (abs(shift - c[4]), c[0]))
             chain[1], chain[3], chain[4] = end, max(chain[3], end + shift), shift
-        elif not chain or end > chain[1]:
+        elif not near:
             chains.append([start, end, start + shift, end + shift, shift])
+            growing.append(chains[-1])
 
     def similar(start: int, end: int, other: int, other_end: int) -> bool:
         left, right = np.unique(a[start:end + 1]), np.unique(b[other:other_end + 1])
@@ -153,11 +175,13 @@ def common_passages(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int,
         return 100 * both >= percent * (len(left) + len(right) - both)
 
     found = [tuple(c[:4]) for c in chains if c[1] - c[0] + 1 >= width and similar(*c[:4])]
-    covered = [(s, e) for s, e, _, _ in found]
     # Stretches without any change stand on their own where the whole chain is not similar enough.
-    found += [(s, e, s + d, e + d) for s, e, d in pieces
-              if e - s + 1 >= width and not any(x <= s and e <= y for x, y in covered)]
-    return sorted(set(found))
+    found += [(s, e, s + d, e + d) for s, e, d in pieces if e - s + 1 >= width]
+    kept: list[tuple[int, int, int, int]] = []
+    for passage in sorted(set(found), key=lambda f: (f[0], -f[1])):  # a passage inside another one adds nothing
+        if not kept or passage[1] > kept[-1][1]:
+            kept.append(passage)
+    return kept
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80) -> DataFrame:

@@ -8,10 +8,12 @@ passages lie in windows with the same smallest shingle for most of the functions
 two texts meet, the texts are aligned there, and a common passage counts if it is long enough and its
 shingles are similar enough.
 
-Of all texts that share a window's shingle, each is compared only with the one of lowest key, so the work
-does not grow with the square of a group. Windows that recur within a batch are tied together there first;
-a passage that very many documents hold reaches its group as one row per batch. Copies of whole texts are
-found by a hash of the text and take no part in this.
+In a first round, each of the texts that share a window's shingle is compared only with the one of lowest key,
+which settles exact copies however many there are. Windows that recur within a batch are tied together there
+first; a passage that very many documents hold reaches its group as one row per batch. The second round takes
+the windows where no passage was found: their texts are compared with all others that they meet in two
+overlapping windows. So two texts stay uncompared only where both repeat the passage of a third. Copies of
+whole texts are found by a hash of the text and take no part in this.
 
 Texts shorter than the minimum length, null and empty ones have no passages. Repeated ids count as separate
 documents.
@@ -38,6 +40,9 @@ LEAST_MEETINGS = 2
 
 WORD = re.compile(r"[^ \t-\r]+")
 
+# Shingles of a text that are searched together for overlapping windows.
+BLOCK = 128
+
 # Positions of a batch share a 64-bit number with a hash, which keeps the other bits.
 PLACE_BITS = 28
 
@@ -69,7 +74,7 @@ def compact_windows(order: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
 
 
 def batch_windows(texts: list[tuple[int, np.ndarray]], width: int) -> dict[str, np.ndarray]:
-    """Windows of several texts (key, shingles): token, text, and centre and bounds in the text.
+    """Windows of several texts (key, shingles): name, token, text, and centre and bounds in the text.
 
     A token that recurs in the batch keeps its first text under its own name; that text and the others share
     a second name.
@@ -104,7 +109,7 @@ def batch_windows(texts: list[tuple[int, np.ndarray]], width: int) -> dict[str,
     salted = mixed(token.view(np.uint64), int(abs(int(keys[0])) % 1_000_003) + 11).view(np.int64)
     rows = np.concatenate([np.flatnonzero(first), np.flatnonzero(several)])
     names = np.concatenate([token[first], salted[several]])
-    return {"token": names, "text": text[rows], "left": left[rows], "centre": centre[rows], "right": right[rows]}
+    return {"name": names, "token": token[rows], "text": text[rows], "left": left[rows], "centre": centre[rows], "right": right[rows]}
 
 
 def _windows(texts: DataFrame, width: int) -> DataFrame:
@@ -115,9 +120,9 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
             own.words.trim()
             if found := batch_windows(list(some.items()), width):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[n].astype(np.int64 if n in ("token", "text") else np.int32)) for n in found], list(found))
+                    [pa.array(found[n].astype(np.int64 if n in ("name", "token", "text") else np.int32)) for n in found], list(found))
 
-    return texts.select("key", "body").mapInArrow(read, "token long, text long, left int, centre int, right int")
+    return texts.select("key", "body").mapInArrow(read, "name long, token long, text long, left int, centre int, right int")
 
 
 def _shifts(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int, int, int, int, int]]) -> list[int]:
@@ -184,6 +189,47 @@ def common_passages(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int,
     return kept
 
 
+def _open_meetings(shared: DataFrame, settled: DataFrame, width: int) -> DataFrame:
+    """Pairs of texts (a, b, meetings) left to compare once the ``settled`` passages are known.
+
+    A window is open if its text was compared there and no passage found that holds its centre. A passage lies
+    in a window of each function, so its texts meet in two windows that overlap by ``width`` and hold each
+    other's centres. Texts are matched by such pairs of windows: a line that very many texts hold brings
+    together only the few of them where it has the smallest shingle of two functions.
+    """
+    spans = settled.groupBy(F.col("key").alias("text")).agg(  # as many as a text has passages
+        F.collect_set(F.struct("at", (F.col("at") + F.col("words") - SHINGLE).alias("to"))).alias("spans"))
+    windows = shared.groupBy("token", "text", "left", "centre", "right").agg(
+        F.max(F.when(F.col("text") != F.col("first.text"), F.col("first.text"))).alias("tried"))
+    windows = stored(windows.join(spans, "text", "left").withColumn("open", F.expr(
+        "tried is not null and not coalesce(exists(spans, s -> centre between s.at and s.to), false)")).drop("spans"),
+        "passage-open")
+    # Only shingles with an open window can bring a new pair.
+    tokens = windows.where("open").select("token").distinct()
+    names = ["token", "left", "centre", "right", "tried", "open"]
+    one = windows.join(tokens, "token", "left_semi").select("text", *(F.col(n).alias(f"{n}1") for n in names), F.explode(
+        F.sequence(F.expr(f"left div {BLOCK}"), F.expr(f"right div {BLOCK}"))).alias("block"))
+    two = windows.select("text", *(F.col(n).alias(f"{n}2") for n in names), F.expr(f"centre div {BLOCK}").alias("block"))
+    both = stored(one.join(two, ["text", "block"]).where(
+        f"token1 <> token2 and centre2 between left1 and right1 and centre1 between left2 and right2"
+        f" and least(right1, right2) - greatest(left1, left2) >= {width - 1}").select(
+        "token1", "token2", "text", F.col("open1").alias("open"), *(
+            F.struct(*(F.col(f"{n}{i}").alias(n) for n in ("left", "centre", "right", "tried"))).alias(f"at{i}") for i in (1, 2))),
+        "passage-window-pairs")
+    x = both.where("open").select("token1", "token2", *(F.col(n).alias(f"x_{n}") for n in ("text", "at1", "at2")))
+    y = both.select("token1", "token2", *(F.col(n).alias(f"y_{n}") for n in ("text", "open", "at1", "at2")))
+    pairs = x.join(y, ["token1", "token2"]).where("x_text > y_text or x_text < y_text and not y_open")
+    higher = F.col("x_text") > F.col("y_text")
+    a, b = ({n: F.when(higher == first, F.col(f"x_{n}")).otherwise(F.col(f"y_{n}")) for n in ("text", "at1", "at2")}
+            for first in (True, False))
+    pairs = pairs.select(*(c.alias(f"{side}_{n}") for side, of in (("a", a), ("b", b)) for n, c in of.items())).where(
+        "not (a_at1.tried <=> b_text and a_at2.tried <=> b_text)")  # compared before
+    meeting = [F.struct(*(F.col(f"a_at{i}.{n}").alias(n) for n in ("left", "centre", "right")), *(
+        F.col(f"b_at{i}.{n}").alias(f"other_{n}") for n in ("left", "centre", "right"))) for i in (1, 2)]
+    return pairs.groupBy(F.col("a_text").alias("a"), F.col("b_text").alias("b")).agg(
+        F.array_distinct(F.flatten(F.collect_set(F.array(*meeting)))).alias("meetings"))
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80) -> DataFrame:
     """Passages of at least ``least_words`` words that another text also holds, a row per passage to drop.
 
@@ -195,16 +241,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
     width = least_words - SHINGLE + 1
     rows = docs.select("doc_id", F.xxhash64("text").alias("key"), F.col("text").cast("binary").alias("body"))
     texts = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    by_token = Window.partitionBy("token")
+    by_name = Window.partitionBy("name")
     place = F.struct("text", "left", "centre", "right")
-    meetings = stored(
-        _windows(rows, width).withColumn("first", F.min(place).over(by_token)).where("text <> first.text")
-        .select("text", F.col("first.text").alias("other"), F.struct(
-            "left", "centre", "right", F.col("first.left").alias("other_left"),
-            F.col("first.centre").alias("other_centre"), F.col("first.right").alias("other_right")).alias("meeting"))
-        .groupBy("text", "other").agg(F.collect_set("meeting").alias("meetings"))  # as many as a text has windows
-        .where(F.size("meetings") >= LEAST_MEETINGS).select(F.col("text").alias("a"), F.col("other").alias("b"), "meetings"),
-        "passage-meetings")
+    shared = stored(_windows(rows, width).withColumn("first", F.min(place).over(by_name)).withColumn(
+        "last", F.max("text").over(by_name)).where("first.text <> last").drop("name", "last"), "passage-windows")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Shingler(SHINGLE)
@@ -216,19 +256,31 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
                 passages = common_passages(own.shingles(left_text), right, [tuple(m.values()) for m in met], width, percent)
                 if passages:
                     spans = [m.span() for m in WORD.finditer(left_text.decode())]
-                    found += [(a, b, spans[s][0], spans[e + SHINGLE - 1][1], e - s + SHINGLE) for s, e, _, _ in passages]
+                    found += [(a, b, s, spans[s][0], spans[e + SHINGLE - 1][1], e - s + SHINGLE) for s, e, _, _ in passages]
             own.words.trim()
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*found), [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()])],
-                    ["key", "other", "start", "end", "words"])
-
-    # One body per text that takes part.
-    wanted = meetings.select(F.col("a").alias("key")).unionByName(meetings.select(F.col("b").alias("key"))).distinct()
-    bodies = rows.join(wanted.join(texts.select("key", "doc_id"), "key"), ["key", "doc_id"]).dropDuplicates(["key"]).select(
-        "key", "body")
-    found = with_texts(meetings, bodies).select("a", "b", "meetings", "a_body", "b_body").mapInArrow(
-        verify, "key long, other long, start int, end int, words int")
+                    zip(*found), [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32()])],
+                    ["key", "other", "at", "start", "end", "words"])
+
+    def compared(met: DataFrame) -> DataFrame:
+        """The common passages of pairs of texts (a, b, meetings)."""
+        met = stored(met, "passage-meetings")
+        # One body per text that takes part.
+        wanted = met.select(F.col("a").alias("key")).unionByName(met.select(F.col("b").alias("key"))).distinct()
+        bodies = rows.join(wanted.join(texts.select("key", "doc_id"), "key"), ["key", "doc_id"]).dropDuplicates(
+            ["key"]).select("key", "body")
+        return stored(with_texts(met, bodies).select("a", "b", "meetings", "a_body", "b_body").mapInArrow(
+            verify, "key long, other long, at int, start int, end int, words int"), "passages")
+
+    settled = compared(
+        shared.where("text <> first.text").select(F.col("text").alias("a"), F.col("first.text").alias("b"), F.struct(
+            "left", "centre", "right", F.col("first.left").alias("other_left"),
+            F.col("first.centre").alias("other_centre"), F.col("first.right").alias("other_right")).alias("meeting"))
+        .groupBy("a", "b").agg(F.collect_set("meeting").alias("meetings"))  # as many as a text has windows
+        .where(F.size("meetings") >= LEAST_MEETINGS))
+    found = settled.unionByName(compared(_open_meetings(shared, settled, width)))
+    found = found.select("key", "other", "start", "end", "words").distinct()
     passages = found.join(texts.select("key", "doc_id"), "key").join(
         texts.select(F.col("key").alias("other"), F.col("doc_id").alias("kept_doc_id")), "other").select(
         "doc_id", "key", "start", "end", "words", "kept_doc_id", F.lit(False).alias("whole"))

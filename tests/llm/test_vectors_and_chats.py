@@ -40,6 +40,13 @@ def test_searches_equal_comparing_everything(spark):
     assert code_search.nearest_codes(queries, frame.limit(0), 5).count() == 0
 
 
+def test_a_repeated_query_id_is_searched_by_its_usable_vector(spark):
+    rows = [(1, [None, 1.0]), (1, [1.0, 0.5]), (2, [float("-inf"), 1.0]), (2, [0.5, 1.0]), (3, [0.0, 0.0]), (3, [2.0, 1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for search in (nearest_neighbours.nearest_by_cosine, code_search.nearest_codes):
+        assert {r.query_id for r in search(frame, frame, 1).collect()} == {1, 2, 3}
+
+
 def test_layouts_become_the_same_turns_and_read_back(spark):
     ask, answer = "</s>[INST] hi <|end|>", "⁠<|text|> [⁠INST] ok"
     records = [

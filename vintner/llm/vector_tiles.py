@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -40,6 +40,14 @@ def usable(vectors: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return groups
 
 
+def _is_usable(vector: Column) -> Column:
+    """Whether ``usable`` keeps a vector."""
+    def finite(x: Column) -> Column:
+        return x.isNotNull() & (F.abs(x.cast("double")) < float("inf"))  # NaN counts as larger than infinity
+
+    return F.forall(vector, finite) & F.exists(vector, lambda x: x != 0)
+
+
 def _blocks(vectors: DataFrame, parts: int, other_parts: int, name: str, other: str) -> DataFrame:
     """Blocks of (id, vector) rows dealt over ``parts`` and repeated for each of ``other_parts``."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,10 +86,10 @@ def nearest(queries: DataFrame, vectors: DataFrame, search: Search, k: int, meas
     of some queries and of a shard and returns query ids, ids and measures of at least the shard's ``k``
     best for each query; a query's own id is never among them. Ties go to the smaller id. Rows without a
     usable vector or id take no part; vectors are compared only with those of the same length. A repeated
-    query id counts once, by its smallest vector; repeated stored rows each count.
+    query id counts once, by its smallest usable vector; repeated stored rows each count.
     """
     key, vector = queries.columns
-    once = queries.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(vector).alias(vector))
+    once = queries.where(F.col(key).isNotNull() & _is_usable(F.col(vector))).groupBy(key).agg(F.min(vector).alias(vector))
     shards = max(1, -(-vectors.count() // shard_rows))
     tiles = max(1, -(-queries.count() // tile_rows))
     left = _blocks(once, tiles, shards, "tile", "shard")

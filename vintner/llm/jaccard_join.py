@@ -173,8 +173,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         _prefixes(docs, size, percent, seen).withColumn("again", again).where("not again").drop("again")
         .withColumn("first", F.min(entry).over(by_token))
         .withColumn("last", F.max(entry).over(by_token)).where("first.node <> last.node").drop("last", "rank"), "similar-tokens")
-    # One text per node. All copies of a node have the same set, so any of them will do.
-    of_node = sets.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "key")).alias("at"))
+    # One text per node. All copies of a node have the same set, so any of them will do, best one with an id.
+    of_node = sets.where("node is not null").groupBy("node").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("at"))
     bodies = docs.select("doc_id", F.xxhash64("text").alias("key"), F.col("text").cast("binary").alias("body"))
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -188,8 +189,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         fitting = stored(met.where("found >= least(a_matches, b_matches)").where(
             f"100 * most >= {percent} * (a_shingles + b_shingles - most)").select("a", "b"), "similar-pairs")
         wanted = fitting.select(F.col("a").alias("node")).unionByName(fitting.select(F.col("b").alias("node"))).distinct()
-        places = wanted.join(of_node, "node").select("node", "at.doc_id", "at.key")
-        texts = places.join(bodies, ["doc_id", "key"]).dropDuplicates(["node"]).select(F.col("node").alias("key"), "body")
+        places = wanted.join(of_node, "node").select("node", F.col("at.doc_id").alias("at_id"), F.col("at.key").alias("at_key"))
+        texts = places.join(bodies, F.col("at_id").eqNullSafe(F.col("doc_id")) & (F.col("at_key") == F.col("key"))).dropDuplicates(
+            ["node"]).select(F.col("node").alias("key"), "body")
         return stored(_verified(fitting, texts, size, percent), "similar-links")
 
     alike = f"100 * least(a_shingles, b_shingles) >= {percent} * greatest(a_shingles, b_shingles)"

@@ -48,9 +48,6 @@ STEMS = range(3, 9)
 TOXIC_SAMPLE = 4_000
 OTHER_SAMPLE = 16_000
 
-# Most candidate insults whose frequency in other texts is counted.
-CANDIDATES = 20_000
-
 # An insult is this much more frequent in toxic texts (natural logarithm), with at least this
 # likelihood-ratio statistic; among millions of words, about 30 keeps chance finds rare.
 LEAST_ODDS = math.log(10)
@@ -168,26 +165,28 @@ def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(few[0].unionByName(few[1])), "doc_id").select("text", "toxic")
 
 
-def _document_counts(sample: DataFrame, only: set[str] | None = None) -> DataFrame:
-    """In how many texts of the sample each feature occurs, of all or only some features."""
+def _document_counts(sample: DataFrame) -> DataFrame:
+    """In how many toxic texts (``texts``) and other texts (``others``) of the sample each feature occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter[str] = Counter()
-            for text in batch.column(0).to_pylist():
-                found = {f for word in set(WORD.findall((text or "").lower())) for f in features(word)}
-                counts.update(found if only is None else found & only)
-            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
-                                             ["feature", "texts"])
+            counts: tuple[Counter[str], Counter[str]] = Counter(), Counter()
+            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts[toxic].update({f for word in set(WORD.findall((text or "").lower())) for f in features(word)})
+            found = list(counts[0].keys() | counts[1].keys())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.string()), *(pa.array([counts[toxic][f] for f in found], pa.int64()) for toxic in (1, 0))],
+                ["feature", "texts", "others"])
 
-    return sample.select("text").mapInArrow(count, "feature string, texts long").groupBy("feature").agg(
-        F.sum("texts").alias("texts"))
+    return sample.select("text", F.col("toxic").cast("int")).mapInArrow(
+        count, "feature string, texts long, others long").groupBy("feature").agg(
+        F.sum("texts").alias("texts"), F.sum("others").alias("others"))
 
 
-def _evidence(texts: int, others: int, toxic: int, other: int) -> float:
+def _evidence(texts: Column, others: Column, toxic: int, other: int) -> Column:
     """The likelihood-ratio statistic of a feature found in some of the toxic and some of the other texts."""
     share = toxic / (toxic + other)
     both = texts + others
-    return 2 * sum(n * math.log(n / (both * p)) for n, p in ((texts, share), (others, 1 - share)) if n)
+    return 2 * sum(F.when(n > 0, n * F.log(n / (both * p))).otherwise(0.0) for n, p in ((texts, share), (others, 1 - share)))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarray:
@@ -213,16 +212,11 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not other:
         return ToxicityModel()
-    least = max(3, toxic // 100)
-    candidates = {r.feature: r.texts for r in _document_counts(sample.where("toxic = 1")).where(F.col("texts") >= least)
-                  .orderBy(F.desc("texts"), "feature").limit(CANDIDATES).collect()}
-    elsewhere = {r.feature: r.texts for r in _document_counts(sample.where("toxic = 0"), set(candidates)).collect()}
-    insults = {}
-    for feature, texts in candidates.items():
-        others = elsewhere.get(feature, 0)
-        odds = math.log((texts / toxic) / ((others + 0.5) / other))
-        if odds >= LEAST_ODDS and _evidence(texts, others, toxic, other) >= LEAST_EVIDENCE:
-            insults[feature] = odds
+    texts, others = F.col("texts"), F.col("others")
+    odds = F.log((texts / toxic) / ((others + 0.5) / other))
+    insults = {r.feature: r.odds for r in _document_counts(sample).where(texts > 0).where(
+        (odds >= LEAST_ODDS) & (_evidence(texts, others, toxic, other) >= LEAST_EVIDENCE)).select(
+        "feature", odds.alias("odds")).collect()}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = ToxicityModel(insults)

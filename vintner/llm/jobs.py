@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from vintner.llm import (
     byte_bpe,
     code_search,
+    hard_negatives,
     html_extraction,
     jaccard_join,
+    line_dedup,
     nearest_neighbours,
     passage_dedup,
     secret_scan,
     sequence_packing,
     toxicity,
+    whitening,
 )
 
 
@@ -94,3 +97,25 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Finds passages of at least 50 words that occur in several documents."""
     return passage_dedup.repeated_passages(_table(spark, folder, "documents")).drop("key")
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drops the lines that at least 10 documents hold from every document."""
+    left = line_dedup.drop_common_lines(_table(spark, folder, "documents").select("doc_id", "text"), min_documents=10)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 4 leading whitened components of every vector."""
+    found = whitening.whiten(_table(spark, folder, "embeddings").select("vec_id", "embedding"), 4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 50.
+
+    The labels of ids divisible by 7 are moved on by one, so that close vectors have different labels too.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, folder, "embeddings").select("vec_id", label.alias("label"), "embedding")
+    return hard_negatives.hard_negatives(rows, rows.where("vec_id % 50 = 0").select("vec_id"))

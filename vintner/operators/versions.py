@@ -89,6 +89,19 @@ def committed_rows(observations: DataFrame, ledger: DataFrame) -> DataFrame:
     return kept.join(F.broadcast(broken) if small_ledger else broken, "batch_id", "left_anti")
 
 
+def intact_batches(observations: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Ids of committed batches that hold rows and kept their key: those that ``committed_rows`` returns.
+
+    Only keys are counted over the whole history; full rows are compared just for keys that repeat.
+    """
+    landed = observations.join(broadcast_if_small(committed_batch_ids(ledger)), "batch_id", "left_semi")
+    key = ["batch_id", *POINT]
+    repeated = landed.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).drop("n")
+    copies = landed.join(repeated, key, "left_semi").distinct()
+    broken = copies.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("batch_id").distinct()
+    return landed.select("batch_id").distinct().join(broken, "batch_id", "left_anti")
+
+
 def point_versions(committed: DataFrame) -> DataFrame:
     """Every committed version of every point, in batch order, with change tracking columns.
 

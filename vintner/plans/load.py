@@ -5,13 +5,15 @@ Storage is append-only Parquet under one root folder, so a load never rewrites l
 - ``landed/batch_id=N``     landed observations of batch N (on top of an optional seed history)
 - ``ledger/``               ledger events; the last event of a batch is its status
 - ``catalogue/version=T``   a version of the catalogue; the newest counts
+- ``base/T/``               a whole star (dimensions, fact, revisions) that later batches build on
 - ``dim_*/batch_id=N``      dimension members that batch N added
 - ``revisions/batch_id=N``  revision-log rows of batch N
 - ``fact/batch_id=N``       fact rows that batch N inserted or changed; a point's newest row counts
 
-Batch 0 is the base a warehouse starts from. A batch becomes visible only when its ``succeeded``
+A warehouse starts from base 0. A batch becomes visible only when its ``succeeded``
 ledger event is written, which is the last write of a load; files of failed batches stay invisible
-because readers follow the ledger.
+because readers follow the ledger. Withdrawing a batch writes a new base, which the ledger event that marks the
+batch as failed makes current; files of the batches before that event are then no longer read.
 """
 
 from __future__ import annotations
@@ -19,7 +21,6 @@ from __future__ import annotations
 import datetime as _dt
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +30,10 @@ from vintner.operators.changes import (
 )
 from vintner.operators.dimensions import extend_date_dimension
 from vintner.operators.versions import committed_rows, effective_ledger, latest_version, point_versions
-from vintner.plans.catalogue import verify_series_titles
-from vintner.plans.warehouse import Star, member_dimensions, rebuild, stored_catalogue
+from vintner.plans.catalogue import duplicate_series_ids, verify_series_titles
+from vintner.plans.warehouse import (
+    FACT_SCHEMA, REVISION_SCHEMA, Star, by_month, empty_star, member_dimensions, rebuild, settled, stored_catalogue,
+)
 from vintner.sources import responses
 from vintner.sources.tables import OBSERVATION_COLUMNS
 
@@ -39,13 +42,16 @@ INCREMENTAL_N = 36
 
 LEDGER_SCHEMA = (
     "batch_id bigint, started_at timestamp, finished_at timestamp, mode string, latest_n int, status string, "
-    "fetch_id int, rows_landed bigint, facts_inserted bigint, facts_revised bigint, recorded_at timestamp"
+    "fetch_id int, rows_landed bigint, facts_inserted bigint, facts_revised bigint, base bigint, base_batch bigint, "
+    "recorded_at timestamp"
 )
 # The stored revision log: one folder per batch, the batch id in the folder name.
-REVISION_LOG_SCHEMA = (
-    "vector_id bigint, date_key int, old_value double, new_value double, old_release_time timestamp_ntz, "
-    "new_release_time timestamp_ntz, batch_id bigint"
-)
+DIMENSION_SCHEMAS = {
+    "dim_geography": "geography_key int, geography_name string",
+    "dim_indicator": "indicator_key int, indicator_name string, unit string, is_rate boolean",
+    "dim_industry": "industry_key int, industry_name string, naics_code string, sector string",
+    "dim_date": "date_key int, month_start date, year int, quarter int, month int, month_name string, year_month string",
+}
 LOAD_RESULT_COLUMNS = [
     "fetch_id", "batch_id", "mode", "latest_n", "rows_landed", "facts_inserted", "facts_revised", "status", "changed",
 ]
@@ -103,6 +109,7 @@ class Warehouse:
             "batch_id", "started_at", "finished_at", "mode", "latest_n", "status",
             F.lit(None).cast("int").alias("fetch_id"), F.lit(None).cast("long").alias("rows_landed"),
             F.lit(None).cast("long").alias("facts_inserted"), F.lit(None).cast("long").alias("facts_revised"),
+            F.lit(None).cast("long").alias("base"), F.lit(None).cast("long").alias("base_batch"),
             F.lit(None).cast("timestamp").alias("recorded_at"),
         )
         return seed.unionByName(own)
@@ -129,62 +136,70 @@ class Warehouse:
 
     def star(self, running: int | None = None) -> Star:
         """The visible warehouse; a load also sees the dimension members of its own ``running`` batch."""
-        visible = self._visible_batches()
+        base, visible = self._visible()
         members = visible if running is None else [*visible, running]
-        dims = {name: self.spark.read.parquet(self.path(name)).where(F.col("batch_id").isin(members)).drop("batch_id")
-                for name in ("dim_geography", "dim_indicator", "dim_industry", "dim_date")}
-        return Star(catalogue=self.catalogue(), fact=self._fact(visible), revisions=self._revisions(visible), **dims)
-
-    def fact_changes(self, visible: list[int] | None = None) -> DataFrame:
+        dims = {name: self._stacked(base, name, schema, members).drop("batch_id") for name, schema in DIMENSION_SCHEMAS.items()}
+        revisions = self._stacked(base, "revisions", REVISION_SCHEMA, visible)
+        return Star(catalogue=self.catalogue(), fact=self._fact(base, visible), revisions=revisions, **dims)
+
+    def _visible(self) -> tuple[int, list[int]]:
+        """The current base and the succeeded batches after it: one number per ledger entry, by which folders are chosen."""
+        rows = self.ledger().select("batch_id", "status", "base", "base_batch").collect()
+        base, newest = max(((r["base"], r["base_batch"]) for r in rows if r["base"] is not None), default=(0, 0))
+        return base, [r["batch_id"] for r in rows if r["status"] == "succeeded" and r["batch_id"] > newest]
+
+    def _stacked(self, base: int, name: str, schema: str, batches: list[int]) -> DataFrame:
+        """A table's base rows and those of later batches; base rows of a table without ``batch_id`` have batch 0."""
+        start = self.spark.read.parquet(self.path(f"base/{base}/{name}"))
+        if "batch_id" not in start.columns:
+            start = start.withColumn("batch_id", F.lit(0).cast("long"))
+        if not self._exists(name):
+            return start
+        typed = schema if "batch_id" in schema else f"{schema}, batch_id bigint"
+        later = self.spark.read.schema(typed).parquet(self.path(name))
+        return start.unionByName(later.where(F.col("batch_id").isin(batches)))
+
+    def fact_changes(self) -> DataFrame:
         """Every visible version of every fact row, with the batch that wrote it."""
-        return self.spark.read.parquet(self.path("fact")).where(
-            F.col("batch_id").isin(self._visible_batches() if visible is None else visible))
+        base, visible = self._visible()
+        return self._stacked(base, "fact", FACT_SCHEMA, visible)
 
-    def _fact(self, visible: list[int]) -> DataFrame:
+    def _fact(self, base: int, visible: list[int]) -> DataFrame:
         """The newest visible row of every point. A filter on the month reaches the stored files."""
         newest_first = Window.partitionBy(*FACT_KEY).orderBy(F.desc("batch_id"))
-        return self.fact_changes(visible).withColumn("_version", F.row_number().over(newest_first)).where(
-            "_version = 1").select(*FACT_COLUMNS)
-
-    def _revisions(self, visible: list[int]) -> DataFrame:
-        """Revision-log rows of visible batches (the rebuilt base plus succeeded loads)."""
-        logged = self.spark.read.schema(REVISION_LOG_SCHEMA).parquet(self.path("revisions"))
-        return logged.where(F.col("batch_id").isin(visible)).select(
-            "vector_id", "date_key", "batch_id", "old_value", "new_value", "old_release_time", "new_release_time")
-
-    def _visible_batches(self) -> list[int]:
-        """The base and all succeeded batches: one number per ledger entry, by which folders are chosen."""
-        return [0, *(r["batch_id"] for r in self.ledger().where(F.col("status") == "succeeded").select("batch_id").collect())]
+        return self._stacked(base, "fact", FACT_SCHEMA, visible).withColumn(
+            "_version", F.row_number().over(newest_first)).where("_version = 1").select(*FACT_COLUMNS)
 
     # writes ------------------------------------------------------------------------------------
 
     def record(self, batch_id: int, status: str, mode: str, latest_n: int, fetch_id: int | None,
                started_at: _dt.datetime, finished_at: _dt.datetime | None = None,
-               counts: tuple[int | None, int | None, int | None] = (None, None, None)) -> None:
-        rows = [(batch_id, started_at, finished_at, mode, latest_n, status, fetch_id, *counts,
+               counts: tuple[int | None, int | None, int | None] = (None, None, None),
+               base: tuple[int | None, int | None] = (None, None)) -> None:
+        rows = [(batch_id, started_at, finished_at, mode, latest_n, status, fetch_id, *counts, *base,
                  _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("ledger"))
 
-    def replace_catalogue(self, definitions: DataFrame) -> None:
+    def replace_catalogue(self, definitions: DataFrame, members_agree: bool = True) -> None:
         """Write a new version; until it is complete, readers see the one before."""
-        stored_catalogue(definitions).write.parquet(self.path(f"catalogue/version={time.time_ns()}"))
+        stored_catalogue(definitions, members_agree).write.parquet(self.path(f"catalogue/version={time.time_ns()}"))
 
     def series_with_history(self) -> DataFrame:
         """Ids that have landed rows (one row per series), kept so loads never rescan the history."""
         return self.spark.read.parquet(self.path("landed_series")).distinct()
 
     def seed_from(self, star: Star) -> None:
-        """Write a rebuilt star as the base (batch 0, revisions kept under their batches)."""
-        if self.seed_observations is not None:
-            self.seed_observations.select("vector_id").distinct().write.mode("overwrite").parquet(
-                self.path("landed_series"))
-        else:
-            self.spark.createDataFrame([], "vector_id bigint").write.mode("overwrite").parquet(self.path("landed_series"))
+        """Write a star as the base the warehouse starts from; a rebuilt one reads the history once."""
+        seed = self.seed_observations
+        series = self.spark.createDataFrame([], "vector_id bigint") if seed is None else seed.select("vector_id").distinct()
+        series.write.mode("overwrite").parquet(self.path("landed_series"))
         star.catalogue.write.mode("overwrite").parquet(self.path("catalogue/version=0"))
-        for name in ("dim_geography", "dim_indicator", "dim_industry", "dim_date"):
-            getattr(star, name).write.mode("overwrite").parquet(self.path(f"{name}/batch_id=0"))
-        star.fact.write.mode("overwrite").parquet(self.path("fact/batch_id=0"))
-        star.revisions.write.mode("overwrite").partitionBy("batch_id").parquet(self.path("revisions"))
+        self.write_base(0, settled(star, self.path("staging/start")))
+
+    def write_base(self, base: int, star: Star) -> None:
+        for name in (*DIMENSION_SCHEMAS, "revisions"):
+            getattr(star, name).write.mode("overwrite").parquet(self.path(f"base/{base}/{name}"))
+        by_month(star.fact).write.mode("overwrite").parquet(self.path(f"base/{base}/fact"))
 
 
 def staged_versions(wh: Warehouse, landed_batch: DataFrame, star: Star) -> DataFrame:
@@ -207,13 +222,26 @@ def staged_versions(wh: Warehouse, landed_batch: DataFrame, star: Star) -> DataF
     return staged.unionByName(older)
 
 
+def conflicting_members(star: Star) -> DataFrame:
+    """Names of the catalogue that no dimension holds yet and that come with two attribute sets."""
+    found = []
+    for label, dimension, attributes in (("indicator", star.dim_indicator, ["unit", "is_rate"]),
+                                         ("industry", star.dim_industry, ["naics_code", "sector"])):
+        sets = star.catalogue.select(F.col(label).alias("name"), F.struct(*attributes).cast("string").alias("set")).distinct()
+        known = dimension.select(F.col(f"{label}_name").alias("name"))
+        found.append(sets.groupBy("name").agg(F.count(F.lit(1)).alias("sets")).where(
+            F.col("name").isNotNull() & (F.col("sets") > 1)).join(known, "name", "left_anti"))
+    return found[0].unionByName(found[1])
+
+
 def load_fetch(wh: Warehouse, fetch: DataFrame, fetch_id: int, full_refresh: bool = False,
-               resume: dict | None = None) -> dict:
+               resume: dict | None = None, newer: list[int] | None = None) -> dict:
     """Load one saved fetch as the next batch. Returns the batch's audit row as a dict.
 
     ``resume`` (batch_id, mode, latest_n, started_at of a batch left ``running`` for this fetch)
     re-runs that batch under its own id; every write of a batch replaces its own folders, so a
-    re-run after a stop neither duplicates nor skips anything.
+    re-run after a stop neither duplicates nor skips anything. Points that the batches ``newer`` landed are left
+    out: these hold later fetches, whose values must win over those of a fetch completed late.
     """
     spark = wh.spark
     star = wh.star()
@@ -232,8 +260,11 @@ def load_fetch(wh: Warehouse, fetch: DataFrame, fetch_id: int, full_refresh: boo
 
     # An execution error leaves the batch running, to be resumed under its id; only bad data fail it.
     trimmed = trimmed_fetch(fetch, star.catalogue, n, wh.path(f"staging/batch_id={batch_id}"))
-    if trimmed is None:
+    if trimmed is None or conflicting_members(star).limit(1).count() > 0:
         return fail()
+    if newer:
+        later = wh.observations().where(F.col("batch_id").isin(newer)).select("vector_id", "ref_period")
+        trimmed = trimmed.join(later, ["vector_id", "ref_period"], "left_anti")
     trimmed.select(*OBSERVATION_COLUMNS[1:]).write.mode("overwrite").parquet(wh.path(f"landed/batch_id={batch_id}"))
     landed = spark.read.parquet(wh.path(f"landed/batch_id={batch_id}")).withColumn(
         "batch_id", F.lit(batch_id).cast("long")).select(*OBSERVATION_COLUMNS)
@@ -247,15 +278,11 @@ def load_fetch(wh: Warehouse, fetch: DataFrame, fetch_id: int, full_refresh: boo
     # Only facts of the months that the batch touches are read, and only changes are written.
     low, high = staged.agg(F.min(date_key("ref_period")), F.max(date_key("ref_period"))).first()
     touched = star.fact.where(F.col("date_key").between(F.lit(low), F.lit(high)))
-    changes = compare_to_fact(touched, conform(staged, keys)).where(F.col("change").isin("inserted", "revised")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        merged_fact(changes, batch_id).select(*FACT_COLUMNS).write.mode("overwrite").parquet(
-            wh.path(f"fact/batch_id={batch_id}"))
-        revisions_of(changes, batch_id).drop("batch_id").write.mode("overwrite").parquet(
-            wh.path(f"revisions/batch_id={batch_id}"))
-    finally:
-        changes.unpersist()
+    compare_to_fact(touched, conform(staged, keys)).where(F.col("change").isin("inserted", "revised")).write.mode(
+        "overwrite").parquet(wh.path(f"staging/changes_of={batch_id}"))
+    changes = spark.read.parquet(wh.path(f"staging/changes_of={batch_id}"))
+    merged_fact(changes, batch_id).select(*FACT_COLUMNS).write.mode("overwrite").parquet(wh.path(f"fact/batch_id={batch_id}"))
+    revisions_of(changes, batch_id).drop("batch_id").write.mode("overwrite").parquet(wh.path(f"revisions/batch_id={batch_id}"))
     written = spark.read.parquet(wh.path(f"fact/batch_id={batch_id}"))
     inserted = written.where(F.col("first_loaded_batch") == batch_id).count()
     revised = spark.read.parquet(wh.path(f"revisions/batch_id={batch_id}")).count()
@@ -453,9 +480,53 @@ def resume_report(ledger_after: DataFrame, recorded: DataFrame, observations: Da
     )
 
 
-def start_empty(spark: SparkSession, root: str, definitions: DataFrame) -> Warehouse:
+def start_empty(spark: SparkSession, root: str, definitions: DataFrame, members_agree: bool = True) -> Warehouse:
     """A warehouse with the catalogue and nothing loaded; its first load is a full one."""
-    from vintner.plans.warehouse import empty_star
     wh = Warehouse(spark, root)
-    wh.seed_from(empty_star(spark, stored_catalogue(definitions)))
+    wh.seed_from(empty_star(spark, stored_catalogue(definitions, members_agree)))
     return wh
+
+
+STORED_COUNTS_SCHEMA = (
+    "batch_id bigint, observations bigint, months bigint, geographies bigint, indicators bigint, industries bigint, "
+    "facts bigint, revisions bigint"
+)
+
+
+def stored_counts(wh: Warehouse, batch_id: int) -> tuple[int, ...]:
+    """What the warehouse holds once a batch has ended: rows of visible batches, in the order of the schema."""
+    star = wh.star()
+    visible = wh.ledger().where(F.col("status") == "succeeded").select("batch_id")
+    tables = [wh.observations().join(visible, "batch_id", "left_semi"), star.dim_date, star.dim_geography, star.dim_indicator,
+              star.dim_industry, star.fact, star.revisions]
+    return batch_id, *(t.count() for t in tables)
+
+
+def bootstrap(spark: SparkSession, root: str, definitions: DataFrame, title_responses: DataFrame,
+              data_responses: DataFrame) -> DataFrame:
+    """Grow a new warehouse under ``root`` from saved fetches alone, and return what it held after each.
+
+    Loads are full ones until one succeeds and brings in every catalogue member, then incremental ones. A failed
+    fetch leaves nothing behind but its ledger row. Nothing is written and no row returned when the catalogue lists an id
+    twice or a published title differs from the expected one.
+    """
+    catalogue = stored_catalogue(definitions, members_agree=False)
+    invalid = duplicate_series_ids(definitions).limit(1).count() or verify_series_titles(catalogue, title_responses).limit(1).count()
+    if invalid:
+        return spark.createDataFrame([], f"fetch_id int, mode string, latest_n int, status string, {STORED_COUNTS_SCHEMA}").select(
+            *BOOTSTRAP_COLUMNS)
+    wh = start_empty(spark, root, definitions, members_agree=False)
+    wh.replace_catalogue(definitions, members_agree=False)
+    for row in data_responses.select("fetch_id").distinct().orderBy("fetch_id").collect():
+        loaded = load_fetch(wh, data_responses.where(F.col("fetch_id") == row["fetch_id"]), row["fetch_id"])
+        spark.createDataFrame([stored_counts(wh, loaded["batch_id"])], STORED_COUNTS_SCHEMA).write.mode("append").parquet(
+            wh.path("stored_counts"))
+    report_checks(wh)
+    counts = spark.read.schema(STORED_COUNTS_SCHEMA).parquet(wh.path("stored_counts"))
+    return wh.ledger().join(counts, "batch_id").select(*BOOTSTRAP_COLUMNS)
+
+
+BOOTSTRAP_COLUMNS = [
+    "fetch_id", "batch_id", "mode", "latest_n", "status", "observations", "months", "geographies", "indicators", "industries",
+    "facts", "revisions",
+]

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +22,16 @@ from vintner.operators.dimensions import (
 from vintner.operators.versions import committed_rows, point_versions
 from vintner.plans.catalogue import STORED_CATALOGUE_COLUMNS, build_catalogue, with_attributes
 
-DIMENSIONS = ("dim_geography", "dim_indicator", "dim_industry", "dim_date")
+MEMBER_DIMENSIONS = ("dim_geography", "dim_indicator", "dim_industry")
+FACT_SCHEMA = (
+    "vector_id bigint, date_key int, geography_key int, indicator_key int, industry_key int, value double, "
+    "status_code int, symbol_code int, release_time timestamp_ntz, row_hash string, "
+    "first_loaded_batch bigint, last_changed_batch bigint"
+)
+REVISION_SCHEMA = (
+    "vector_id bigint, date_key int, batch_id bigint, old_value double, new_value double, "
+    "old_release_time timestamp_ntz, new_release_time timestamp_ntz"
+)
 
 
 @dataclass
@@ -37,8 +45,8 @@ class Star:
     dim_date: DataFrame
     fact: DataFrame
     revisions: DataFrame
-    # The narrowed version rows both the fact and the revision log are projected from, when the
-    # star was rebuilt from history; writing the star evaluates it once for both.
+    # The narrowed version rows that month dimension, fact and revision log are projected from, when
+    # the star was rebuilt from history.
     point_changes: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
@@ -49,15 +57,18 @@ class Star:
         }
 
 
-def stored_catalogue(definitions: DataFrame) -> DataFrame:
+def stored_catalogue(definitions: DataFrame, members_agree: bool = True) -> DataFrame:
     """Catalogue rows with unit and rate flag, as the warehouse stores them.
 
     Evaluating the result fails the job, as it would stop a load, when an id is listed twice or
     one industry name carries two (code, sector) pairs. The id check is a window per id (a
     partition holds the copies of one id); the industry check is a grouped count joined back, so
     an industry with most of the series is combined map-side instead of landing in one task.
+    Without ``members_agree``, industries are left to the loads, which fail on them one by one.
     """
     catalogue = with_attributes(build_catalogue(definitions))
+    if not members_agree:
+        return catalogue.select(*STORED_CATALOGUE_COLUMNS)
     pairs = catalogue.groupBy(F.col("industry").alias("_industry")).agg(
         F.count_distinct(F.struct("naics_code", "sector")).alias("_pairs"))
     checked = (
@@ -140,48 +151,69 @@ def rebuild(observations: DataFrame, ledger: DataFrame, definitions: DataFrame,
         observations = observations.where(F.col("batch_id") < below_batch)
     if upto_batch is not None:
         observations = observations.where(F.col("batch_id") <= upto_batch)
-    committed = committed_rows(observations, ledger)
-    versions = point_versions(committed)
     keys = ranked.select("vector_id", "geography_key", "indicator_key", "industry_key")
-    on_spine = is_month_start("ref_period")
-    # One narrowed pass serves the star: every point's latest version (the month spine spans all
-    # committed points) and the hash changes of catalogued points on the spine.
-    touched = (
-        versions.where(F.col("is_latest") | (F.col("changed") & on_spine))
+    changes = point_changes(committed_rows(observations, ledger), keys)
+    return _star_of(changes, catalogue, dims)
+
+
+def point_changes(committed: DataFrame, keys: DataFrame) -> DataFrame:
+    """What a replay of committed rows leaves behind: every point's latest version, and the hash changes of
+    points that reach the fact, with the dimension keys of their series (NULL when not catalogued).
+
+    The month dimension spans all committed points, so latest versions of all of them are kept.
+    """
+    versions = point_versions(committed)
+    return (
+        versions.where(F.col("is_latest") | (F.col("changed") & is_month_start("ref_period")))
         .join(keys, "vector_id", "left")
     )
-    starred = F.col("geography_key").isNotNull() & on_spine
-    dim_date = month_spine(touched.where("is_latest"), "ref_period")
-    fact = touched.where(F.col("is_latest") & starred).select(
+
+
+def replayed_fact(changes: DataFrame) -> DataFrame:
+    """The fact rows of replayed points."""
+    return changes.where(F.col("is_latest") & F.col("geography_key").isNotNull() & is_month_start("ref_period")).select(
         "vector_id", date_key("ref_period").alias("date_key"), "geography_key", "indicator_key",
         "industry_key", "value", "status_code", "symbol_code",
         F.col("vintage_release_time").alias("release_time"), "row_hash",
         F.col("first_batch").alias("first_loaded_batch"), F.col("vintage_batch").alias("last_changed_batch"),
-    )
-    revisions = touched.where(F.col("changed") & starred).select(
+    ).select(*FACT_COLUMNS)
+
+
+def replayed_revisions(changes: DataFrame) -> DataFrame:
+    """The revision-log rows of replayed points."""
+    return changes.where(F.col("changed") & F.col("geography_key").isNotNull() & is_month_start("ref_period")).select(
         "vector_id", date_key("ref_period").alias("date_key"), "batch_id",
         F.col("prev_value").alias("old_value"), F.col("value").alias("new_value"),
         F.col("prior_vintage_release_time").alias("old_release_time"),
         F.col("release_time").alias("new_release_time"),
-    )
-    return Star(catalogue=catalogue, dim_date=dim_date, fact=fact.select(*FACT_COLUMNS),
-                revisions=revisions.select(*REVISION_COLUMNS), point_changes=touched, **dims)
+    ).select(*REVISION_COLUMNS)
 
 
-def write_star(star: Star, folder: str) -> None:
-    """Write every table of the star under ``folder`` (one Parquet dataset each).
+def _star_of(changes: DataFrame, catalogue: DataFrame, members: dict[str, DataFrame]) -> Star:
+    return Star(catalogue=catalogue, **members, dim_date=month_spine(changes.where("is_latest"), "ref_period"),
+                fact=replayed_fact(changes), revisions=replayed_revisions(changes), point_changes=changes)
 
-    A rebuilt star's fact and revision log share one pass over the history: its narrowed rows
-    (about one per fact row) are kept for the two writes and released afterwards.
+
+def settled(star: Star, folder: str) -> Star:
+    """A rebuilt star whose point changes are written to ``folder`` once, so that its tables read those
+    (about one row per fact) instead of replaying the history once each. Other stars return as they are.
     """
-    if star.point_changes is not None:
-        star.point_changes.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, df in star.tables().items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    finally:
-        if star.point_changes is not None:
-            star.point_changes.unpersist()
+    if star.point_changes is None:
+        return star
+    star.point_changes.write.mode("overwrite").parquet(folder)
+    members = {name: getattr(star, name) for name in MEMBER_DIMENSIONS}
+    return _star_of(star.point_changes.sparkSession.read.parquet(folder), star.catalogue, members)
+
+
+def by_month(fact: DataFrame) -> DataFrame:
+    """Fact rows dealt over files by month, so that a filter on months skips most files. A month may fill many."""
+    return fact.repartitionByRange("date_key", "vector_id").sortWithinPartitions("date_key", "vector_id")
+
+
+def write_star(star: Star, folder: str) -> None:
+    """Write every table of the star under ``folder`` (one Parquet dataset each), in one pass over the history."""
+    for name, df in settled(star, f"{folder}/point_changes").tables().items():
+        (by_month(df) if name == "fact" else df).write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
@@ -192,21 +224,12 @@ def read_star(spark: SparkSession, folder: str) -> Star:
 
 def empty_star(spark: SparkSession, catalogue: DataFrame) -> Star:
     """A warehouse with the catalogue and nothing loaded."""
-    fact_schema = (
-        "vector_id bigint, date_key int, geography_key int, indicator_key int, industry_key int, value double, "
-        "status_code int, symbol_code int, release_time timestamp_ntz, row_hash string, "
-        "first_loaded_batch bigint, last_changed_batch bigint"
-    )
-    revision_schema = (
-        "vector_id bigint, date_key int, batch_id bigint, old_value double, new_value double, "
-        "old_release_time timestamp_ntz, new_release_time timestamp_ntz"
-    )
     return Star(
         catalogue=catalogue,
         dim_geography=empty_dimension(spark, GEOGRAPHY_SCHEMA),
         dim_indicator=empty_dimension(spark, INDICATOR_SCHEMA),
         dim_industry=empty_dimension(spark, INDUSTRY_SCHEMA),
         dim_date=empty_dimension(spark, DATE_SCHEMA),
-        fact=spark.createDataFrame([], fact_schema),
-        revisions=spark.createDataFrame([], revision_schema),
+        fact=spark.createDataFrame([], FACT_SCHEMA),
+        revisions=spark.createDataFrame([], REVISION_SCHEMA),
     )

@@ -94,7 +94,7 @@ def _ready_fetches(wh: load.Warehouse, root: str, catalogue: DataFrame, final: b
     A fetch is complete once an envelope has arrived for every catalogued series (each fetch
     requests them all), or when the input is exhausted (``final``). Loading stops at the first
     incomplete fetch so batches keep fetch order. A fetch that gained envelopes after its load is loaded
-    again as a new batch, which writes only what they add.
+    again as a new batch, which writes only what they add; points that later fetches have landed keep their values.
     """
     spark = wh.spark
     inbox = _inbox(spark, root).drop("epoch")
@@ -119,7 +119,8 @@ def _ready_fetches(wh: load.Warehouse, root: str, catalogue: DataFrame, final: b
         # Noted before the load: envelopes that come later are then known to be missing from it.
         spark.createDataFrame([(fetch_id, envelopes)], "fetch_id int, envelopes long").write.mode("append").parquet(
             f"{root}/stream-loads")
-        load.load_fetch(wh, fetch, fetch_id, resume=resume)
+        later = wh.ledger().where((F.col("fetch_id") > fetch_id) & (F.col("status") == "succeeded")).select("batch_id").collect()
+        load.load_fetch(wh, fetch, fetch_id, resume=resume, newer=[r["batch_id"] for r in later])
 
 
 def load_stream(wh: load.Warehouse, stream: DataFrame, definitions: DataFrame, title_responses: DataFrame,

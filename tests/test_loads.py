@@ -10,7 +10,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from vintner.plans import load, publish, quality, reports
+from vintner.plans import load, publish, quality, reports, retraction
+from vintner.plans.warehouse import rebuild
 from vintner.sources import responses
 
 DEFS_SCHEMA = (
@@ -179,3 +180,63 @@ def test_csv_export_round_trip(spark):
     got = [(r.month, r.indicator, float(r.value)) for r in back.collect()]
     expected = [(r.month, r.indicator, r.value) for r in export.collect()]
     assert got == expected
+
+
+def test_a_new_member_with_two_attribute_sets_fails_the_fetch(spark):
+    # Made-up catalogue: one industry comes with two codes.
+    extra = [(21, "employment_by_industry", "t-2", GEOGRAPHY, "Employment", "Mining", "11", "Goods"),
+             (22, "employment_by_industry", "t-2", GEOGRAPHY, "Employment", "Mining", "12", "Goods")]
+    listed = definitions(spark).unionByName(spark.createDataFrame(extra, DEFS_SCHEMA))
+    names = titles(spark).unionByName(spark.createDataFrame([
+        (vid, dt.datetime(2026, 9, 1, 9), "SUCCESS",
+         json.dumps({"vectorId": vid, "SeriesTitleEn": f"{GEOGRAPHY};Mining;Estimate;Seasonally adjusted"})) for vid in (21, 22)], TITLE_SCHEMA))
+    grown = load.bootstrap(spark, tempfile.mkdtemp(prefix="wh-") + "/wh", listed, names, spark.createDataFrame(fetch_rows(spark, 1), DATA_SCHEMA))
+    assert [tuple(r) for r in grown.collect()] == [(1, 1, "full", 1000, "failed", 0, 0, 0, 0, 0, 0, 0)]
+
+
+def test_bootstrap_grows_from_nothing_and_failed_fetches_leave_nothing(spark):
+    edited = {**FIGURES, 13: {"2026-06-01": 8.4, "2026-07-01": 9.0, "2026-08-01": 8.6, "2026-09-01": 8.5}}
+    unreadable = {**FIGURES, 11: {"2026-06-01": 1.0, "soon": 2.0}}
+    rows = fetch_rows(spark, 1, statuses={12: "FAILED"}) + fetch_rows(spark, 2) + fetch_rows(spark, 3, unreadable) + fetch_rows(spark, 4, edited)
+    data = spark.createDataFrame(rows, DATA_SCHEMA)
+    grown = load.bootstrap(spark, tempfile.mkdtemp(prefix="wh-") + "/wh", definitions(spark), titles(spark), data)
+    assert sorted(tuple(r) for r in grown.collect()) == [
+        (1, 1, "full", 1000, "failed", 0, 0, 0, 0, 0, 0, 0),
+        (2, 2, "full", 1000, "succeeded", 9, 3, 1, 3, 1, 9, 0),
+        (3, 3, "incremental", 36, "failed", 9, 3, 1, 3, 1, 9, 0),
+        (4, 4, "incremental", 36, "succeeded", 19, 4, 1, 3, 1, 10, 1),
+    ]
+    root = tempfile.mkdtemp(prefix="wh-") + "/wh"
+    wrong = load.bootstrap(spark, root, definitions(spark), titles(spark, {11: "Elsewhere;All-items"}), data)
+    twice = load.bootstrap(spark, root, definitions(spark).unionByName(definitions(spark)), titles(spark), data)
+    assert wrong.columns == twice.columns == grown.columns
+    assert wrong.count() == twice.count() == 0 and not os.path.exists(root)
+
+
+def stored_rows(wh):
+    star = wh.star()
+    return [sorted(tuple(r) for r in t.select(*sorted(t.columns)).collect()) for t in (star.fact, star.revisions, star.dim_date)]
+
+
+def test_a_retracted_batch_leaves_what_the_others_give(spark):
+    def later(change, month="2026-08-01"):
+        return {vid: {**figures, month: round(figures["2026-08-01"] + change, 1)} for vid, figures in FIGURES.items()}
+
+    # Batch 2 revises August and brings a month of its own, batch 3 lands its values again, batch 4 adds another month.
+    bad = {vid: {**figures, "2025-01-01": 1.0} for vid, figures in later(5.0).items()}
+    fetches = [fetch_rows(spark, 1), fetch_rows(spark, 2, bad), fetch_rows(spark, 3, later(5.0)), fetch_rows(spark, 4, later(0.5, "2026-10-01"))]
+    wh = warehouse(spark)
+    run(spark, wh, [r for f in fetches for r in f])
+    changed = {(r.vector_id, r.date_key): tuple(r)[2:] for r in retraction.retract_batch(wh, 2).collect()}
+    assert changed == {(vid, 202501): ("removed", 1.0, None, 2, None, 2, None) for vid in SERIES}
+    rebuilt = rebuild(wh.observations(), wh.ledger(), definitions(spark))
+    assert stored_rows(wh) == [sorted(tuple(r) for r in t.select(*sorted(t.columns)).collect()) for t in (
+        rebuilt.fact, rebuilt.revisions, rebuilt.dim_date)]
+    assert {r.batch_id for r in wh.star().revisions.where("date_key = 202608").collect()} == {3, 4}
+    before = stored_rows(wh)
+    assert retraction.retract_batch(wh, 2).count() == 0 and retraction.retract_batch(wh, 99).count() == 0
+    assert stored_rows(wh) == before and wh.observations().where("batch_id = 2").count() == 12
+    # The warehouse goes on: another batch goes, and a new one loads on top.
+    assert retraction.retract_batch(wh, 4).where("action = 'removed'").count() == 3
+    assert run(spark, wh, fetch_rows(spark, 5, later(0.5, "2026-10-01")))[5]["facts_inserted"] == 3
+    assert wh.star().fact.agg(F.max("last_changed_batch")).first()[0] == 5

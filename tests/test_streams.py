@@ -99,3 +99,24 @@ def test_stream_validation_finds_duplicates_split_across_micro_batches(spark):
                                                    definitions(spark))
     assert sorted_rows(got) == sorted_rows(expected)
     assert {r.reason for r in got.collect()} == {"duplicate_point", "bad_status"}
+
+
+def test_a_late_answer_of_an_old_fetch_keeps_the_newer_values(spark):
+    inbox = tempfile.mkdtemp(prefix="arrivals-")
+    wh = load.start_empty(spark, tempfile.mkdtemp(prefix="wh-") + "/wh", definitions(spark))
+    edited = {**FIGURES, 13: {"2026-06-01": 8.4, "2026-07-01": 9.0, "2026-08-01": 8.6}}
+    # The late envelope answers for a series outside the catalogue; made up for the test.
+    late = [(1, 99, dt.datetime(2026, 9, 9), 36, "SUCCESS", fetch_rows(spark, 1)[0][5].replace('"vectorId": 11', '"vectorId": 99'))]
+    for name, rows in (("1", fetch_rows(spark, 1)), ("2", fetch_rows(spark, 2, edited)), ("3", late)):
+        save(spark, rows, inbox, f"data_responses_{name}")
+        streams.load_stream(wh, streams.response_stream(spark, inbox), definitions(spark), titles(spark), wh.root)
+    assert wh.ledger().count() == 3
+    assert {r.date_key: r.value for r in wh.star().fact.where("vector_id = 13").collect()} == {202606: 8.4, 202607: 9.0, 202608: 8.6}
+
+
+def test_unreadable_periods_are_not_duplicates(spark):
+    # Made-up points whose periods cannot be read.
+    points = [{"refPer": "soon", "value": 1.0}, {"refPer": "later", "value": 2.0}]
+    rows = [(1, 11, dt.datetime(2026, 9, 1), 36, "SUCCESS", json.dumps({"vectorId": 11, "vectorDataPoint": points}))]
+    found = responses.quarantine_invalid_points(spark.createDataFrame(rows, DATA_SCHEMA), definitions(spark))
+    assert [tuple(r) for r in found.collect()] == [(1, 11, None, "bad_period")]

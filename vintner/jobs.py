@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vintner.operators import changes, versions
 from vintner.plans import catalogue as cat
-from vintner.plans import history, load, publish, quality, reports
+from vintner.plans import archive, history, load, publish, quality, reports, retraction
 from vintner.plans.warehouse import Star, read_star, rebuild, stored_catalogue, write_star
 from vintner.session import run_folder
 from vintner.sources import responses, tables
@@ -37,7 +37,7 @@ def _monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """The series catalogue; no rows when an id is listed twice (the catalogue is invalid)."""
+    """The series catalogue; fails when an id is listed twice, as the loads do."""
     return cat.validated_catalogue(tables.definitions(spark, folder))
 
 
@@ -299,7 +299,21 @@ def _stored_star(spark: SparkSession, folder: str) -> Star:
 
 
 def check_summary(spark: SparkSession, folder: str, as_of: _dt.date | None = None) -> DataFrame:
-    return quality.check_summary(_stored_star(spark, folder), as_of=as_of)
+    """Run and store every check; a run with violated error checks is reported as failed in the log."""
+    out = run_folder(spark, "checks")
+    quality.check_summary(_stored_star(spark, folder), as_of=as_of).coalesce(1).write.parquet(f"{out}/summary")
+    summary = spark.read.parquet(f"{out}/summary").orderBy("check_name")
+    quality.report_failures(quality.failed_checks(summary))
+    return summary
+
+
+def star_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the key, NULL and reference rules of the stored star; broken ones are reported in the log."""
+    out = run_folder(spark, "constraints")
+    quality.star_constraint_violations(_stored_star(spark, folder)).coalesce(1).write.parquet(f"{out}/rules")
+    rules = spark.read.parquet(f"{out}/rules")
+    quality.report_failures(rules.where("violations > 0").select(F.concat_ws(" ", "table_name", "rule", "key_columns")))
+    return rules
 
 
 def quality_gate(spark: SparkSession, folder: str, as_of: _dt.date | None = None) -> DataFrame:
@@ -395,6 +409,17 @@ def full_refresh_load(spark: SparkSession, folder: str, fetch_id: int = 2) -> Da
                                  tables.data_responses(spark, folder), fetch_ids=[fetch_id], full_refresh=True)
 
 
+def bootstrap_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Start a new warehouse from the saved fetches alone; what it holds after each of them."""
+    return load.bootstrap(spark, run_folder(spark, "warehouse"), tables.definitions(spark, folder),
+                          tables.title_responses(spark, folder), tables.data_responses(spark, folder))
+
+
+def retract_batch(spark: SparkSession, folder: str, batch_id: int = 27) -> DataFrame:
+    """Withdraw a bad batch from the rebuilt warehouse; the facts that change or go."""
+    return retraction.retract_batch(_warehouse(spark, folder), batch_id)
+
+
 def batch_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return load.batch_ledger(tables.ledger(spark, folder), tables.observations(spark, folder), _star(spark, folder))
 
@@ -469,6 +494,26 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
                                          tables.definitions(spark, folder))
 
 
+def scale_breaks(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    return history.scale_breaks(tables.observations(spark, folder), tables.ledger(spark, folder), factor)
+
+
+def first_release_bias(spark: SparkSession, folder: str) -> DataFrame:
+    return history.first_release_bias(committed_rows(spark, folder), cat.build_catalogue(tables.definitions(spark, folder)))
+
+
+def compact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the landed history without its weekly repeats, checked to restore every committed row."""
+    return archive.write_archive(tables.observations(spark, folder), tables.ledger(spark, folder), run_folder(spark, "archive"))
+
+
+def export_changes_since(spark: SparkSession, folder: str, since: int = 52) -> DataFrame:
+    """Write what changed in the fact after batch ``since``; the log names the batch to continue from."""
+    found, upto = archive.write_changes(_star(spark, folder), tables.ledger(spark, folder), since, run_folder(spark, "changes"))
+    _log.info("changes since batch %s cover all batches up to %s", since, upto)
+    return found
+
+
 # Publishing --------------------------------------------------------------------------------------
 
 
@@ -519,6 +564,7 @@ def publish_dashboard_data(spark: SparkSession, folder: str, as_of: _dt.date | N
     gate = quality.quality_gate(quality.check_summary(star, as_of=as_of))
     gate.write.mode("overwrite").parquet(f"{out}/gate")
     gate = spark.read.parquet(f"{out}/gate")
+    quality.report_failures(gate.where("label = 'FAIL'").select("check_name"))
     passed = bool(gate.agg(F.min(F.col("run_passed").cast("int"))).collect()[0][0])
     datasets = _datasets(star, ledger, as_of)
     exports = _exports(star, ledger)
@@ -572,3 +618,7 @@ def record_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 def decade_averages(spark: SparkSession, folder: str) -> DataFrame:
     return reports.decade_averages(_monthly(spark, folder))
+
+
+def unemployment_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.unemployment_change_drivers(_monthly(spark, folder))

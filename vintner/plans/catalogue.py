@@ -52,11 +52,11 @@ def duplicate_series_ids(definitions: DataFrame) -> DataFrame:
 
 
 def validated_catalogue(definitions: DataFrame) -> DataFrame:
-    """The catalogue, or no rows when any id is listed twice (the catalogue is then invalid)."""
-    catalogue = build_catalogue(definitions)
-    if duplicate_series_ids(definitions).limit(1).count() > 0:
-        return catalogue.where(F.lit(False))
-    return catalogue
+    """The catalogue; an error that names the first ids listed more than once makes it unusable."""
+    repeated = duplicate_series_ids(definitions).orderBy("vector_id").limit(10).collect()
+    if repeated:
+        raise ValueError(f"series ids listed more than once: {', '.join(str(r['vector_id']) for r in repeated)}")
+    return build_catalogue(definitions)
 
 
 def with_attributes(catalogue: DataFrame) -> DataFrame:

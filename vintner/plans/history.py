@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintner.functions.columns import date_key, is_month_start, key_text, month_index
-from vintner.operators.versions import POINT, effective_ledger, snapshot_as_of, vintages
+from vintner.functions.columns import date_key, is_month_start, key_text, month_index, round_half_away
+from vintner.operators.joins import broadcast_if_small
+from vintner.operators.versions import POINT, effective_ledger, intact_batches, snapshot_as_of, vintages
 
 
 def as_of_snapshot(committed: DataFrame, ledger: DataFrame, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
@@ -247,3 +248,46 @@ def constraint_violations(observations: DataFrame, ledger: DataFrame, definition
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "rule", "key_text", F.col("n").cast("long"))
+
+
+def scale_breaks(observations: DataFrame, ledger: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Series whose values in a batch typically jump by more than ``factor`` against what was known before.
+
+    Every landed row, committed or not, is compared with its point's version in the newest committed batch before its own:
+    a running lookup over each point's rows in batch order, without pairing versions. The median ratio per batch
+    and series decides, so a single odd month does not count.
+    """
+    intact = broadcast_if_small(intact_batches(observations, ledger).withColumn("committed", F.lit(True)))
+    rows = observations.repartition(*POINT).distinct().join(intact, "batch_id", "left")
+    earlier = Window.partitionBy(*POINT).orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -1)
+    known = F.last(F.when(F.col("committed"), F.struct("value")), ignorenulls=True).over(earlier)
+    ratios = rows.withColumn("known", known).where((F.col("known.value") != 0) & F.col("value").isNotNull())
+    typical = ratios.groupBy("batch_id", "vector_id").agg(
+        F.count(F.lit(1)).alias("compared"), F.median(F.col("value") / F.col("known.value")).alias("typical_ratio"),
+        F.coalesce(F.first("committed"), F.lit(False)).alias("committed"))
+    return typical.where((F.col("typical_ratio") > factor) | (F.col("typical_ratio") < 1 / factor)).select(
+        "batch_id", "vector_id", "compared", "typical_ratio", "committed")
+
+
+def first_release_bias(committed: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """How often, how much and in which direction each series' first releases are revised later.
+
+    Only points first seen live count: when they appeared, the series had rows in earlier batches, all of earlier
+    months. History that came with a series' first batch, or was filled in later, says nothing about first releases.
+    """
+    points = committed.where(is_month_start("ref_period")).groupBy(*POINT).agg(
+        F.min("batch_id").alias("batch_id"), F.min_by("value", "batch_id").alias("first"), F.max_by("value", "batch_id").alias("last"))
+    # The newest month a series had before each batch that brought it points.
+    before = Window.partitionBy("vector_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    known = points.groupBy("vector_id", "batch_id").agg(F.max("ref_period").alias("newest")).select(
+        "vector_id", "batch_id", F.max("newest").over(before).alias("known_upto"))
+    revision = F.col("last") - F.col("first")
+    live = points.join(known, ["vector_id", "batch_id"]).where(F.col("known_upto") < F.col("ref_period")).select(
+        "vector_id", revision.alias("revision")).where(F.col("revision").isNotNull())
+    return live.groupBy("vector_id").agg(
+        F.count(F.lit(1)).alias("points"), F.count(F.when(F.col("revision") > 0, F.lit(1))).alias("raised"),
+        F.count(F.when(F.col("revision") < 0, F.lit(1))).alias("lowered"),
+        round_half_away(F.avg("revision"), 6).alias("mean_revision"),
+        round_half_away(F.avg(F.abs("revision")), 6).alias("mean_abs_revision"),
+    ).join(catalogue.select("vector_id", "geography", "indicator", "industry"), "vector_id").select(
+        "vector_id", "geography", "indicator", "industry", "points", "raised", "lowered", "mean_revision", "mean_abs_revision")

@@ -7,6 +7,7 @@ violations on the executors and brings back at most five sample rows per check.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from vintner.plans.catalogue import TOTAL_INDUSTRY
 from vintner.plans.reports import EMPLOYMENT, FOCUS, monthly_series
 from vintner.plans.warehouse import Star
 
+_log = logging.getLogger("vintner")
+
 ERROR = "error"
 WARN = "warn"
 
@@ -131,29 +134,32 @@ def default_checks(as_of: _dt.date | None = None) -> list[Check]:
     ]
 
 
+SAMPLE_ROWS = 5
+SAMPLE_GROUPS = 64
+
+
 def _summarise(check: Check, violations: DataFrame) -> DataFrame:
-    cols = violations.columns
-    record = F.struct(*[F.col(c) for c in cols])
-    first_five = violations.orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(5)
-    counted = violations.agg(F.count(F.lit(1)).alias("violations"), F.lit(None).cast("string").alias("sample"))
-    sampled = first_five.agg(
-        F.lit(None).cast("long").alias("violations"),
-        F.to_json(F.sort_array(F.collect_list(record)), {"ignoreNullFields": "false"}).alias("sample"),
-    )
-    one = counted.unionByName(sampled).agg(F.max("violations").alias("violations"), F.max("sample").alias("sample"))
-    return one.select(
-        F.lit(check.name).alias("check_name"), F.lit(check.severity).alias("severity"),
-        F.lit(check.description).alias("description"), F.col("violations"),
-        (F.col("violations") == 0).alias("passed"),
-        F.when(F.col("violations") == 0, F.lit("[]")).otherwise(F.col("sample")).alias("sample"),
+    """A check's number of violations and its first rows, from one evaluation of the check.
+
+    Violations are counted and ranked in groups dealt by hash; only each group's count and first rows meet.
+    """
+    rows = violations.select(F.struct(*violations.columns).alias("row")).withColumn("group", F.pmod(F.xxhash64("row"), F.lit(SAMPLE_GROUPS)))
+    group = Window.partitionBy("group")
+    ranked = rows.withColumn("place", F.row_number().over(group.orderBy("row"))).withColumn("size", F.count(F.lit(1)).over(group))
+    first = ranked.where(F.col("place") <= SAMPLE_ROWS).agg(
+        F.coalesce(F.sum(F.when(F.col("place") == 1, F.col("size"))), F.lit(0)).alias("violations"),
+        F.slice(F.sort_array(F.collect_list("row")), 1, SAMPLE_ROWS).alias("rows"))
+    return first.select(
+        F.lit(check.name).alias("check_name"), F.lit(check.severity).alias("severity"), F.lit(check.description).alias("description"),
+        "violations", (F.col("violations") == 0).alias("passed"),
+        F.to_json("rows", {"ignoreNullFields": "false"}).alias("sample"),
     )
 
 
 def check_summary(star: Star, checks: list[Check] | None = None, as_of: _dt.date | None = None) -> DataFrame:
     """One row per check in name order: severity, description, violations, passed, up to 5 samples.
 
-    Violations are counted with an aggregate; only the five first rows (ascending by the check's
-    columns, NULLs first) travel as a JSON array.
+    The samples are the first rows, ascending by the check's columns with NULLs first, as a JSON array.
     """
     ms = monthly_series(star)
     checks = sorted(checks or default_checks(as_of), key=lambda c: c.name)
@@ -164,6 +170,22 @@ def check_summary(star: Star, checks: list[Check] | None = None, as_of: _dt.date
     return out.orderBy("check_name")
 
 
+def report_failures(failed: DataFrame) -> list[str]:
+    """Log the run as failed when there are rows, naming the broken rules they hold; returns these names.
+
+    ``failed`` has one column and should come from a stored result, so that the checks do not run again.
+    """
+    names = sorted(row[0] for row in failed.collect())
+    if names:
+        _log.error("run failed: violations found by %s", ", ".join(names))
+    return names
+
+
+def failed_checks(summary: DataFrame) -> DataFrame:
+    """Names of the error checks that found violations; warnings do not fail a run."""
+    return summary.where((F.col("severity") == ERROR) & ~F.col("passed")).select("check_name")
+
+
 def quality_gate(summary: DataFrame) -> DataFrame:
     """PASS, FAIL or WARN per check; the run passes unless an error check failed."""
     label = (
@@ -174,3 +196,53 @@ def quality_gate(summary: DataFrame) -> DataFrame:
     labelled = summary.select("check_name", "severity", label.alias("label"))
     run_passed = F.min(F.when(F.col("label") == "FAIL", F.lit(0)).otherwise(F.lit(1))).over(Window.partitionBy()) == 1
     return labelled.select("check_name", "severity", "label", run_passed.alias("run_passed")).orderBy("check_name")
+
+
+# Rules of the stored star: unique keys, and the dimensions that fact keys refer to. All columns are required but these.
+OPTIONAL_COLUMNS = {
+    "naics_code", "sector", "value", "old_value", "new_value", "status_code", "symbol_code", "release_time", "old_release_time",
+    "new_release_time",
+}
+UNIQUE_KEYS = {
+    "dim_date": [["date_key"], ["month_start"]],
+    "dim_geography": [["geography_key"], ["geography_name"]],
+    "dim_indicator": [["indicator_key"], ["indicator_name"]],
+    "dim_industry": [["industry_key"], ["industry_name"]],
+    "fact": [["vector_id", "date_key"], ["date_key", "geography_key", "indicator_key", "industry_key"]],
+    "revision_log": [["vector_id", "date_key", "batch_id"]],
+}
+REFERENCES = {"date_key": "dim_date", "geography_key": "dim_geography", "indicator_key": "dim_indicator", "industry_key": "dim_industry"}
+
+
+def star_constraint_violations(star: Star) -> DataFrame:
+    """Every key, NULL and reference rule of the star with its number of violations, 0 when it holds.
+
+    ``duplicate_key`` counts the keys without NULL that several rows share, ``null_required`` the rows without a required
+    value, ``orphan_reference`` the facts whose key its dimension lacks. One pass per table finds its rows and NULLs.
+    """
+    tables = {name: star.revisions if name == "revision_log" else getattr(star, name) for name in UNIQUE_KEYS}
+    parts = []
+    for name, table in tables.items():
+        required = [c for c in table.columns if c not in OPTIONAL_COLUMNS]
+        nulls = table.agg(F.count(F.lit(1)).alias("rows"), *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in required])
+        rules = F.array(*[F.struct(F.lit(c).alias("key_columns"), F.col(c).alias("violations")) for c in required])
+        parts.append(nulls.select("rows", F.explode(rules).alias("rule")).select(
+            F.lit(name).alias("table_name"), F.lit("null_required").alias("rule"), "rule.key_columns", "rows", "rule.violations"))
+        for key in UNIQUE_KEYS[name]:
+            shared = table.dropna(subset=key).groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+            parts.append(_rule(shared.agg(F.count(F.lit(1)).alias("violations")), name, "duplicate_key", key))
+    for key, dimension in REFERENCES.items():
+        # Counted per key before the join, so that a key held by most facts is a single row there.
+        used = star.fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        orphans = used.join(tables[dimension].select(key), key, "left_anti")
+        parts.append(_rule(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")), "fact", "orphan_reference", [key]))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    return found.select("table_name", "rule", "key_columns", F.max("rows").over(Window.partitionBy("table_name")).alias("rows_checked"),
+                        "violations")
+
+
+def _rule(violations: DataFrame, table: str, rule: str, key: list[str]) -> DataFrame:
+    return violations.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit("|".join(key)).alias("key_columns"),
+                             F.lit(None).cast("long").alias("rows"), "violations")

@@ -6,7 +6,7 @@ bounded by the number of months; per-geography or per-month results are small ag
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintner.functions.columns import date_key_to_month, month_index, round_half_up_tenths, year_month
@@ -395,3 +395,31 @@ def decade_averages(ms: DataFrame) -> DataFrame:
         .groupBy(*SERIES_LABELS, decade.alias("decade"))
         .agg(F.avg("value").alias("mean_value"), F.count(F.lit(1)).alias("months"))
     )
+
+
+def unemployment_change_drivers(ms: DataFrame, years: int = 10) -> DataFrame:
+    """Each geography's change in unemployment rate, split between employment and participation.
+
+    The rate follows from both: u(e, p) = 100 * (1 - e / p). Each part is its factor's effect averaged over both
+    orders of change, so swapping the two windows of 12 months flips every sign.
+    """
+    rows = ms.where((F.col("industry") == TOTAL_INDUSTRY) & F.col("indicator").isin(EMPLOYMENT_RATE, PARTICIPATION_RATE)).select(
+        "geography", "indicator", "month_start", "value")
+    ends = rows.groupBy("geography").agg(F.max("month_start").alias("window_end"))
+    age = month_index("window_end") - month_index("month_start")
+
+    def mean(indicator: str, months_back: int) -> Column:
+        inside = (F.col("indicator") == indicator) & age.between(months_back, months_back + 11)
+        return F.avg(F.when(inside, F.col("value")))
+
+    def rate(employment: str, participation: str) -> Column:
+        return 100 * (1 - F.try_divide(F.col(employment), F.col(participation)))
+
+    means = rows.join(ends, "geography").groupBy("geography", "window_end").agg(
+        mean(EMPLOYMENT_RATE, 0).alias("e1"), mean(PARTICIPATION_RATE, 0).alias("p1"),
+        mean(EMPLOYMENT_RATE, 12 * years).alias("e0"), mean(PARTICIPATION_RATE, 12 * years).alias("p0"))
+    employment = (rate("e1", "p0") - rate("e0", "p0") + rate("e1", "p1") - rate("e0", "p1")) / 2
+    return means.select(
+        "geography", "window_end", rate("e0", "p0").alias("rate_then"), rate("e1", "p1").alias("rate_now"),
+        (rate("e1", "p1") - rate("e0", "p0")).alias("change"), employment.alias("employment_part"),
+    ).withColumn("participation_part", F.col("change") - F.col("employment_part"))

@@ -196,7 +196,8 @@ def quarantine_invalid_points(responses: DataFrame, catalogue_ids: DataFrame) ->
     bad_period = points.where(F.col("ref_period").isNull() | ~is_month_start("ref_period")).select(
         "fetch_id", "vector_id", "ref_period", F.lit("bad_period").alias("reason"))
     duplicate = (
-        points.groupBy("fetch_id", "vector_id", "ref_period").count().where(F.col("count") > 1)
+        points.where(F.col("ref_period").isNotNull())  # unreadable periods are not known to be the same one
+        .groupBy("fetch_id", "vector_id", "ref_period").count().where(F.col("count") > 1)
         .select("fetch_id", "vector_id", "ref_period", F.lit("duplicate_point").alias("reason"))
     )
     uncatalogued = points.join(catalogue_ids.select("vector_id").distinct(), "vector_id", "left_anti").select(

@@ -50,15 +50,15 @@ def conform(staged: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def compare_to_fact(fact: DataFrame, conformed: DataFrame) -> DataFrame:
-    """Full outer join of the fact and incoming conformed rows on the fact key, classified.
+def compare_to_fact(fact: DataFrame, conformed: DataFrame, how: str = "full_outer") -> DataFrame:
+    """Outer join of the fact and incoming conformed rows on the fact key, classified.
 
     ``change`` is ``inserted`` (key only incoming), ``revised`` (hashes differ), ``unchanged``
     (equal hashes, whatever the release times) or ``kept`` (key only in the fact). Fact columns keep
-    their names; incoming ones are prefixed ``in_``.
+    their names; incoming ones are prefixed ``in_``. A ``right_outer`` join leaves out the ``kept`` rows.
     """
     incoming = conformed.select(*FACT_KEY, *[F.col(c).alias(f"in_{c}") for c in DIMENSION_KEYS + MEASURES])
-    joined = fact.join(incoming, FACT_KEY, "full_outer")
+    joined = fact.join(incoming, FACT_KEY, how)
     change = (
         F.when(F.col("row_hash").isNull(), F.lit("inserted"))
         .when(F.col("in_row_hash").isNull(), F.lit("kept"))

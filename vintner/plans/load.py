@@ -20,11 +20,12 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vintner.functions.columns import date_key, row_hash
+from vintner.functions.columns import row_hash
 from vintner.operators.changes import (
     FACT_COLUMNS, FACT_KEY, catalogue_keys, compare_to_fact, conform, merged_fact, revisions_of,
 )
@@ -96,7 +97,8 @@ class Warehouse:
 
     def _read(self, name: str, schema: str | None = None) -> DataFrame | None:
         if self._exists(name):
-            return self.spark.read.parquet(self.path(name))
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            return reader.parquet(self.path(name))
         return self.spark.createDataFrame([], schema) if schema else None
 
     # tables ------------------------------------------------------------------------------------
@@ -134,15 +136,20 @@ class Warehouse:
         newest = versions.agg(F.max("version")).first()[0]
         return versions.where(F.col("version") == F.lit(newest)).drop("version")
 
-    def star(self, running: int | None = None) -> Star:
-        """The visible warehouse; a load also sees the dimension members of its own ``running`` batch."""
-        base, visible = self._visible()
-        members = visible if running is None else [*visible, running]
-        dims = {name: self._stacked(base, name, schema, members).drop("batch_id") for name, schema in DIMENSION_SCHEMAS.items()}
-        revisions = self._stacked(base, "revisions", REVISION_SCHEMA, visible)
-        return Star(catalogue=self.catalogue(), fact=self._fact(base, visible), revisions=revisions, **dims)
+    def star(self, visible: tuple[int, list[int]] | None = None) -> Star:
+        """The visible warehouse; ``visible`` is what ``visible_batches`` gave, where that is known already."""
+        base, batches = visible or self.visible_batches()
+        newest_first = Window.partitionBy(*FACT_KEY).orderBy(F.desc("batch_id"))
+        # The newest row of every point counts. A filter on the month reaches the stored files.
+        fact = self._stacked(base, "fact", FACT_SCHEMA, batches).withColumn(
+            "_version", F.row_number().over(newest_first)).where("_version = 1").select(*FACT_COLUMNS)
+        return Star(catalogue=self.catalogue(), fact=fact, revisions=self._stacked(base, "revisions", REVISION_SCHEMA, batches),
+                    **{name: self.dimension(name, base, batches) for name in DIMENSION_SCHEMAS})
+
+    def dimension(self, name: str, base: int, batches: list[int]) -> DataFrame:
+        return self._stacked(base, name, DIMENSION_SCHEMAS[name], batches).drop("batch_id")
 
-    def _visible(self) -> tuple[int, list[int]]:
+    def visible_batches(self) -> tuple[int, list[int]]:
         """The current base and the succeeded batches after it: one number per ledger entry, by which folders are chosen."""
         rows = self.ledger().select("batch_id", "status", "base", "base_batch").collect()
         base, newest = max(((r["base"], r["base_batch"]) for r in rows if r["base"] is not None), default=(0, 0))
@@ -150,25 +157,19 @@ class Warehouse:
 
     def _stacked(self, base: int, name: str, schema: str, batches: list[int]) -> DataFrame:
         """A table's base rows and those of later batches; base rows of a table without ``batch_id`` have batch 0."""
-        start = self.spark.read.parquet(self.path(f"base/{base}/{name}"))
+        start = self.spark.read.schema(schema).parquet(self.path(f"base/{base}/{name}"))
         if "batch_id" not in start.columns:
             start = start.withColumn("batch_id", F.lit(0).cast("long"))
-        if not self._exists(name):
+            schema = f"{schema}, batch_id bigint"
+        if not batches or not self._exists(name):
             return start
-        typed = schema if "batch_id" in schema else f"{schema}, batch_id bigint"
-        later = self.spark.read.schema(typed).parquet(self.path(name))
+        later = self.spark.read.schema(schema).parquet(self.path(name))
         return start.unionByName(later.where(F.col("batch_id").isin(batches)))
 
-    def fact_changes(self) -> DataFrame:
+    def fact_changes(self, visible: tuple[int, list[int]] | None = None) -> DataFrame:
         """Every visible version of every fact row, with the batch that wrote it."""
-        base, visible = self._visible()
-        return self._stacked(base, "fact", FACT_SCHEMA, visible)
-
-    def _fact(self, base: int, visible: list[int]) -> DataFrame:
-        """The newest visible row of every point. A filter on the month reaches the stored files."""
-        newest_first = Window.partitionBy(*FACT_KEY).orderBy(F.desc("batch_id"))
-        return self._stacked(base, "fact", FACT_SCHEMA, visible).withColumn(
-            "_version", F.row_number().over(newest_first)).where("_version = 1").select(*FACT_COLUMNS)
+        base, batches = visible or self.visible_batches()
+        return self._stacked(base, "fact", FACT_SCHEMA, batches)
 
     # writes ------------------------------------------------------------------------------------
 
@@ -186,7 +187,7 @@ class Warehouse:
 
     def series_with_history(self) -> DataFrame:
         """Ids that have landed rows (one row per series), kept so loads never rescan the history."""
-        return self.spark.read.parquet(self.path("landed_series")).distinct()
+        return self.spark.read.schema("vector_id bigint").parquet(self.path("landed_series")).distinct()
 
     def seed_from(self, star: Star) -> None:
         """Write a star as the base the warehouse starts from; a rebuilt one reads the history once."""
@@ -202,16 +203,17 @@ class Warehouse:
         by_month(star.fact).write.mode("overwrite").parquet(self.path(f"base/{base}/fact"))
 
 
-def staged_versions(wh: Warehouse, landed_batch: DataFrame, star: Star) -> DataFrame:
+def staged_versions(wh: Warehouse, landed_batch: DataFrame, star: Star, loaded: DataFrame) -> DataFrame:
     """Latest versions to merge: the new batch's rows, plus the committed history of catalogued
     series that have no fact yet (newly catalogued or back in the catalogue).
 
-    Only when such series exist is the landed history read, and then only for them.
+    ``loaded`` holds the series that have facts. Only when such series exist is the landed history read,
+    and then only for them.
     """
     staged = landed_batch.withColumn("row_hash", row_hash()).select(
         "vector_id", "ref_period", "batch_id", "value", "status_code", "symbol_code", "release_time", "row_hash")
     missing = (
-        star.catalogue.select("vector_id").join(wh.fact_changes().select("vector_id"), "vector_id", "left_anti")
+        star.catalogue.select("vector_id").join(loaded, "vector_id", "left_anti")
         .join(wh.series_with_history(), "vector_id", "left_semi")
     )
     if missing.limit(1).count() == 0:
@@ -222,16 +224,16 @@ def staged_versions(wh: Warehouse, landed_batch: DataFrame, star: Star) -> DataF
     return staged.unionByName(older)
 
 
-def conflicting_members(star: Star) -> DataFrame:
-    """Names of the catalogue that no dimension holds yet and that come with two attribute sets."""
+def growing_members(star: Star) -> dict[str, int]:
+    """The member dimensions that lack a name of the catalogue, with the most attribute sets a new name has."""
     found = []
-    for label, dimension, attributes in (("indicator", star.dim_indicator, ["unit", "is_rate"]),
-                                         ("industry", star.dim_industry, ["naics_code", "sector"])):
-        sets = star.catalogue.select(F.col(label).alias("name"), F.struct(*attributes).cast("string").alias("set")).distinct()
-        known = dimension.select(F.col(f"{label}_name").alias("name"))
-        found.append(sets.groupBy("name").agg(F.count(F.lit(1)).alias("sets")).where(
-            F.col("name").isNotNull() & (F.col("sets") > 1)).join(known, "name", "left_anti"))
-    return found[0].unionByName(found[1])
+    for label, attributes in (("geography", []), ("indicator", ["unit", "is_rate"]), ("industry", ["naics_code", "sector"])):
+        known = getattr(star, f"dim_{label}").select(F.col(f"{label}_name").alias("name"))
+        members = star.catalogue.where(F.col(label).isNotNull()).select(F.col(label).alias("name"), *attributes).distinct()
+        sets = members.join(known, "name", "left_anti").groupBy("name").agg(F.count(F.lit(1)).alias("sets"))
+        found.append(sets.agg(F.max("sets").alias("sets")).select(F.lit(f"dim_{label}").alias("dimension"), "sets"))
+    rows = found[0].unionByName(found[1]).unionByName(found[2]).where(F.col("sets").isNotNull()).collect()
+    return {r["dimension"]: r["sets"] for r in rows}
 
 
 def load_fetch(wh: Warehouse, fetch: DataFrame, fetch_id: int, full_refresh: bool = False,
@@ -244,74 +246,72 @@ def load_fetch(wh: Warehouse, fetch: DataFrame, fetch_id: int, full_refresh: boo
     out: these hold later fetches, whose values must win over those of a fetch completed late.
     """
     spark = wh.spark
-    star = wh.star()
+    visible = wh.visible_batches()
+    star = wh.star(visible)
     if resume is None:
-        plan = plan_load(wh.ledger(), wh.fact_changes(), full_refresh).collect()[0]
+        plan = plan_load(wh.ledger(), wh.fact_changes(visible), full_refresh).collect()[0]
         batch_id, mode, n = int(plan["batch_id"]), plan["mode"], int(plan["latest_n"])
         started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         wh.record(batch_id, "running", mode, n, fetch_id, started)
     else:
         batch_id, mode, n, started = resume["batch_id"], resume["mode"], resume["latest_n"], resume["started_at"]
 
-    def fail() -> dict:
+    # An execution error leaves the batch running, to be resumed under its id; only bad data fail it.
+    trimmed = trimmed_fetch(fetch, star.catalogue, n, wh.path(f"staging/batch_id={batch_id}"))
+    growing = {} if trimmed is None else growing_members(star)
+    if trimmed is None or max(growing.values(), default=0) > 1:
         wh.record(batch_id, "failed", mode, n, fetch_id, started, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
         return dict(fetch_id=fetch_id, batch_id=batch_id, mode=mode, latest_n=n, rows_landed=None,
                     facts_inserted=None, facts_revised=None, status="failed", changed=None)
-
-    # An execution error leaves the batch running, to be resumed under its id; only bad data fail it.
-    trimmed = trimmed_fetch(fetch, star.catalogue, n, wh.path(f"staging/batch_id={batch_id}"))
-    if trimmed is None or conflicting_members(star).limit(1).count() > 0:
-        return fail()
     if newer:
         later = wh.observations().where(F.col("batch_id").isin(newer)).select("vector_id", "ref_period")
         trimmed = trimmed.join(later, ["vector_id", "ref_period"], "left_anti")
     trimmed.select(*OBSERVATION_COLUMNS[1:]).write.mode("overwrite").parquet(wh.path(f"landed/batch_id={batch_id}"))
     landed = spark.read.parquet(wh.path(f"landed/batch_id={batch_id}")).withColumn(
         "batch_id", F.lit(batch_id).cast("long")).select(*OBSERVATION_COLUMNS)
-    rows_landed = landed.count()
     landed.select("vector_id").distinct().write.mode("append").parquet(wh.path("landed_series"))
 
-    staged = staged_versions(wh, landed, star)
-    extend_dimensions(wh, star, staged, batch_id)
-    star = wh.star(running=batch_id)
+    staged = staged_versions(wh, landed, star, wh.fact_changes(visible).select("vector_id"))
+    spans = staged.select(F.lit("staged").alias("of"), F.trunc("ref_period", "month").alias("month"), F.col("batch_id").alias("batch")).unionByName(
+        star.dim_date.select(F.lit("known").alias("of"), F.col("month_start").alias("month"), F.lit(None).cast("long").alias("batch")))
+    span = {r["of"]: r for r in spans.groupBy("of").agg(
+        F.min("month").alias("low"), F.max("month").alias("high"), F.count(F.when(F.col("batch") == batch_id, F.lit(1))).alias("landed")).collect()}
+    months, known = span.get("staged"), span.get("known")
+    if months and not (known and known["low"] <= months["low"] and months["high"] <= known["high"]):
+        growing["dim_date"] = 1
+    extend_dimensions(wh, star, staged, batch_id, growing)
+    # A load sees the members that it adds itself.
+    star = replace(star, **{name: wh.dimension(name, visible[0], [*visible[1], batch_id]) for name in growing})
     keys = catalogue_keys(star.catalogue, star.dim_geography, star.dim_indicator, star.dim_industry)
     # Only facts of the months that the batch touches are read, and only changes are written.
-    low, high = staged.agg(F.min(date_key("ref_period")), F.max(date_key("ref_period"))).first()
-    touched = star.fact.where(F.col("date_key").between(F.lit(low), F.lit(high)))
-    compare_to_fact(touched, conform(staged, keys)).where(F.col("change").isin("inserted", "revised")).write.mode(
-        "overwrite").parquet(wh.path(f"staging/changes_of={batch_id}"))
+    touched = star.fact.where(F.col("date_key").between(*((m.year * 100 + m.month) for m in (months["low"], months["high"])) if months else (0, 0)))
+    compare_to_fact(touched, conform(staged, keys), how="right_outer").where(
+        F.col("change").isin("inserted", "revised")).write.mode("overwrite").parquet(wh.path(f"staging/changes_of={batch_id}"))
     changes = spark.read.parquet(wh.path(f"staging/changes_of={batch_id}"))
     merged_fact(changes, batch_id).select(*FACT_COLUMNS).write.mode("overwrite").parquet(wh.path(f"fact/batch_id={batch_id}"))
     revisions_of(changes, batch_id).drop("batch_id").write.mode("overwrite").parquet(wh.path(f"revisions/batch_id={batch_id}"))
-    written = spark.read.parquet(wh.path(f"fact/batch_id={batch_id}"))
-    inserted = written.where(F.col("first_loaded_batch") == batch_id).count()
-    revised = spark.read.parquet(wh.path(f"revisions/batch_id={batch_id}")).count()
+    inserted, revised = changes.agg(F.count(F.when(F.col("change") == "inserted", F.lit(1))),
+                                    F.count(F.when(F.col("change") == "revised", F.lit(1)))).first()
     finished = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    rows_landed = months["landed"] if months else 0
     wh.record(batch_id, "succeeded", mode, n, fetch_id, started, finished, (rows_landed, inserted, revised))
     return dict(fetch_id=fetch_id, batch_id=batch_id, mode=mode, latest_n=n, rows_landed=rows_landed,
                 facts_inserted=inserted, facts_revised=revised, status="succeeded",
                 changed=(inserted + revised) > 0)
 
 
-def extend_dimensions(wh: Warehouse, star: Star, staged: DataFrame, batch_id: int) -> None:
-    """Write the members that the catalogue and the staged months add, under the batch that needs them.
-
-    One small job finds them, and only dimensions that gain members are written.
-    """
-    spark = wh.spark
-    dims = member_dimensions(spark, star.catalogue, {
+def extend_dimensions(wh: Warehouse, star: Star, staged: DataFrame, batch_id: int, growing: dict[str, int]) -> None:
+    """Write the members that the catalogue and the staged months add to the ``growing`` dimensions, under the
+    batch that needs them."""
+    if not growing:
+        return
+    dims = member_dimensions(wh.spark, star.catalogue, {
         "dim_geography": star.dim_geography, "dim_indicator": star.dim_indicator, "dim_industry": star.dim_industry})
     dims["dim_date"] = extend_date_dimension(star.dim_date, staged, "ref_period")
-    keys = {"dim_geography": "geography_key", "dim_indicator": "indicator_key", "dim_industry": "industry_key",
-            "dim_date": "date_key"}
-    fresh = {name: dims[name].join(getattr(star, name).select(key), key, "left_anti") for name, key in keys.items()}
-    probes = [df.select(F.lit(name).alias("dimension")).limit(1) for name, df in fresh.items()]
-    growing = probes[0]
-    for p in probes[1:]:
-        growing = growing.unionByName(p)
-    for row in growing.collect():
-        fresh[row["dimension"]].write.mode("overwrite").parquet(
-            wh.path(f"{row['dimension']}/batch_id={batch_id}"))
+    for name in growing:
+        key = DIMENSION_SCHEMAS[name].split()[0]
+        dims[name].join(getattr(star, name).select(key), key, "left_anti").write.mode("overwrite").parquet(
+            wh.path(f"{name}/batch_id={batch_id}"))
 
 
 def load_results(wh: Warehouse, batch_ids: list[int]) -> DataFrame:
@@ -405,13 +405,11 @@ def trimmed_fetch(fetch: DataFrame, catalogue: DataFrame, n: int, staging: str)
         return None
     responses.points_with_problems(responses.unwrap_responses(fetch)).write.mode("overwrite").parquet(staging)
     staged = fetch.sparkSession.read.parquet(staging)
-    if staged.where("problem").limit(1).count() > 0:
+    bad = F.col("problem") | (F.col("has_point") & F.col("ref_period").isNull())
+    found = staged.groupBy("vector_id", "ref_period").agg(F.max(bad).alias("bad"), F.count(F.when(F.col("has_point"), F.lit(1))).alias("points"))
+    if found.where(F.col("bad") | (F.col("points") > 1)).limit(1).count() > 0:
         return None
     points = staged.where("has_point").select(*responses.POINT_COLUMNS)
-    if points.where(F.col("ref_period").isNull()).limit(1).count() > 0:
-        return None
-    if points.groupBy("vector_id", "ref_period").count().where(F.col("count") > 1).limit(1).count() > 0:
-        return None
     return responses.latest_n_periods(points, catalogue, n)
 
 

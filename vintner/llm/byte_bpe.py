@@ -34,10 +34,11 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-# Most words, pieces and token pairs that a process remembers; what goes is simply worked out again.
+# Most words, pieces, first tokens of pairs, and second ones for each, that a process remembers; what goes is simply
+# worked out again.
 WORD_LIMIT = 300_000
 PIECE_LIMIT = 300_000
-PAIR_LIMIT = 300_000
+LEFT_LIMIT, PAIR_LIMIT = 50_000, 200
 
 ANY = defaultdict(lambda: True)
 
@@ -67,8 +68,7 @@ class BytePairEncoder:
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
         self.shorter = Memo(self._shorter, len(ranks))
-        self.adjacent = Memo(lambda left: Memo(lambda right: self._adjacent(left, right), len(ranks)), len(ranks))
-        self.pairs = 0
+        self.adjacent = Memo(lambda left: Memo(lambda right: self._adjacent(left, right), PAIR_LIMIT), LEFT_LIMIT)
         self.four = {rank: rank.to_bytes(4, "little") for rank in ranks.values()}
         self.pieces = Memo(self._pack_piece, PIECE_LIMIT)
         self.words = Memo(lambda word: self._pack(" " + word), WORD_LIMIT)
@@ -88,7 +88,6 @@ class BytePairEncoder:
 
     def _adjacent(self, left: int, right: int) -> bool:
         """Whether merging leaves these two tokens side by side."""
-        self.pairs += 1
         return self.merge(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
 
     def _shorter(self, rank: int) -> int:
@@ -144,16 +143,6 @@ class BytePairEncoder:
         first, *words = text.split(" ")
         return self._pack(first) + b"".join(map(self.words.__getitem__, words))
 
-    def decode_packed(self, ids: bytes) -> bytes:
-        """The bytes that packed ids stand for."""
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
-    def trim(self) -> None:
-        self.words.trim()
-        self.pieces.trim()
-        if self.pairs > PAIR_LIMIT:
-            self.adjacent.clear()
-            self.pairs = 0
 
 
 @lru_cache(maxsize=2)
@@ -167,6 +156,12 @@ def encoder(ranks_path: str, pattern: str = SPLIT_PATTERN) -> BytePairEncoder:
     return own
 
 
+@lru_cache(maxsize=2)
+def token_bytes(ranks_path: str) -> dict[int, bytes]:
+    """The bytes of every id; all that decoding needs."""
+    return {rank: token for token, rank in read_ranks(ranks_path).items()}
+
+
 def encode(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """Ids of each text, packed as little-endian unsigned 32-bit integers.
 
@@ -177,7 +172,6 @@ def encode(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Colum
         own = encoder(ranks_path, pattern)
         for batch in batches:
             yield pa.array([own.encode_packed(x or "") for x in batch.to_pylist()], pa.binary())
-            own.trim()
 
     return packed(text)
 
@@ -186,8 +180,8 @@ def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes of the text behind packed ids; null ids count as none."""
     @F.arrow_udf("binary")
     def unpacked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = encoder(ranks_path)
+        token = token_bytes(ranks_path).__getitem__
         for batch in batches:
-            yield pa.array([own.decode_packed(x or b"") for x in batch.to_pylist()], pa.binary())
+            yield pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in batch.to_pylist()], pa.binary())
 
     return unpacked(ids)

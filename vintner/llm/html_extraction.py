@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 from vintner.llm.memo import Memo
 from vintner.llm.page_layouts import labelled_pages
 
+# The rest of a tag. Only after an equals sign does a quote open a value, in which a tag does not end.
+ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)|[^>])*+"""
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea|title|noscript|iframe|template|svg|select)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)"
+    rf"|<(script|style|textarea|title|noscript|iframe|template|svg|select)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)", re.I | re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 NAME_WORD = re.compile(r"[a-z]+")
@@ -146,8 +148,8 @@ def _pad(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, real
 
 
-def _run(x: np.ndarray, real: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray):
-    """One direction of the LSTM; padding leaves the state as it is. Returns outputs and all gates."""
+def _run(x: np.ndarray, real: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray, learning: bool = False):
+    """One direction of the LSTM; padding leaves the state as it is. Returns outputs and, for learning, all gates."""
     steps, pages, _ = x.shape
     h, c = np.zeros((pages, HIDDEN)), np.zeros((pages, HIDDEN))
     inputs = x @ w + b
@@ -160,7 +162,8 @@ def _run(x: np.ndarray, real: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.nd
         new = f * c + i * g
         squashed = np.tanh(new)
         m = real[t][:, None]
-        kept.append((h, c, i, f, o, g, squashed, m))
+        if learning:
+            kept.append((h, c, i, f, o, g, squashed, m))
         h, c = m * o * squashed + (1 - m) * h, m * new + (1 - m) * c
         outputs[t] = h
     return outputs, kept
@@ -211,8 +214,8 @@ def trained_weights(pages: int = 600, rounds: int = 12, seed: int = 7) -> list[n
             y = np.zeros(real.shape)
             for i, (_, wanted) in enumerate(part):
                 y[:len(wanted), i] = wanted
-            forth, kept = _run(x, real, *weights[:3])
-            back, kept_back = _run(x[::-1], real[::-1], *weights[3:6])
+            forth, kept = _run(x, real, *weights[:3], learning=True)
+            back, kept_back = _run(x[::-1], real[::-1], *weights[3:6], learning=True)
             both = np.concatenate([forth, back[::-1]], axis=2)
             error = (_sigmoid(both @ weights[6] + weights[7]) - y) * real / real.sum()
             d_both = error[:, :, None] * weights[6]
@@ -251,7 +254,5 @@ def extract(page: Column) -> Column:
         vectors = BlockVectors()
         for batch in batches:
             yield pa.array(main_texts([x or "" for x in batch.to_pylist()], vectors, weights), pa.string())
-            vectors.words.trim()
-            vectors.paths.trim()
 
     return extracted(page)

@@ -74,7 +74,6 @@ def _sets_and_counts(docs: DataFrame, size: int) -> DataFrame:
                 nodes.append(_set_id(distinct) if len(distinct) else None)
                 signatures.append(signature(distinct))
                 np.add.at(seen, distinct % np.uint64(COUNTERS), 1)
-            own.words.trim()
             none = pa.nulls(len(counts))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(
                 nodes, pa.int64()), pa.array(signatures, numbers), none.cast(pa.int32()), none.cast(pa.int64())], names)
@@ -123,7 +122,6 @@ def _prefixes(docs: DataFrame, size: int, percent: int, seen: np.ndarray) -> Dat
                 done.add(node)
                 tokens, matches, rank = prefix(distinct, seen, usual, percent)
                 parts.append((tokens.view(np.int64), node, len(distinct), matches, rank))
-            own.words.trim()
             if parts:
                 lengths = [len(p[0]) for p in parts]
                 yield pa.RecordBatch.from_arrays(
@@ -147,7 +145,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
                 left = np.unique(own.shingles(left_text))
                 both = len(np.intersect1d(left, right, assume_unique=True))
                 good.append(100 * both >= percent * (len(left) + len(right) - both))
-            own.words.trim()
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     return with_texts(pairs.select("a", "b"), texts).select("a", "b", "a_body", "b_body").mapInArrow(compare, "a long, b long")
@@ -181,9 +178,14 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     def verified(pairs: DataFrame) -> DataFrame:
         """Of pairs that meet at a shingle, those that are similar, after two tests that need no text.
 
-        They must meet often enough, and from the first meeting on both sets must hold enough shingles.
+        They must meet often enough, and from the first meeting on both sets must hold enough shingles. Which of two
+        nodes comes first differs by shingle, so they are put in order before their meetings are counted.
         """
-        met = pairs.where(alike).groupBy("a", "b", "a_matches", "b_matches", "a_shingles", "b_shingles").agg(
+        turned = F.col("a") > F.col("b")
+        names = ["", "_matches", "_shingles", "_at"]
+        ordered = pairs.where(alike).select(*(
+            F.when(turned, F.col(x + n)).otherwise(F.col(y + n)).alias(y + n) for n in names for x, y in ("ba", "ab")))
+        met = ordered.groupBy("a", "b", "a_matches", "b_matches", "a_shingles", "b_shingles").agg(
             F.count("*").alias("found"), F.least(F.col("a_shingles") - F.min("a_at"), F.col("b_shingles") - F.min("b_at"))
             .alias("most"))
         fitting = stored(met.where("found >= least(a_matches, b_matches)").where(

@@ -117,7 +117,6 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
         own = Shingler(SHINGLE)
         for batch in batches:
             some = {k: own.shingles(t) for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())}
-            own.words.trim()
             if found := batch_windows(list(some.items()), width):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[n].astype(np.int64 if n in ("name", "token", "text") else np.int32)) for n in found], list(found))
@@ -257,7 +256,6 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
                 if passages:
                     spans = [m.span() for m in WORD.finditer(left_text.decode())]
                     found += [(a, b, s, spans[s][0], spans[e + SHINGLE - 1][1], e - s + SHINGLE) for s, e, _, _ in passages]
-            own.words.trim()
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                     zip(*found), [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32()])],

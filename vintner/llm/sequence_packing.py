@@ -18,6 +18,7 @@ as empty and consist of the end id alone. Repeated ids are separate documents.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -26,17 +27,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from vintner.llm.memo import Memo
 from vintner.session import run_folder
 
 # Most words whose ids a process remembers.
-WORD_LIMIT = 300_000
+WORD_LIMIT = 600_000
+
+# Words without white space, marks or other letters than Latin ones; lower case is all that normalising changes in them.
+PLAIN_WORD = regex.compile("[!-~\u00a1-\u024f]+").fullmatch
 
 
 @dataclass(frozen=True)
@@ -59,40 +64,37 @@ class Capacity:
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that treats white space as a mere separator.
 
-    Words between spaces are encoded on their own and remembered, which gives the same ids. New words are
-    encoded many at a time, with a special token between them by which the ids are parted again.
+    Words between spaces are encoded on their own and remembered, which gives the same ids. Words of plain Latin
+    letters, digits and signs, whose normal form is their lower case, go straight to the vocabulary's merges, piece
+    by piece; all others go through the whole tokenizer.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        with open(path, encoding="utf-8") as file:
+            steps = json.load(file)["pre_tokenizer"]["pretokenizers"]
+        self.split = regex.compile(steps[0]["pattern"]["Regex"]).findall
+        bytes_as_text = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(c): bytes_as_text.pre_tokenize_str(c)[0][0] for c in map(chr, range(0x21, 0x250)) if PLAIN_WORD(c)}
+        added = [regex.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(added) or "(?!)").search
+        self.pieces = Memo(self._piece, WORD_LIMIT)
         self.words = Memo(self._ids, WORD_LIMIT)
-        self.special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
+
+    def _piece(self, piece: str) -> bytes:
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(piece.translate(self.letters))])
 
     def _ids(self, word: str) -> bytes:
+        if PLAIN_WORD(word) and not self.special(word):
+            pieces = self.split(word.lower())
+            return self.pieces[pieces[0]] if len(pieces) == 1 else b"".join(map(self.pieces.__getitem__, pieces))
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.words]
-        if not self.special or any(token in "\n".join(new) for token in self.special):
-            return  # rare: each is encoded when looked up
-        mark, number = next(iter(self.special.items()))
-        groups = [new[i:i + 500] for i in range(0, len(new), 500)]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast([mark.join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == number), len(ids)).tolist()
-            whole, start = ids.tobytes(), 0
-            for word, end in zip(group, ends):
-                self.words[word] = whole[4 * start:4 * end]
-                start = end + 1
-
     def packed(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        for begin in range(0, len(texts), 500):
-            split = [(text or "").replace("\n", " ").split(" ") for text in texts[begin:begin + 500]]
-            self._learn(set().union(*split))
-            for words in split:
-                yield b"".join(map(self.words.__getitem__, words))
-            self.words.trim()
+        for text in texts:
+            yield b"".join(map(self.words.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)

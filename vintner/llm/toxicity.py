@@ -151,7 +151,6 @@ def score(text: Column, model: ToxicityModel) -> Column:
         own.prepare()
         for batch in batches:
             yield pa.array([own.score(x or "") for x in batch.to_pylist()], pa.float64())
-            own.symbols.trim()
 
     return scored(text)
 

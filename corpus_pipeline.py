@@ -58,9 +58,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     # As many spans as a single text has passages.
     cuts = found.groupBy(F.col("doc_id").alias("cut_id"), F.col("key").alias("cut_key")).agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("cuts"))
-    joined = docs.join(cuts, (docs["doc_id"] == F.col("cut_id")) & (F.xxhash64(docs["text"]) == F.col("cut_key")), "left")
-    rest = F.when(F.col("cuts").isNull(), docs["text"]).otherwise(secret_scan.redact(docs["text"], F.col("cuts"), mask=""))
-    left = F.col("cuts").isNull() | rest.rlike(r"[^ \t-\r]")
+    joined = docs.join(cuts, (docs["doc_id"] == cuts["cut_id"]) & (F.xxhash64(docs["text"]) == cuts["cut_key"]), "left")
+    rest = F.when(cuts["cuts"].isNull(), docs["text"]).otherwise(secret_scan.redact(docs["text"], cuts["cuts"], mask=""))
+    left = cuts["cuts"].isNull() | rest.rlike(r"[^ \t-\r]")
     return _with_text(joined.where(left).select(*(rest.alias("text") if c == "text" else docs[c] for c in docs.columns)),
                       F.col("text"))
 

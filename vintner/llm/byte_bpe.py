@@ -34,11 +34,10 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-# Most words, pieces, first tokens of pairs, and second ones for each, that a process remembers; what goes is simply
-# worked out again.
-WORD_LIMIT = 300_000
+# Most words, pieces and token pairs that a process remembers; what goes is simply worked out again.
+WORD_LIMIT = 400_000
 PIECE_LIMIT = 300_000
-LEFT_LIMIT, PAIR_LIMIT = 50_000, 200
+PAIR_LIMIT = 300_000
 
 ANY = defaultdict(lambda: True)
 
@@ -68,7 +67,8 @@ class BytePairEncoder:
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
         self.shorter = Memo(self._shorter, len(ranks))
-        self.adjacent = Memo(lambda left: Memo(lambda right: self._adjacent(left, right), PAIR_LIMIT), LEFT_LIMIT)
+        self.adjacent = Memo(lambda left: Memo(lambda right: self._adjacent(left, right), 2 * len(ranks)), 2 * len(ranks))
+        self.pairs = 0
         self.four = {rank: rank.to_bytes(4, "little") for rank in ranks.values()}
         self.pieces = Memo(self._pack_piece, PIECE_LIMIT)
         self.words = Memo(lambda word: self._pack(" " + word), WORD_LIMIT)
@@ -88,6 +88,10 @@ class BytePairEncoder:
 
     def _adjacent(self, left: int, right: int) -> bool:
         """Whether merging leaves these two tokens side by side."""
+        self.pairs += 1
+        if self.pairs > PAIR_LIMIT:
+            self.adjacent.clear()
+            self.pairs = 0
         return self.merge(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
 
     def _shorter(self, rank: int) -> int:

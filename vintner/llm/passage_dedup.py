@@ -10,10 +10,16 @@ shingles are similar enough.
 
 In a first round, each of the texts that share a window's shingle is compared only with the one of lowest key,
 which settles exact copies however many there are. Windows that recur within a batch are tied together there
-first; a passage that very many documents hold reaches its group as one row per batch. The second round takes
-the windows where no passage was found: their texts are compared with all others that they meet in two
-overlapping windows. So two texts stay uncompared only where both repeat the passage of a third. Copies of
-whole texts are found by a hash of the text and take no part in this.
+first; a passage that very many documents hold reaches its group as one row per batch.
+
+The second round takes the windows where no passage was found, such as those around a short line that many texts
+hold. A passage has at most one change in about 45 words, so one of its unchanged runs has some 24 words or more. The
+texts are therefore grouped again, by the runs of words around the centre of each such window, and the open ones are
+compared with one text a group: the most typical, which shares most runs there, as the origin of many edited copies
+does. Short runs find changed passages, long ones keep apart the texts that only share a longer line. Pairs thus grow
+with the open windows, never with the square of a group. Two texts stay uncompared only where in every group of theirs
+a third one is more typical without holding their passage. Copies of whole texts are found by a hash of the text and
+take no part in this.
 
 Texts shorter than the minimum length, null and empty ones have no passages. Repeated ids count as separate
 documents.
@@ -35,13 +41,17 @@ from vintner.llm.shingles import Shingler, mixed
 
 SHINGLE = 5
 FUNCTIONS = 4
-# Windows that must meet, of those that the functions give for one passage.
+# Windows that must meet in the first round, of those that the functions give for one passage.
 LEAST_MEETINGS = 2
 
+WINDOWS = "name long, token long, text long, left int, centre int, right int"
+RUN_WINDOWS = "name long, text long, left int, centre int, right int, open int"
+
 WORD = re.compile(r"[^ \t-\r]+")
 
-# Shingles of a text that are searched together for overlapping windows.
-BLOCK = 128
+# Runs of shingles around the centre of an open window: their length, and where they start from the centre. Wherever the
+# centre lies in an unchanged run of 20 or 46 shingles (24 or 50 words), one of these runs lies in it too.
+RUNS = ((14, (-13, -6, 0)), (35, (-34, -23, -12, 0)))
 
 # Positions of a batch share a 64-bit number with a hash, which keeps the other bits.
 PLACE_BITS = 28
@@ -101,15 +111,29 @@ def batch_windows(texts: list[tuple[int, np.ndarray]], width: int) -> dict[str,
         text = np.searchsorted(starts, centre, "right") - 1
         found.append(np.stack([hashes[centre].view(np.int64), keys[text], left - starts[text], centre - starts[text],
                                right - starts[text]]))
-    token, text, left, centre, right = np.concatenate(found, axis=1)
-    order = np.lexsort((left, text, token))
-    token, text, left, centre, right = (c[order] for c in (token, text, left, centre, right))
+    windows = np.concatenate(found, axis=1)
+    token, text, left, centre, right = windows[:, np.lexsort((windows[2], windows[1], windows[0]))]
     first = np.concatenate([[True], token[1:] != token[:-1]])
     several = ~first | np.concatenate([token[1:] == token[:-1], [False]])
-    salted = mixed(token.view(np.uint64), int(abs(int(keys[0])) % 1_000_003) + 11).view(np.int64)
+    salted = mixed(token.view(np.uint64), int(abs(int(text[0])) % 1_000_003) + 11).view(np.int64)
     rows = np.concatenate([np.flatnonzero(first), np.flatnonzero(several)])
-    names = np.concatenate([token[first], salted[several]])
-    return {"name": names, "token": token[rows], "text": text[rows], "left": left[rows], "centre": centre[rows], "right": right[rows]}
+    return {"name": np.concatenate([token[first], salted[several]]), "token": token[rows], "text": text[rows],
+            "left": left[rows], "centre": centre[rows], "right": right[rows]}
+
+
+def runs_around(shingles: np.ndarray, centres: np.ndarray, width: int) -> np.ndarray:
+    """Runs of shingles around the centres, as rows: name, left, centre, right. Equal runs have equal names.
+
+    The bounds reach ``width`` further than the run on either side.
+    """
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles, FUNCTIONS + 1), dtype=np.uint64)])
+    found = []
+    for length, starts in RUNS:
+        for start in starts:
+            at = centres[(centres + start >= 0) & (centres + start + length <= len(shingles))] + start
+            found.append(np.stack([mixed(sums[at + length] - sums[at], length).view(np.int64), np.maximum(at - width, 0),
+                                   at - start, np.minimum(at + length + width, len(shingles)) - 1]))
+    return np.concatenate(found, axis=1)
 
 
 def _windows(texts: DataFrame, width: int) -> DataFrame:
@@ -121,24 +145,86 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[n].astype(np.int64 if n in ("name", "token", "text") else np.int32)) for n in found], list(found))
 
-    return texts.select("key", "body").mapInArrow(read, "name long, token long, text long, left int, centre int, right int")
+    return texts.select("key", "body").mapInArrow(read, WINDOWS)
+
+
+def _runs(texts: DataFrame, width: int) -> DataFrame:
+    """The runs around the ``centres`` of texts (key, body, centres, open), marked where the centre is an open one."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Shingler(SHINGLE)
+        for batch in batches:
+            found = []
+            for key, text, centres, left_open in zip(*(c.to_pylist() for c in batch.columns)):
+                name, left, centre, right = runs_around(own.shingles(text), np.array(centres, np.int64), width)
+                found.append(np.stack([name, np.full(len(name), key), left, centre, right, np.isin(centre, left_open)]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64 if i < 2 else np.int32)) for i, c in enumerate(
+                    np.concatenate(found, axis=1))], ["name", "text", "left", "centre", "right", "open"])
+
+    return texts.select("key", "body", "centres", "open").mapInArrow(read, RUN_WINDOWS)
+
+
+def _with_first(windows: DataFrame) -> DataFrame:
+    """Windows whose name another text shares, each with the first of the windows of that name."""
+    by_name = Window.partitionBy("name")
+    return windows.withColumn("first", F.min(F.struct("text", "left", "centre", "right")).over(by_name)).withColumn(
+        "last", F.max("text").over(by_name)).where("first.text <> last").drop("name", "last")
+
+
+def _meetings(windows: DataFrame) -> DataFrame:
+    """Pairs of texts (a, b, meetings), from windows with the ``first`` of their group; ``b`` has the lower key."""
+    names = ["left", "centre", "right"]
+    ours, theirs = [F.col(n) for n in names], [F.col(f"first.{n}") for n in names]
+    above = F.col("text") > F.col("first.text")
+    meeting = [F.when(above, x).otherwise(y).alias(n) for n, x, y in zip(
+        names + [f"other_{n}" for n in names], ours + theirs, theirs + ours)]
+    return windows.where("text <> first.text").select(
+        F.greatest("text", "first.text").alias("a"), F.least("text", "first.text").alias("b"),
+        F.struct(*meeting).alias("meeting")).groupBy("a", "b").agg(F.collect_set("meeting").alias("meetings"))
+
+
+def _open_centres(shared: DataFrame, settled: DataFrame) -> DataFrame:
+    """Texts (key, centres, open) with the centres of windows that lie in no ``settled`` passage, the open ones.
+
+    ``centres`` adds those of all windows that share a shingle with an open one: their texts may hold its passage.
+    """
+    spans = settled.groupBy(F.col("key").alias("text")).agg(  # as many as a text has passages
+        F.collect_set(F.struct("at", (F.col("at") + F.col("words") - SHINGLE).alias("to"))).alias("spans"))
+    windows = shared.join(spans, "text", "left").select("token", "text", "centre", F.expr(
+        "text <> first.text and not coalesce(exists(spans, s -> centre between s.at and s.to), false)").alias("open"))
+    return windows.join(windows.where("open").select("token").distinct(), "token", "left_semi").groupBy(F.col("text").alias("key")).agg(
+        F.collect_set("centre").alias("centres"), F.collect_set(F.when(F.col("open"), F.col("centre"))).alias("open"))
+
+
+def _with_most_typical(runs: DataFrame) -> DataFrame:
+    """Open runs with the most typical text of their group as ``first``.
+
+    That is the text whose runs around the same centre recur most often. Groups are only aggregated, never gathered.
+    """
+    sizes = runs.groupBy("name").agg(F.count("*").alias("size"), F.max("open").alias("any_open")).where("size > 1 and any_open = 1")
+    ranked = runs.join(sizes.drop("any_open"), "name").withColumn(
+        "recurring", F.sum("size").over(Window.partitionBy("text", "centre")))
+    first = ranked.groupBy("name").agg(F.min(F.struct((-F.col("recurring")).alias("rank"), "text", "left", "centre", "right")).alias("first"))
+    return runs.where("open = 1").join(first, "name")
 
 
 def _shifts(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int, int, int, int, int]]) -> list[int]:
     """How far equal shingles of two texts lie apart inside the windows that met.
 
-    Of a shingle that recurs in the window of ``b``, the first and the last place count.
+    Of a shingle that recurs in the windows of ``b``, the first and the last place count.
     """
-    found = []
-    for left, right, other_left, other_right in {(m[0], m[2], m[3], m[5]) for m in meetings}:
-        ours, theirs = a[left:right + 1], b[other_left:other_right + 1]
-        order = np.argsort(theirs, kind="stable")
-        ranked = theirs[order]
-        first, after = np.searchsorted(ranked, ours), np.searchsorted(ranked, ours, "right")
-        same = np.flatnonzero(after > first)
-        for at in (first[same], after[same] - 1):
-            found.append(order[at] + other_left - same - left)
-    return np.unique(np.concatenate(found)).tolist()
+    bounds = np.array(meetings, np.int64)
+
+    def inside(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.cumsum(np.bincount(left, minlength=size + 1) - np.bincount(right + 1, minlength=size + 1))[:size])
+
+    at, other = inside(len(a), bounds[:, 0], bounds[:, 2]), inside(len(b), bounds[:, 3], bounds[:, 5])
+    ours, theirs = a[at], b[other]
+    order = np.argsort(theirs, kind="stable")
+    ranked = theirs[order]
+    first, after = np.searchsorted(ranked, ours), np.searchsorted(ranked, ours, "right")
+    same = np.flatnonzero(after > first)
+    return np.unique(np.concatenate([other[order[place]] - at[same] for place in (first[same], after[same] - 1)])).tolist()
 
 
 def common_passages(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int, int, int, int, int]], width: int,
@@ -149,8 +235,6 @@ def common_passages(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int,
     of all shingles that the windows share, so both sides of an inserted or dropped word are aligned; stretches
     are joined over small changes and verified as a whole.
     """
-    if len(meetings) < LEAST_MEETINGS:
-        return []
     slack = 2 * SHINGLE
     pieces = []
     for shift in _shifts(a, b, meetings):
@@ -188,47 +272,6 @@ def common_passages(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int,
     return kept
 
 
-def _open_meetings(shared: DataFrame, settled: DataFrame, width: int) -> DataFrame:
-    """Pairs of texts (a, b, meetings) left to compare once the ``settled`` passages are known.
-
-    A window is open if its text was compared there and no passage found that holds its centre. A passage lies
-    in a window of each function, so its texts meet in two windows that overlap by ``width`` and hold each
-    other's centres. Texts are matched by such pairs of windows: a line that very many texts hold brings
-    together only the few of them where it has the smallest shingle of two functions.
-    """
-    spans = settled.groupBy(F.col("key").alias("text")).agg(  # as many as a text has passages
-        F.collect_set(F.struct("at", (F.col("at") + F.col("words") - SHINGLE).alias("to"))).alias("spans"))
-    windows = shared.groupBy("token", "text", "left", "centre", "right").agg(
-        F.max(F.when(F.col("text") != F.col("first.text"), F.col("first.text"))).alias("tried"))
-    windows = stored(windows.join(spans, "text", "left").withColumn("open", F.expr(
-        "tried is not null and not coalesce(exists(spans, s -> centre between s.at and s.to), false)")).drop("spans"),
-        "passage-open")
-    # Only shingles with an open window can bring a new pair.
-    tokens = windows.where("open").select("token").distinct()
-    names = ["token", "left", "centre", "right", "tried", "open"]
-    one = windows.join(tokens, "token", "left_semi").select("text", *(F.col(n).alias(f"{n}1") for n in names), F.explode(
-        F.sequence(F.expr(f"left div {BLOCK}"), F.expr(f"right div {BLOCK}"))).alias("block"))
-    two = windows.select("text", *(F.col(n).alias(f"{n}2") for n in names), F.expr(f"centre div {BLOCK}").alias("block"))
-    both = stored(one.join(two, ["text", "block"]).where(
-        f"token1 <> token2 and centre2 between left1 and right1 and centre1 between left2 and right2"
-        f" and least(right1, right2) - greatest(left1, left2) >= {width - 1}").select(
-        "token1", "token2", "text", F.col("open1").alias("open"), *(
-            F.struct(*(F.col(f"{n}{i}").alias(n) for n in ("left", "centre", "right", "tried"))).alias(f"at{i}") for i in (1, 2))),
-        "passage-window-pairs")
-    x = both.where("open").select("token1", "token2", *(F.col(n).alias(f"x_{n}") for n in ("text", "at1", "at2")))
-    y = both.select("token1", "token2", *(F.col(n).alias(f"y_{n}") for n in ("text", "open", "at1", "at2")))
-    pairs = x.join(y, ["token1", "token2"]).where("x_text > y_text or x_text < y_text and not y_open")
-    higher = F.col("x_text") > F.col("y_text")
-    a, b = ({n: F.when(higher == first, F.col(f"x_{n}")).otherwise(F.col(f"y_{n}")) for n in ("text", "at1", "at2")}
-            for first in (True, False))
-    pairs = pairs.select(*(c.alias(f"{side}_{n}") for side, of in (("a", a), ("b", b)) for n, c in of.items())).where(
-        "not (a_at1.tried <=> b_text and a_at2.tried <=> b_text)")  # compared before
-    meeting = [F.struct(*(F.col(f"a_at{i}.{n}").alias(n) for n in ("left", "centre", "right")), *(
-        F.col(f"b_at{i}.{n}").alias(f"other_{n}") for n in ("left", "centre", "right"))) for i in (1, 2)]
-    return pairs.groupBy(F.col("a_text").alias("a"), F.col("b_text").alias("b")).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.array(*meeting)))).alias("meetings"))
-
-
 def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80) -> DataFrame:
     """Passages of at least ``least_words`` words that another text also holds, a row per passage to drop.
 
@@ -240,10 +283,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
     width = least_words - SHINGLE + 1
     rows = docs.select("doc_id", F.xxhash64("text").alias("key"), F.col("text").cast("binary").alias("body"))
     texts = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    by_name = Window.partitionBy("name")
-    place = F.struct("text", "left", "centre", "right")
-    shared = stored(_windows(rows, width).withColumn("first", F.min(place).over(by_name)).withColumn(
-        "last", F.max("text").over(by_name)).where("first.text <> last").drop("name", "last"), "passage-windows")
+    shared = stored(_with_first(_windows(rows, width)), "passage-windows")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Shingler(SHINGLE)
@@ -261,23 +301,20 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
                     zip(*found), [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32()])],
                     ["key", "other", "at", "start", "end", "words"])
 
+    def bodies(wanted: DataFrame) -> DataFrame:
+        """One body for each key."""
+        return rows.join(wanted.join(texts.select("key", "doc_id"), "key"), ["key", "doc_id"]).dropDuplicates(["key"]).drop("doc_id")
+
     def compared(met: DataFrame) -> DataFrame:
         """The common passages of pairs of texts (a, b, meetings)."""
         met = stored(met, "passage-meetings")
-        # One body per text that takes part.
         wanted = met.select(F.col("a").alias("key")).unionByName(met.select(F.col("b").alias("key"))).distinct()
-        bodies = rows.join(wanted.join(texts.select("key", "doc_id"), "key"), ["key", "doc_id"]).dropDuplicates(
-            ["key"]).select("key", "body")
-        return stored(with_texts(met, bodies).select("a", "b", "meetings", "a_body", "b_body").mapInArrow(
+        return stored(with_texts(met, bodies(wanted)).select("a", "b", "meetings", "a_body", "b_body").mapInArrow(
             verify, "key long, other long, at int, start int, end int, words int"), "passages")
 
-    settled = compared(
-        shared.where("text <> first.text").select(F.col("text").alias("a"), F.col("first.text").alias("b"), F.struct(
-            "left", "centre", "right", F.col("first.left").alias("other_left"),
-            F.col("first.centre").alias("other_centre"), F.col("first.right").alias("other_right")).alias("meeting"))
-        .groupBy("a", "b").agg(F.collect_set("meeting").alias("meetings"))  # as many as a text has windows
-        .where(F.size("meetings") >= LEAST_MEETINGS))
-    found = settled.unionByName(compared(_open_meetings(shared, settled, width)))
+    settled = compared(_meetings(shared).where(F.size("meetings") >= LEAST_MEETINGS))
+    runs = stored(_runs(bodies(_open_centres(shared, settled)), width), "passage-runs")
+    found = settled.unionByName(compared(_meetings(_with_most_typical(runs))))
     found = found.select("key", "other", "start", "end", "words").distinct()
     passages = found.join(texts.select("key", "doc_id"), "key").join(
         texts.select(F.col("key").alias("other"), F.col("doc_id").alias("kept_doc_id")), "other").select(

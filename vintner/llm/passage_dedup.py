@@ -244,6 +244,8 @@ def common_passages(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int,
             cuts = np.flatnonzero(np.diff(same) > 1)
             pieces += [(int(s), int(e), shift) for s, e in zip(same[np.concatenate([[0], cuts + 1])],
                                                               same[np.concatenate([cuts, [len(same) - 1]])])]
+    if not any(end - start + 1 >= RUNS[0][0] for start, end, _ in pieces):  # every passage has a longer unchanged run
+        return []
     pieces.sort()
     chains: list[list[int]] = []
     growing: list[list[int]] = []  # chains that a later piece can still reach
@@ -282,7 +284,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
     """
     width = least_words - SHINGLE + 1
     rows = docs.select("doc_id", F.xxhash64("text").alias("key"), F.col("text").cast("binary").alias("body"))
-    texts = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    sizes = stored(docs.select("doc_id", F.xxhash64("text").alias("key"), F.length("text").alias("end"),
+                               F.regexp_count("text", F.lit(r"[^ \t-\r]+")).alias("words")), "passage-texts")
+    texts = sizes.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     shared = stored(_with_first(_windows(rows, width)), "passage-windows")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,8 +323,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
     passages = found.join(texts.select("key", "doc_id"), "key").join(
         texts.select(F.col("key").alias("other"), F.col("doc_id").alias("kept_doc_id")), "other").select(
         "doc_id", "key", "start", "end", "words", "kept_doc_id", F.lit(False).alias("whole"))
-    copies = docs.select("doc_id", F.xxhash64("text").alias("key"), F.length("text").alias("end"),
-                         F.regexp_count("text", F.lit(r"[^ \t-\r]+")).alias("words")).join(
+    copies = sizes.join(
         texts.where("copies > 1").select("key", F.col("doc_id").alias("kept_doc_id")), "key").where(
         (F.col("words") >= least_words) & (F.col("doc_id") > F.col("kept_doc_id"))).select(
         "doc_id", "key", F.lit(0).alias("start"), "end", "words", "kept_doc_id", F.lit(True).alias("whole"))

@@ -244,7 +244,8 @@ def common_passages(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int,
             cuts = np.flatnonzero(np.diff(same) > 1)
             pieces += [(int(s), int(e), shift) for s, e in zip(same[np.concatenate([[0], cuts + 1])],
                                                               same[np.concatenate([cuts, [len(same) - 1]])])]
-    if not any(end - start + 1 >= RUNS[0][0] for start, end, _ in pieces):  # every passage has a longer unchanged run
+    # A passage of which half the shingles or more agree has a longer unchanged run.
+    if percent >= 50 and not any(end - start + 1 >= width // 8 for start, end, _ in pieces):
         return []
     pieces.sort()
     chains: list[list[int]] = []

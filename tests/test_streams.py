@@ -120,3 +120,18 @@ def test_unreadable_periods_are_not_duplicates(spark):
     rows = [(1, 11, dt.datetime(2026, 9, 1), 36, "SUCCESS", json.dumps({"vectorId": 11, "vectorDataPoint": points}))]
     found = responses.quarantine_invalid_points(spark.createDataFrame(rows, DATA_SCHEMA), definitions(spark))
     assert [tuple(r) for r in found.collect()] == [(1, 11, None, "bad_period")]
+
+
+def test_responses_saved_as_a_folder_of_files_are_read_like_a_single_file(spark):
+    found = []
+    for saved_as_folder in (False, True):
+        inbox = tempfile.mkdtemp(prefix="arrivals-")
+        rows = [r for f in fetches(spark) for r in f]
+        if saved_as_folder:
+            spark.createDataFrame(rows, DATA_SCHEMA).repartition(3).write.parquet(f"{inbox}/data_responses.parquet")
+        else:
+            save(spark, rows, inbox, "data_responses")
+        root = tempfile.mkdtemp(prefix="validation-")
+        streams.validate_stream(streams.response_stream(spark, inbox, "data_responses.parquet"), definitions(spark), root)
+        found.append(sorted(map(str, streams.quarantined(spark, root).collect())))
+    assert found[0] and found[0] == found[1]

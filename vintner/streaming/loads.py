@@ -23,11 +23,12 @@ DATA_RESPONSE_SCHEMA = (
 
 def response_stream(spark: SparkSession, folder: str, file_glob: str = "data_responses*.parquet",
                     files_per_trigger: int | None = None) -> DataFrame:
-    """Saved data responses in ``folder`` as a stream (Parquet files matching ``file_glob``)."""
-    reader = spark.readStream.schema(DATA_RESPONSE_SCHEMA).option("pathGlobFilter", file_glob)
+    """Saved data responses in ``folder`` as a stream: Parquet files, or folders of them, that match ``file_glob``."""
+    reader = spark.readStream.schema(DATA_RESPONSE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # The braces make any name a pattern; Spark takes a plain path for a folder, which a single file is not.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -159,3 +159,14 @@ def test_single_pass_rebuild_equals_batch_by_batch_merges(spark, seed):
     full, replayed, logged = sequential_replay(spark, rows, statuses)
     assert sorted(map(tuple, full.fact.collect())) == sorted(map(tuple, replayed.collect()))
     assert sorted(map(tuple, full.revisions.collect())) == sorted(map(tuple, logged))
+
+
+def test_only_exact_repeats_are_dropped_and_versions_in_between_left_out(spark):
+    rows = [obs(b, 1, JAN, v) for b, v in ((1, 0.0), (2, 0.0), (3, -0.0), (4, None), (5, None), (6, None))]
+    rows += [obs(2, 1, dt.date(2026, 1, 15), 9.0), obs(6, 1, JAN, None)]  # another day of the month; an exact repeat
+    o, led, _ = frames(spark, rows, {b: "succeeded" for b in range(1, 7)})
+    committed = committed_rows(o, led)
+    assert committed.count() == 7
+    found = point_versions(committed).where(F.col("ref_period") == JAN).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.changed, r.is_latest, r.vintage_batch, r.first_batch) for r in found] == [
+        (1, False, False, 1, 1), (3, True, False, 3, 1), (4, True, False, 4, 1), (6, False, True, 4, 1)]

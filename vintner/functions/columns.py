@@ -36,7 +36,7 @@ def _positional(text: Column) -> Column:
     large = F.concat(whole, F.lit("."), F.when(F.length(fraction) == 0, F.lit("0")).otherwise(fraction))
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), trimmed)
     positional = F.concat(sign, F.when(exponent >= 0, large).otherwise(small))
-    return F.when(text.rlike(_EXPONENT_FORM), positional).otherwise(text)
+    return F.when(text.contains("E") & text.rlike(_EXPONENT_FORM), positional).otherwise(text)
 
 
 def decimal_text(value: Column | str) -> Column:
@@ -54,7 +54,8 @@ def decimal_text(value: Column | str) -> Column:
     text = col.cast("string")
     candidates = [F.format_string(f"%.{p}e", col) for p in (14, 15, 16)]
     chosen = F.coalesce(*[F.when(c.cast("double") == col, _scientific(c)) for c in candidates])
-    exact = F.when(text.rlike("^-?[0-9]") & (_significant_digits(text) >= 16), chosen).otherwise(text)
+    # Only long texts can have so many digits; the cheap look at the length spares the others the expressions.
+    exact = F.when((F.length(text) > 16) & text.rlike("^-?[0-9]") & (_significant_digits(text) >= 16), chosen).otherwise(text)
     return _positional(exact)
 
 
@@ -74,6 +75,11 @@ def row_hash(value: str = "value", status: str = "status_code", symbol: str = "s
     )
 
 
+def same_figure(a: str, b: str) -> Column:
+    """Whether two doubles have the same decimal text, so the same change hash: NULLs are equal, 0.0 and -0.0 differ."""
+    return F.col(a).eqNullSafe(F.col(b)) & F.when(F.col(a) == 0, F.col(a).cast("string") == F.col(b).cast("string")).otherwise(True)
+
+
 def is_month_start(day: Column | str) -> Column:
     col = F.col(day) if isinstance(day, str) else day
     return F.dayofmonth(col) == 1

@@ -1,7 +1,7 @@
 """Versioned points: committed rows, per-point version history, latest versions and vintages.
 
 A *point* is one (vector_id, ref_period). Every load batch that lands a point adds a *version*.
-The version history is clustered once by point, and every per-point question (latest version,
+The version history is clustered once by series, and every per-point question (latest version,
 change detection, vintages, revision log) is a window over that clustering, so the landed history
 is shuffled exactly once however many of these are asked.
 """
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintner.functions.columns import row_hash
-from vintner.operators.joins import broadcast_if_small, fits_broadcast
+from vintner.functions.columns import month_index, row_hash, same_figure
+from vintner.operators.joins import broadcast_if_small
 
 POINT = ["vector_id", "ref_period"]
 SUCCEEDED = "succeeded"
@@ -35,80 +35,73 @@ def effective_ledger(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "recorded_at")
 
 
-def clustered_committed(observations: DataFrame, ledger: DataFrame, small_ledger: bool | None = None) -> DataFrame:
-    """Landed rows of committed batches, hash-clustered by point (the one shuffle of the history).
+def sound_batches(observations: DataFrame, ledger: DataFrame) -> dict[int, bool]:
+    """Committed batches that hold rows and kept their key, and whether each may hold a row twice.
 
-    ``small_ledger`` says whether the committed batch set passed the broadcast size check; when
-    not given, the set is counted here.
+    A batch is committed when the ledger says ``succeeded``. One that holds two differing rows for one point broke its
+    key and does not count, as a failed load would not. Only batches that may hold a point twice are compared row by
+    row. The result has one number per ledger entry, by which later reads of the history choose their rows.
     """
-    ok = committed_batch_ids(ledger)
-    if small_ledger is None:
-        small_ledger = fits_broadcast(ok)
-    if small_ledger:
-        ok = F.broadcast(ok)
-    return observations.join(ok, "batch_id", "left_semi").repartition(*POINT)
-
-
-def flag_repeats(clustered: DataFrame) -> DataFrame:
-    """Mark, in (point, batch) order, rows that repeat their predecessor's point and batch
-    (``_repeat``) and repeats that differ from it in any column, NULLs compared as values
-    (``_conflict``).
-
-    In a batch that kept its key every copy of a point is identical, so dropping repeats removes
-    exact duplicates; a conflicting copy means the batch broke its key. The ordering is the one
-    every later per-point window uses, so no extra sort or hash table is needed.
-    """
-    w = Window.partitionBy(*POINT).orderBy("batch_id")
-    others = [c for c in clustered.columns if c not in ("batch_id", *POINT)]
-    repeat = F.coalesce(F.lag("batch_id").over(w) == F.col("batch_id"), F.lit(False))
-    differs = F.lit(False)
-    for c in others:
-        differs = differs | ~F.lag(c).over(w).eqNullSafe(F.col(c))
-    return clustered.withColumn("_repeat", repeat).withColumn("_conflict", F.col("_repeat") & differs)
+    committed = [r["batch_id"] for r in committed_batch_ids(ledger).distinct().collect()]
+    landed = observations.where(F.col("batch_id").isin(committed))
+    found = {r["batch_id"]: r["repeats"] for r in batch_repeats(landed).collect()}
+    if doubtful := [batch for batch, repeats in found.items() if repeats]:
+        copies = differing_copies(landed.where(F.col("batch_id").isin(doubtful)), ["batch_id", *POINT])
+        for row in copies.select("batch_id").distinct().collect():
+            del found[row["batch_id"]]
+    return found
 
 
-def broken_batches(flagged: DataFrame) -> DataFrame:
-    """Committed batches that hold two differing rows for one point (at most one row per batch)."""
-    return flagged.where("_conflict").select("batch_id").distinct()
+def intact_batches(observations: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Ids of committed batches that hold rows and kept their key: those that ``committed_rows`` returns."""
+    return observations.sparkSession.createDataFrame([(b,) for b in sound_batches(observations, ledger)], "batch_id bigint")
 
 
-def committed_rows(observations: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Landed rows of committed batches, exact repeats once.
+def batch_repeats(observations: DataFrame) -> DataFrame:
+    """Every landed batch, with ``repeats``: false only where it surely holds each point once.
 
-    A batch is committed when the ledger says ``succeeded``. A committed batch that holds two
-    differing rows for one point broke its key and is dropped in full, as a failed load would be.
-    The history is shuffled once, by point; repeats and conflicts are read off the (point, batch)
-    order that every later per-point window uses.
+    Months are noted as bits, so the rows of a series in a batch shrink to a few before they are shuffled. Fewer bits than
+    rows mean that a month is there twice, with the same day or another.
     """
-    small_ledger = fits_broadcast(committed_batch_ids(ledger))
-    flagged = flag_repeats(clustered_committed(observations, ledger, small_ledger))
-    kept = flagged.where(~F.col("_repeat")).drop("_repeat", "_conflict")
-    broken = broken_batches(flagged)
-    # Broken batches are a subset of the committed ones, so the ledger's size check bounds them;
-    # past the limit the anti join shuffles instead.
-    return kept.join(F.broadcast(broken) if small_ledger else broken, "batch_id", "left_anti")
+    month = month_index("ref_period")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(month, F.lit(64)))
+    months = observations.groupBy("batch_id", "vector_id", F.floor(month / 64).alias("_span")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bit_or(bit).alias("_bits"))
+    return months.groupBy("batch_id").agg(F.max(F.col("_rows") > F.coalesce(F.bit_count("_bits"), F.lit(0))).alias("repeats"))
 
 
-def intact_batches(observations: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Ids of committed batches that hold rows and kept their key: those that ``committed_rows`` returns.
+def differing_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Keys held by rows that differ in any other column, NULLs compared as values."""
+    others = [c for c in rows.columns if c not in key]
+    differs = F.lit(False)
+    for c in others:
+        differs = differs | ~F.min(c).eqNullSafe(F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1))))
+    return rows.repartition(*key).groupBy(*key).agg(differs.alias("_differs")).where("_differs").drop("_differs")
+
+
+def committed_rows(observations: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Landed rows of committed batches that kept their key (see ``sound_batches``), exact repeats once."""
+    return rows_of(observations, sound_batches(observations, ledger))
 
-    Only keys are counted over the whole history; full rows are compared just for keys that repeat.
-    """
-    landed = observations.join(broadcast_if_small(committed_batch_ids(ledger)), "batch_id", "left_semi")
-    key = ["batch_id", *POINT]
-    repeated = landed.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).drop("n")
-    copies = landed.join(repeated, key, "left_semi").distinct()
-    broken = copies.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("batch_id").distinct()
-    return landed.select("batch_id").distinct().join(broken, "batch_id", "left_anti")
+
+def rows_of(observations: DataFrame, batches: dict[int, bool]) -> DataFrame:
+    """The rows of the given batches, exact repeats once; only batches that may repeat rows are shuffled for that."""
+    once = observations.where(F.col("batch_id").isin([b for b, repeats in batches.items() if not repeats]))
+    repeated = [b for b, repeats in batches.items() if repeats]
+    return once.unionByName(observations.where(F.col("batch_id").isin(repeated)).distinct()) if repeated else once
 
 
 def point_versions(committed: DataFrame) -> DataFrame:
-    """Every committed version of every point, in batch order, with change tracking columns.
+    """The committed versions of every point that changed it, and its latest one, in batch order.
+
+    Versions in between repeat the one before them and are left out, before anything is derived from them. The rows are
+    clustered by series, which holds its months times its batches at most, so what follows per point or series needs no
+    other shuffle.
 
     Added columns:
 
     - ``row_hash``: change hash of the version
-    - ``prev_hash`` / ``prev_value``: the preceding version's hash and value (NULL for the first)
+    - ``prev_value``: the preceding version's value (NULL for the first)
     - ``changed``: the hash differs from the preceding version's (never true for the first)
     - ``starts_vintage``: first version or ``changed``
     - ``first_batch``: batch of the point's first version
@@ -120,25 +113,32 @@ def point_versions(committed: DataFrame) -> DataFrame:
     w = Window.partitionBy(*POINT).orderBy("batch_id")
     upto_here = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_here = w.rowsBetween(Window.unboundedPreceding, -1)
-    hashed = committed.withColumn("row_hash", row_hash())
+    later = F.col("_prev_batch").isNotNull()
     tracked = (
-        hashed
-        .withColumn("prev_hash", F.lag("row_hash").over(w))
+        committed.repartition("vector_id")
+        .withColumn("_prev_batch", F.lag("batch_id").over(w))
         .withColumn("prev_value", F.lag("value").over(w))
-        .withColumn("first_batch", F.first("batch_id").over(upto_here))
+        .withColumn("_prev_status", F.lag("status_code").over(w))
+        .withColumn("_prev_symbol", F.lag("symbol_code").over(w))
         .withColumn("is_latest", F.lead("batch_id").over(w).isNull())
-        .withColumn("changed", F.col("prev_hash").isNotNull() & (F.col("row_hash") != F.col("prev_hash")))
-        .withColumn("starts_vintage", F.col("prev_hash").isNull() | F.col("changed"))
+        .withColumn("changed", later & ~(
+            same_figure("value", "prev_value") & F.col("status_code").eqNullSafe(F.col("_prev_status"))
+            & F.col("symbol_code").eqNullSafe(F.col("_prev_symbol"))))
+        .withColumn("starts_vintage", ~later | F.col("changed"))
+        .drop("_prev_batch", "_prev_status", "_prev_symbol")
+        .where(F.col("starts_vintage") | F.col("is_latest"))
     )
     start = F.when(F.col("starts_vintage"), F.struct(F.col("batch_id").alias("b"), F.col("release_time").alias("t")))
     return (
         tracked
+        .withColumn("first_batch", F.first("batch_id").over(upto_here))
         .withColumn("_vintage", F.last(start, ignorenulls=True).over(upto_here))
         .withColumn("_prior", F.last(start, ignorenulls=True).over(before_here))
         .withColumn("vintage_batch", F.col("_vintage.b"))
         .withColumn("vintage_release_time", F.col("_vintage.t"))
         .withColumn("prior_vintage_release_time", F.col("_prior.t"))
         .drop("_vintage", "_prior")
+        .withColumn("row_hash", row_hash())
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vintner.functions.columns import date_key, is_month_start, key_text, month_index, round_half_away
 from vintner.operators.joins import broadcast_if_small
-from vintner.operators.versions import POINT, effective_ledger, intact_batches, snapshot_as_of, vintages
+from vintner.operators.versions import POINT, batch_repeats, effective_ledger, intact_batches, rows_of, snapshot_as_of, vintages
 
 
 def as_of_snapshot(committed: DataFrame, ledger: DataFrame, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
@@ -70,10 +70,9 @@ def first_vs_latest_release(versions: DataFrame) -> DataFrame:
 
 def suppression_events(versions: DataFrame) -> DataFrame:
     """Consecutive version pairs where a value is suppressed (to NULL) or restored (from NULL)."""
-    later = F.col("prev_hash").isNotNull()
     event = (
-        F.when(later & F.col("prev_value").isNotNull() & F.col("value").isNull(), F.lit("suppressed"))
-        .when(later & F.col("prev_value").isNull() & F.col("value").isNotNull(), F.lit("restored"))
+        F.when(F.col("changed") & F.col("prev_value").isNotNull() & F.col("value").isNull(), F.lit("suppressed"))
+        .when(F.col("changed") & F.col("prev_value").isNull() & F.col("value").isNotNull(), F.lit("restored"))
     )
     return versions.withColumn("event", event).where(F.col("event").isNotNull()).select(
         *POINT, "batch_id", "event", F.col("prev_value").alias("value_before"), F.col("value").alias("value_after"))
@@ -257,8 +256,9 @@ def scale_breaks(observations: DataFrame, ledger: DataFrame, factor: float = 3.0
     a running lookup over each point's rows in batch order, without pairing versions. The median ratio per batch
     and series decides, so a single odd month does not count.
     """
-    intact = broadcast_if_small(intact_batches(observations, ledger).withColumn("committed", F.lit(True)))
-    rows = observations.repartition(*POINT).distinct().join(intact, "batch_id", "left")
+    intact = broadcast_if_small(intact_batches(observations, ledger).select("batch_id", F.lit(True).alias("committed")))
+    landed = {r["batch_id"]: r["repeats"] for r in batch_repeats(observations).where("batch_id is not null").collect()}
+    rows = rows_of(observations, landed).repartition("vector_id").join(intact, "batch_id", "left")
     earlier = Window.partitionBy(*POINT).orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -1)
     known = F.last(F.when(F.col("committed"), F.struct("value")), ignorenulls=True).over(earlier)
     ratios = rows.withColumn("known", known).where((F.col("known.value") != 0) & F.col("value").isNotNull())

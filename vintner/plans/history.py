@@ -204,7 +204,11 @@ def repeated_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def duplicate_points_in_batch(observations: DataFrame) -> DataFrame:
-    return repeated_groups(observations, ["batch_id", *POINT])
+    """Points landed more than once in a batch; only batches that may hold one are shuffled, row by row."""
+    doubtful = [r["batch_id"] for r in batch_repeats(observations).where("repeats").collect()]
+    rows = observations.where(F.col("batch_id").isin([b for b in doubtful if b is not None]) | (
+        F.col("batch_id").isNull() if None in doubtful else F.lit(False)))
+    return repeated_groups(rows.repartition("batch_id", *POINT), ["batch_id", *POINT])
 
 
 OBSERVATION_REQUIRED = ["batch_id", "vector_id", "ref_period"]

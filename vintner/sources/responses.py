@@ -56,12 +56,12 @@ def failed_fetch_report(responses: DataFrame) -> DataFrame:
 def unwrap_responses(responses: DataFrame) -> DataFrame:
     """Envelopes of fetches whose every status is ``SUCCESS``; one bad envelope fails its fetch.
 
-    Repeated envelopes are kept. The failed-fetch set holds one row per fetch; adaptive execution
-    broadcasts it once its measured size is under the broadcast threshold.
+    Repeated envelopes are kept. The failed-fetch set holds one row per fetch, so it is broadcast: dealing out the
+    envelopes by their few fetches would send most of them to a handful of tasks.
     """
     failed = bad_envelopes(responses).select("fetch_id").distinct()
     return (
-        responses.join(failed, "fetch_id", "left_anti")
+        responses.join(F.broadcast(failed), "fetch_id", "left_anti")
         .select("fetch_id", "vector_id", "object_json")
     )
 
@@ -124,10 +124,10 @@ def flatten_points(envelopes: DataFrame) -> DataFrame:
     """
     points = _clustered_points(envelopes)
     failed = points.where("problem").select("fetch_id").distinct()
-    # One row per failed fetch; adaptive execution broadcasts it when its measured size allows.
+    # One row per failed fetch, so it is broadcast and the points stay where they are.
     return (
         points.where("has_point")
-        .join(failed, "fetch_id", "left_anti")
+        .join(F.broadcast(failed), "fetch_id", "left_anti")
         .select(*POINT_COLUMNS)
     )
 

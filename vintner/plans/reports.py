@@ -33,12 +33,16 @@ MONTHLY_SERIES_COLUMNS = [
 
 
 def monthly_series(star: Star, with_vector_id: bool = False) -> DataFrame:
-    """Every fact with its month, geography, indicator and industry labels, in long format."""
+    """Every fact with its month, geography, indicator and industry labels, in long format.
+
+    Dimensions hold one row per label, so they are broadcast. Dealing out the facts by a key would send most of them to a
+    few tasks: the total industry alone has half of the series.
+    """
     dims_joined = (
         star.fact
-        .join(star.dim_geography, "geography_key")
-        .join(star.dim_indicator, "indicator_key")
-        .join(star.dim_industry, "industry_key")
+        .join(F.broadcast(star.dim_geography), "geography_key")
+        .join(F.broadcast(star.dim_indicator), "indicator_key")
+        .join(F.broadcast(star.dim_industry), "industry_key")
     )
     month = date_key_to_month("date_key")
     cols = [

@@ -26,6 +26,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vintner.llm.batches import slices
 from vintner.llm.memo import Memo
 
 # Splits a text into pieces that are encoded one by one (contractions, letters, digits, other
@@ -175,7 +176,8 @@ def encode(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Colum
     def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(ranks_path, pattern)
         for batch in batches:
-            yield pa.array([own.encode_packed(x or "") for x in batch.to_pylist()], pa.binary())
+            yield pa.concat_arrays([pa.array([], pa.binary())] + [
+                pa.array([own.encode_packed(x or "") for x in part.to_pylist()], pa.binary()) for part in slices([batch])])
 
     return packed(text)
 
@@ -186,6 +188,8 @@ def decode(ids: Column, ranks_path: str) -> Column:
     def unpacked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = token_bytes(ranks_path).__getitem__
         for batch in batches:
-            yield pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in batch.to_pylist()], pa.binary())
+            yield pa.concat_arrays([pa.array([], pa.binary())] + [
+                pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in part.to_pylist()], pa.binary())
+                for part in slices([batch])])
 
     return unpacked(ids)

@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from vintner.llm.batches import slices
 from vintner.llm.links import stored, with_texts
 from vintner.llm.shingles import Shingler, mixed
 
@@ -139,7 +140,7 @@ def runs_around(shingles: np.ndarray, centres: np.ndarray, width: int) -> np.nda
 def _windows(texts: DataFrame, width: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Shingler(SHINGLE)
-        for batch in batches:
+        for batch in slices(batches):
             some = {k: own.shingles(t) for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())}
             if found := batch_windows(list(some.items()), width):
                 yield pa.RecordBatch.from_arrays(
@@ -152,7 +153,7 @@ def _runs(texts: DataFrame, width: int) -> DataFrame:
     """The runs around the ``centres`` of texts (key, body, centres, open), marked where the centre is an open one."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Shingler(SHINGLE)
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for key, text, centres, left_open in zip(*(c.to_pylist() for c in batch.columns)):
                 name, left, centre, right = runs_around(own.shingles(text), np.array(centres, np.int64), width)
@@ -292,7 +293,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Shingler(SHINGLE)
-        for batch in batches:
+        for batch in slices(batches):
             last, right, found = None, None, []
             for a, b, met, left_text, right_text in zip(*(c.to_pylist() for c in batch.columns)):
                 if b != last:

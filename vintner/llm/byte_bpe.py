@@ -36,9 +36,9 @@ SPLIT_PATTERN = (
 )
 
 # Most words, pieces and token pairs that a process remembers; what goes is simply worked out again.
-WORD_LIMIT = 400_000
-PIECE_LIMIT = 300_000
-PAIR_LIMIT = 300_000
+WORD_LIMIT = 240_000
+PIECE_LIMIT = 150_000
+PAIR_LIMIT = 200_000
 
 ANY = defaultdict(lambda: True)
 
@@ -175,9 +175,8 @@ def encode(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Colum
     @F.arrow_udf("binary")
     def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(ranks_path, pattern)
-        for batch in batches:
-            yield pa.concat_arrays([pa.array([], pa.binary())] + [
-                pa.array([own.encode_packed(x or "") for x in part.to_pylist()], pa.binary()) for part in slices([batch])])
+        for batch in slices(batches):
+            yield pa.array([own.encode_packed(x or "") for x in batch.to_pylist()], pa.binary())
 
     return packed(text)
 
@@ -187,9 +186,7 @@ def decode(ids: Column, ranks_path: str) -> Column:
     @F.arrow_udf("binary")
     def unpacked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = token_bytes(ranks_path).__getitem__
-        for batch in batches:
-            yield pa.concat_arrays([pa.array([], pa.binary())] + [
-                pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in part.to_pylist()], pa.binary())
-                for part in slices([batch])])
+        for batch in slices(batches):
+            yield pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in batch.to_pylist()], pa.binary())
 
     return unpacked(ids)

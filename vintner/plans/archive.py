@@ -21,8 +21,8 @@ def batch_sequence(observations: DataFrame, ledger: DataFrame) -> DataFrame:
 def compact_history(committed: DataFrame, sequence: DataFrame) -> DataFrame:
     """Stretches of neighbouring batches that hold a point with the same version.
 
-    Every landed column counts. A batch of the sequence without the point ends a stretch. The rows of one point are
-    in one place already (see ``committed_rows``), so nothing is shuffled again.
+    Every landed column counts. A batch of the sequence without the point ends a stretch. The rows are
+    shuffled once, by point.
     """
     order = Window.partitionBy(*POINT).orderBy("batch_id")
     placed = committed.join(broadcast_if_small(sequence), "batch_id")

@@ -10,8 +10,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from vintner.operators import changes
 from vintner.plans import load, publish, quality, reports, retraction
-from vintner.plans.warehouse import rebuild
+from vintner.plans.warehouse import FACT_SCHEMA, rebuild
 from vintner.sources import responses
 
 DEFS_SCHEMA = (
@@ -240,3 +241,19 @@ def test_a_retracted_batch_leaves_what_the_others_give(spark):
     assert retraction.retract_batch(wh, 4).where("action = 'removed'").count() == 3
     assert run(spark, wh, fetch_rows(spark, 5, later(0.5, "2026-10-01")))[5]["facts_inserted"] == 3
     assert wh.star().fact.agg(F.max("last_changed_batch")).first()[0] == 5
+
+
+def test_a_merge_broadcasts_neither_the_fact_nor_the_batch(spark, capsys):
+    # Made-up figures, stored first: repeated values take up few bytes, so both sides look small.
+    folder = tempfile.mkdtemp(prefix="merge-")
+    spark.range(1000).select(F.col("id").alias("vector_id"), F.lit(dt.date(2026, 1, 1)).alias("ref_period"), F.lit(1.0).alias("value"),
+                             *[F.lit(0).alias(c) for c in ("status_code", "symbol_code")], F.lit(None).cast("timestamp_ntz").alias("release_time"),
+                             F.lit("h").alias("row_hash")).write.parquet(f"{folder}/batch")
+    batch = spark.read.parquet(f"{folder}/batch")
+    keys = spark.range(1000).select(F.col("id").alias("vector_id"), *[F.lit(1).alias(k) for k in changes.DIMENSION_KEYS])
+    conformed = changes.conform(batch, keys)
+    changes.merged_fact(changes.compare_to_fact(spark.createDataFrame([], FACT_SCHEMA), conformed), 1).write.parquet(f"{folder}/fact")
+    compared = changes.compare_to_fact(spark.read.parquet(f"{folder}/fact"), conformed, how="right_outer")
+    compared.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [tuple(r) for r in compared.groupBy("change").count().collect()] == [("unchanged", 1000)]

@@ -39,9 +39,12 @@ def conform(staged: DataFrame, keys: DataFrame) -> DataFrame:
     Uncatalogued ids and off-month periods are left out without error; they stay landed and join
     once their id is catalogued. The month dimension spans every staged month without holes, so a
     first-of-month period always has its ``date_key``.
+
+    Stored figures take up so few bytes that a batch of millions of rows looks small enough to broadcast; the merge hint
+    keeps it spread.
     """
     return (
-        staged.where(is_month_start("ref_period"))
+        staged.where(is_month_start("ref_period")).hint("merge")
         .join(keys, "vector_id")
         .select(
             "vector_id", date_key("ref_period").alias("date_key"), *DIMENSION_KEYS,
@@ -55,10 +58,11 @@ def compare_to_fact(fact: DataFrame, conformed: DataFrame, how: str = "full_oute
 
     ``change`` is ``inserted`` (key only incoming), ``revised`` (hashes differ), ``unchanged``
     (equal hashes, whatever the release times) or ``kept`` (key only in the fact). Fact columns keep
-    their names; incoming ones are prefixed ``in_``. A ``right_outer`` join leaves out the ``kept`` rows.
+    their names; incoming ones are prefixed ``in_``. A ``right_outer`` join leaves out the ``kept`` rows. Neither side is
+    ever broadcast, however few bytes it takes up in storage.
     """
     incoming = conformed.select(*FACT_KEY, *[F.col(c).alias(f"in_{c}") for c in DIMENSION_KEYS + MEASURES])
-    joined = fact.join(incoming, FACT_KEY, how)
+    joined = fact.join(incoming.hint("merge"), FACT_KEY, how)
     change = (
         F.when(F.col("row_hash").isNull(), F.lit("inserted"))
         .when(F.col("in_row_hash").isNull(), F.lit("kept"))

@@ -39,7 +39,7 @@ def fact_grain_unique(fact: DataFrame) -> DataFrame:
 def series_fully_loaded(catalogue: DataFrame, fact: DataFrame) -> DataFrame:
     """Catalogue entries with no fact row at all; a single row, even a NULL one, passes."""
     return (
-        catalogue.join(fact.select("vector_id"), "vector_id", "left_anti")
+        catalogue.join(fact.select("vector_id").distinct(), "vector_id", "left_anti")
         .select("vector_id", "geography", "indicator", "industry")
     )
 

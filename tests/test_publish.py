@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import tempfile
 
+from pyspark.sql import functions as F
+
 from vintner.plans import publish
 
 
@@ -14,3 +16,17 @@ def test_csv_keeps_blanks_quotes_and_line_breaks(spark):
     path = publish.write_csv_file(frame, tempfile.mkdtemp(prefix="csv-"), "labels.csv")
     with open(path.removeprefix("file:"), newline="", encoding="utf-8") as lines:
         assert [row["label"] for row in csv.DictReader(lines)] == labels
+
+
+def test_a_download_is_sorted_by_many_tasks_and_keeps_its_order(spark):
+    # Every row notes the task partition that turned it into text.
+    rows = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("n")).repartition(8).orderBy("n").select("n", F.spark_partition_id().alias("part"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = publish.write_csv_file(rows, tempfile.mkdtemp(prefix="csv-"), "numbers.csv")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with open(path.removeprefix("file:"), newline="", encoding="utf-8") as lines:
+        found = list(csv.DictReader(lines))
+    assert [int(row["n"]) for row in found] == list(range(5000))
+    assert len({row["part"] for row in found}) > 1

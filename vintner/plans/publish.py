@@ -1,7 +1,7 @@
 """Publishing: CSV downloads, the dashboard JSON document and the gate that guards both.
 
-Exports are sorted in parallel; a download that must be one file is written by one task at the
-end, the only step whose width is fixed by the output format. JSON datasets are
+Exports are sorted and turned into text in parallel and kept on disk; a download that must be one file is
+then copied out by one task, the only step whose width is fixed by the output format. JSON datasets are
 dashboard-sized (bounded by months, checks or a top-k) and are serialised on the executors.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,12 +57,16 @@ def write_csv_file(df: DataFrame, folder: str, file_name: str) -> str:
     """
     spark = df.sparkSession
     staging = f"{folder}/.staging-{uuid.uuid4().hex[:8]}"
+    # Without the kept rows, the one writing task would also sort the whole export.
+    ready = csv_ready(df).persist(StorageLevel.DISK_ONLY)
+    ready.count()
     (
-        csv_ready(df).coalesce(1).write.mode("overwrite")
+        ready.coalesce(1).write.mode("overwrite")
         .option("header", True).option("quote", '"').option("escape", '"')
         .option("nullValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8").option("lineSep", "\n")
         .csv(staging)
     )
+    ready.unpersist()
     target = f"{folder}/{file_name}"
     _move_single_part(spark, staging, target, ".csv")
     return target

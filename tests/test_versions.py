@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from vintner.functions.columns import decimal_text, row_hash
-from vintner.operators import changes
+from vintner.operators import changes, versions
 from vintner.operators.versions import committed_rows, point_versions, vintages
 from vintner.plans.warehouse import rebuild
 
@@ -170,3 +170,12 @@ def test_only_exact_repeats_are_dropped_and_versions_in_between_left_out(spark):
     found = point_versions(committed).where(F.col("ref_period") == JAN).orderBy("batch_id").collect()
     assert [(r.batch_id, r.changed, r.is_latest, r.vintage_batch, r.first_batch) for r in found] == [
         (1, False, False, 1, 1), (3, True, False, 3, 1), (4, True, False, 4, 1), (6, False, True, 4, 1)]
+
+
+def test_a_longer_history_is_sorted_by_more_tasks(spark, monkeypatch):
+    rows = [obs(1, vid, JAN, float(vid)) for vid in range(40)]
+    observations, ledger, _ = frames(spark, rows, {1: "succeeded"})
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 2)
+    history = versions.committed_history(observations, ledger)
+    assert point_versions(history).rdd.getNumPartitions() == 20
+    assert history.count() == 40

@@ -8,10 +8,13 @@ is shuffled exactly once however many of these are asked.
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintner.functions.columns import month_index, row_hash, same_figure
+from vintner.functions.columns import row_hash, same_figure
 from vintner.operators.joins import broadcast_if_small
 
 POINT = ["vector_id", "ref_period"]
@@ -35,8 +38,20 @@ def effective_ledger(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "recorded_at")
 
 
-def sound_batches(observations: DataFrame, ledger: DataFrame) -> dict[int, bool]:
-    """Committed batches that hold rows and kept their key, and whether each may hold a row twice.
+# Rows of the history that one task sorts: about 100 MB of memory.
+ROWS_PER_TASK = 1_000_000
+
+
+@dataclass(frozen=True)
+class Landed:
+    """What a batch landed: its number of rows, and whether it may hold a point twice."""
+
+    rows: int
+    repeats: bool
+
+
+def sound_batches(observations: DataFrame, ledger: DataFrame) -> dict[int, Landed]:
+    """Committed batches that hold rows and kept their key, with what each landed.
 
     A batch is committed when the ledger says ``succeeded``. One that holds two differing rows for one point broke its
     key and does not count, as a failed load would not. Only batches that may hold a point twice are compared row by
@@ -44,8 +59,8 @@ def sound_batches(observations: DataFrame, ledger: DataFrame) -> dict[int, bool]
     """
     committed = [r["batch_id"] for r in committed_batch_ids(ledger).distinct().collect()]
     landed = observations.where(F.col("batch_id").isin(committed))
-    found = {r["batch_id"]: r["repeats"] for r in batch_repeats(landed).collect()}
-    if doubtful := [batch for batch, repeats in found.items() if repeats]:
+    found = landed_batches(landed)
+    if doubtful := [batch for batch, held in found.items() if held.repeats]:
         copies = differing_copies(landed.where(F.col("batch_id").isin(doubtful)), ["batch_id", *POINT])
         for row in copies.select("batch_id").distinct().collect():
             del found[row["batch_id"]]
@@ -57,17 +72,23 @@ def intact_batches(observations: DataFrame, ledger: DataFrame) -> DataFrame:
     return observations.sparkSession.createDataFrame([(b,) for b in sound_batches(observations, ledger)], "batch_id bigint")
 
 
+def landed_batches(observations: DataFrame) -> dict[int, Landed]:
+    """What every batch of the given rows landed: one entry per batch."""
+    return {r["batch_id"]: Landed(r["rows"], r["repeats"]) for r in batch_repeats(observations).collect()}
+
+
 def batch_repeats(observations: DataFrame) -> DataFrame:
-    """Every landed batch, with ``repeats``: false only where it surely holds each point once.
+    """Every landed batch with its ``rows``, and ``repeats``: false only where it surely holds each point once.
 
-    Months are noted as bits, so the rows of a series in a batch shrink to a few before they are shuffled. Fewer bits than
-    rows mean that a month is there twice, with the same day or another.
+    Spells of 28 days are noted as bits, so the rows of a series in a batch shrink to a few before they are shuffled. First
+    days of months never share a spell. Fewer bits than rows mean that a spell is there twice, with the same day or another.
     """
-    month = month_index("ref_period")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(month, F.lit(64)))
-    months = observations.groupBy("batch_id", "vector_id", F.floor(month / 64).alias("_span")).agg(
+    spell = F.expr("floor(unix_date(ref_period) / 28D)")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(spell, F.lit(64)).cast("int"))
+    spells = observations.groupBy("batch_id", "vector_id", F.floor(spell / 64).alias("_span")).agg(
         F.count(F.lit(1)).alias("_rows"), F.bit_or(bit).alias("_bits"))
-    return months.groupBy("batch_id").agg(F.max(F.col("_rows") > F.coalesce(F.bit_count("_bits"), F.lit(0))).alias("repeats"))
+    return spells.groupBy("batch_id").agg(
+        F.sum("_rows").alias("rows"), F.max(F.col("_rows") > F.coalesce(F.bit_count("_bits"), F.lit(0))).alias("repeats"))
 
 
 def differing_copies(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -84,19 +105,35 @@ def committed_rows(observations: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows_of(observations, sound_batches(observations, ledger))
 
 
-def rows_of(observations: DataFrame, batches: dict[int, bool]) -> DataFrame:
+def committed_history(observations: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The rows of ``committed_rows``, clustered by series for ``point_versions``."""
+    batches = sound_batches(observations, ledger)
+    return by_series(rows_of(observations, batches), batches)
+
+
+def by_series(rows: DataFrame, batches: dict[int, Landed]) -> DataFrame:
+    """Rows of the given batches clustered by series, over as many tasks as their number asks for.
+
+    The history compresses so well that a partition of the usual size in bytes holds far more rows than a task can sort in
+    memory.
+    """
+    tasks = math.ceil(sum(held.rows for held in batches.values()) / ROWS_PER_TASK)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), "vector_id")
+
+
+def rows_of(observations: DataFrame, batches: dict[int, Landed]) -> DataFrame:
     """The rows of the given batches, exact repeats once; only batches that may repeat rows are shuffled for that."""
-    once = observations.where(F.col("batch_id").isin([b for b, repeats in batches.items() if not repeats]))
-    repeated = [b for b, repeats in batches.items() if repeats]
+    once = observations.where(F.col("batch_id").isin([b for b, held in batches.items() if not held.repeats]))
+    repeated = [b for b, held in batches.items() if held.repeats]
     return once.unionByName(observations.where(F.col("batch_id").isin(repeated)).distinct()) if repeated else once
 
 
 def point_versions(committed: DataFrame) -> DataFrame:
     """The committed versions of every point that changed it, and its latest one, in batch order.
 
-    Versions in between repeat the one before them and are left out, before anything is derived from them. The rows are
-    clustered by series, which holds its months times its batches at most, so what follows per point or series needs no
-    other shuffle.
+    Versions in between repeat the one before them and are left out, before anything is derived from them. Rows that are
+    clustered by series (see ``committed_history``) stay so: a series holds its months times its batches at most, and what
+    follows per point or series needs no other shuffle.
 
     Added columns:
 
@@ -115,7 +152,7 @@ def point_versions(committed: DataFrame) -> DataFrame:
     before_here = w.rowsBetween(Window.unboundedPreceding, -1)
     later = F.col("_prev_batch").isNotNull()
     tracked = (
-        committed.repartition("vector_id")
+        committed
         .withColumn("_prev_batch", F.lag("batch_id").over(w))
         .withColumn("prev_value", F.lag("value").over(w))
         .withColumn("_prev_status", F.lag("status_code").over(w))

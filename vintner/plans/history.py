@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from vintner.functions.columns import date_key, is_month_start, key_text, month_index, round_half_away
 from vintner.operators.joins import broadcast_if_small
-from vintner.operators.versions import POINT, batch_repeats, effective_ledger, intact_batches, rows_of, snapshot_as_of, vintages
+from vintner.operators.versions import (
+    POINT, batch_repeats, by_series, effective_ledger, intact_batches, landed_batches, rows_of, snapshot_as_of, vintages,
+)
 
 
 def as_of_snapshot(committed: DataFrame, ledger: DataFrame, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
@@ -261,8 +263,8 @@ def scale_breaks(observations: DataFrame, ledger: DataFrame, factor: float = 3.0
     and series decides, so a single odd month does not count.
     """
     intact = broadcast_if_small(intact_batches(observations, ledger).select("batch_id", F.lit(True).alias("committed")))
-    landed = {r["batch_id"]: r["repeats"] for r in batch_repeats(observations).where("batch_id is not null").collect()}
-    rows = rows_of(observations, landed).repartition("vector_id").join(intact, "batch_id", "left")
+    landed = landed_batches(observations.where("batch_id is not null"))
+    rows = by_series(rows_of(observations, landed), landed).join(intact, "batch_id", "left")
     earlier = Window.partitionBy(*POINT).orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -1)
     known = F.last(F.when(F.col("committed"), F.struct("value")), ignorenulls=True).over(earlier)
     ratios = rows.withColumn("known", known).where((F.col("known.value") != 0) & F.col("value").isNotNull())

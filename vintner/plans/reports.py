@@ -377,17 +377,15 @@ SERIES_LABELS = ["geography", "indicator", "industry"]
 def record_extremes(ms: DataFrame) -> DataFrame:
     """Per series: the record low and high published values and the first month each was reached.
 
-    One aggregate per series with map-side combining; ties go to the earliest month.
+    The first month of every value a series had comes first, then the extremes of those. Both aggregates hold plain numbers
+    and dates, so rows are combined as they come, without sorting them; ties go to the earliest month.
     """
-    known = ms.where(F.col("value").isNotNull())
-    epoch_days = F.datediff("month_start", F.lit("1970-01-01").cast("date"))
-    low = F.min(F.struct(F.col("value").alias("v"), F.col("month_start").alias("m")))
-    high = F.max(F.struct(F.col("value").alias("v"), (-epoch_days).alias("d")))
-    return known.groupBy(*SERIES_LABELS).agg(low.alias("_low"), high.alias("_high"), F.count(F.lit(1)).alias("months")).select(
-        *SERIES_LABELS, F.col("_low.v").alias("record_low"), F.col("_low.m").alias("record_low_month"),
-        F.col("_high.v").alias("record_high"),
-        F.date_add(F.lit("1970-01-01").cast("date"), -F.col("_high.d")).alias("record_high_month"),
-        "months",
+    values = ms.where(F.col("value").isNotNull()).groupBy(*SERIES_LABELS, "value").agg(
+        F.min("month_start").alias("first_month"), F.count(F.lit(1)).alias("months"))
+    return values.groupBy(*SERIES_LABELS).agg(
+        F.min("value").alias("record_low"), F.min_by("first_month", "value").alias("record_low_month"),
+        F.max("value").alias("record_high"), F.max_by("first_month", "value").alias("record_high_month"),
+        F.sum("months").alias("months"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vintner.functions.columns import date_key, is_month_start
 from vintner.operators.changes import DIMENSION_KEYS, FACT_COLUMNS, FACT_KEY, catalogue_keys
 from vintner.operators.dimensions import month_spine
-from vintner.operators.versions import POINT, SUCCEEDED, rows_of, sound_batches
+from vintner.operators.versions import POINT, SUCCEEDED, by_series, rows_of, sound_batches
 from vintner.plans.load import Warehouse
 from vintner.plans.warehouse import point_changes, replayed_fact, replayed_revisions
 
@@ -44,7 +44,7 @@ def retract_batch(wh: Warehouse, batch_id: int) -> DataFrame:
     remaining = remaining.where(F.col("batch_id").isin(list(intact)))
 
     points = landed.where(F.col("batch_id") == batch_id).select(*POINT).distinct()
-    versions = rows_of(landed.join(points, POINT, "left_semi"), intact)
+    versions = by_series(rows_of(landed.join(points, POINT, "left_semi"), intact), intact)
     # A series that has left the catalogue keeps its facts, so it keeps their dimension keys too.
     listed = catalogue_keys(before.catalogue, before.dim_geography, before.dim_indicator, before.dim_industry)
     unlisted = before.fact.select("vector_id", *DIMENSION_KEYS).join(listed, "vector_id", "left_anti").dropDuplicates(["vector_id"])

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
-from vintner.plans import publish
+from vintner.plans import publish, reports
 
 
 def test_csv_keeps_blanks_quotes_and_line_breaks(spark):
@@ -30,3 +31,12 @@ def test_a_download_is_sorted_by_many_tasks_and_keeps_its_order(spark):
         found = list(csv.DictReader(lines))
     assert [int(row["n"]) for row in found] == list(range(5000))
     assert len({row["part"] for row in found}) > 1
+
+
+def test_the_headline_series_is_shuffled_before_it_is_sorted(spark, capsys):
+    rows = [(dt.date(2026, m, 1), "Here", "Employment", "All industries", float(m)) for m in (3, 1, 2)]
+    ms = spark.createDataFrame(rows, "month_start date, geography string, indicator string, industry string, value double")
+    found = reports.headline_series(ms, "Here")
+    assert [tuple(r) for r in found.collect()] == [("2026-01", 1.0), ("2026-02", 2.0), ("2026-03", 3.0)]
+    found.explain()
+    assert "REPARTITION_BY_COL" in capsys.readouterr().out

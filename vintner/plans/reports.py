@@ -74,7 +74,8 @@ def headline_series(ms: DataFrame, geography: str = FOCUS, indicator: str = EMPL
     return (
         ms.where((F.col("geography") == geography) & (F.col("indicator") == indicator)
                  & (F.col("industry") == F.lit(TOTAL_INDUSTRY)))
-        .orderBy("month_start")
+        # Sorting looks at its input twice; a shuffle of the few rows that are left keeps it from replaying the history twice.
+        .repartition("month_start").orderBy("month_start")
         .select(year_month("month_start").alias("month"), "value")
     )
 

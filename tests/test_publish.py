@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from vintner.plans import publish, reports
+from vintner.plans import archive, publish, reports
 
 
 def test_csv_keeps_blanks_quotes_and_line_breaks(spark):
@@ -40,3 +40,15 @@ def test_the_headline_series_is_shuffled_before_it_is_sorted(spark, capsys):
     assert [tuple(r) for r in found.collect()] == [("2026-01", 1.0), ("2026-02", 2.0), ("2026-03", 3.0)]
     found.explain()
     assert "REPARTITION_BY_COL" in capsys.readouterr().out
+
+
+def test_stretches_of_equal_versions_are_combined_without_another_sort(spark, capsys):
+    versions = "value double, decimals int, scalar_factor_code int, symbol_code int, status_code int, release_time timestamp_ntz"
+    day = dt.date(2026, 1, 1)
+    rows = [(batch, 1, day, value, 1, 3, 0, 0, None) for batch, value in ((1, 5.0), (2, 5.0), (3, 6.0))]
+    committed = spark.createDataFrame(rows, f"batch_id bigint, vector_id bigint, ref_period date, {versions}")
+    sequence = spark.createDataFrame([(b, b) for b in (1, 2, 3)], "batch_id bigint, place int")
+    found = archive.compact_history(committed, sequence)
+    assert sorted((r.from_batch, r.to_batch, r.value) for r in found.collect()) == [(1, 2, 5.0), (3, 3, 6.0)]
+    found.explain()
+    assert "SortAggregate" not in capsys.readouterr().out

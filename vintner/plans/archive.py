@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintner.operators.joins import broadcast_if_small
-from vintner.operators.versions import POINT, committed_rows, effective_ledger, intact_batches
+from vintner.operators.versions import POINT, by_series, effective_ledger, intact_batches, rows_of, sound_batches
 from vintner.plans.warehouse import Star
 
 VERSION_COLUMNS = ["value", "decimals", "scalar_factor_code", "symbol_code", "status_code", "release_time"]
@@ -21,8 +21,8 @@ def batch_sequence(observations: DataFrame, ledger: DataFrame) -> DataFrame:
 def compact_history(committed: DataFrame, sequence: DataFrame) -> DataFrame:
     """Stretches of neighbouring batches that hold a point with the same version.
 
-    Every landed column counts. A batch of the sequence without the point ends a stretch. The rows are
-    shuffled once, by point.
+    Every landed column counts. A batch of the sequence without the point ends a stretch. Rows clustered by series stay where
+    they are.
     """
     order = Window.partitionBy(*POINT).orderBy("batch_id")
     placed = committed.join(broadcast_if_small(sequence), "batch_id")
@@ -32,8 +32,8 @@ def compact_history(committed: DataFrame, sequence: DataFrame) -> DataFrame:
         "_stretch", F.count(F.when(F.col("_starts"), F.lit(1))).over(order))
     # Which of a stretch's versions is taken makes no difference: they are equal.
     return stretches.groupBy(*POINT, "_stretch").agg(
-        F.min("batch_id").alias("from_batch"), F.max("batch_id").alias("to_batch"), F.first(version).alias("_version"),
-    ).select(*POINT, "from_batch", "to_batch", "_version.*")
+        F.min("batch_id").alias("from_batch"), F.max("batch_id").alias("to_batch"), *[F.first(c).alias(c) for c in VERSION_COLUMNS],
+    ).select(*POINT, "from_batch", "to_batch", *VERSION_COLUMNS)
 
 
 def restored_history(archive: DataFrame, sequence: DataFrame) -> DataFrame:
@@ -60,8 +60,9 @@ def write_archive(observations: DataFrame, ledger: DataFrame, folder: str) -> Da
     spark = observations.sparkSession
     batch_sequence(observations, ledger).write.parquet(f"{folder}/sequence")
     sequence = spark.read.parquet(f"{folder}/sequence")
-    committed = committed_rows(observations, ledger).select("batch_id", *POINT, *VERSION_COLUMNS)
-    compact_history(committed, sequence).write.parquet(f"{folder}/stretches")
+    batches = sound_batches(observations, ledger)
+    committed = rows_of(observations, batches).select("batch_id", *POINT, *VERSION_COLUMNS)
+    compact_history(by_series(committed, batches), sequence).write.parquet(f"{folder}/stretches")
     archive = spark.read.parquet(f"{folder}/stretches")
     if fingerprint(restored_history(archive, sequence)) != fingerprint(committed):
         raise RuntimeError(f"the archive in {folder} does not restore the landed history")

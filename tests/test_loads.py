@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from vintner.functions.columns import row_hash
 from vintner.operators import changes
 from vintner.plans import load, publish, quality, reports, retraction
 from vintner.plans.warehouse import FACT_SCHEMA, rebuild
@@ -257,3 +258,23 @@ def test_a_merge_broadcasts_neither_the_fact_nor_the_batch(spark, capsys):
     compared.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert [tuple(r) for r in compared.groupBy("change").count().collect()] == [("unchanged", 1000)]
+
+
+def test_a_merge_reads_figures_and_hashes_only_its_result(spark, capsys):
+    # Made-up figures: series 1 is revised, series 2 stays, series 3 is new.
+    folder = tempfile.mkdtemp(prefix="merge-")
+    keys = spark.range(1, 4).select(F.col("id").alias("vector_id"), *[F.lit(1).alias(k) for k in changes.DIMENSION_KEYS])
+
+    def batch(values):
+        rows = [(vid, dt.date(2026, 1, 1), value, 0, None, None) for vid, value in values.items()]
+        staged = spark.createDataFrame(rows, "vector_id long, ref_period date, value double, status_code int, symbol_code int, "
+                                             "release_time timestamp_ntz")
+        return changes.conform(staged.withColumn("row_hash", row_hash()), keys)
+
+    changes.merge_facts(spark.createDataFrame([], FACT_SCHEMA), batch({1: 1.0, 2: None}), 1).write.parquet(f"{folder}/fact")
+    merged = changes.merge_facts(spark.read.parquet(f"{folder}/fact"), batch({1: 2.0, 2: None, 3: 3.0}), 2)
+    merged.explain()
+    assert "row_hash:string" not in capsys.readouterr().out
+    assert {(r.vector_id, r.value, r.first_loaded_batch, r.last_changed_batch) for r in merged.collect()} == {
+        (1, 2.0, 1, 2), (2, None, 1, 1), (3, 3.0, 2, 2)}
+    assert merged.where(F.col("row_hash") == row_hash()).count() == 3

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintner.functions.columns import date_key, is_month_start
+from vintner.functions.columns import date_key, is_month_start, row_hash, same_figure
 
 FACT_KEY = ["vector_id", "date_key"]
 DIMENSION_KEYS = ["geography_key", "indicator_key", "industry_key"]
-MEASURES = ["value", "status_code", "symbol_code", "release_time", "row_hash"]
+FIGURES = ["value", "status_code", "symbol_code", "release_time"]
+MEASURES = [*FIGURES, "row_hash"]
 CONFORMED_COLUMNS = FACT_KEY + DIMENSION_KEYS + MEASURES
 FACT_COLUMNS = CONFORMED_COLUMNS + ["first_loaded_batch", "last_changed_batch"]
 REVISION_COLUMNS = [
@@ -60,13 +61,17 @@ def compare_to_fact(fact: DataFrame, conformed: DataFrame, how: str = "full_oute
     (equal hashes, whatever the release times) or ``kept`` (key only in the fact). Fact columns keep
     their names; incoming ones are prefixed ``in_``. A ``right_outer`` join leaves out the ``kept`` rows. Neither side is
     ever broadcast, however few bytes it takes up in storage.
+
+    Hashes do not compress and would be most of what is shuffled, so the figures that they are made of are compared.
     """
-    incoming = conformed.select(*FACT_KEY, *[F.col(c).alias(f"in_{c}") for c in DIMENSION_KEYS + MEASURES])
-    joined = fact.join(incoming.hint("merge"), FACT_KEY, how)
+    incoming = conformed.select(*FACT_KEY, *[F.col(c).alias(f"in_{c}") for c in DIMENSION_KEYS + FIGURES])
+    joined = fact.drop("row_hash").join(incoming.hint("merge"), FACT_KEY, how)
+    same = same_figure("value", "in_value") & F.col("status_code").eqNullSafe(F.col("in_status_code")) & F.col(
+        "symbol_code").eqNullSafe(F.col("in_symbol_code"))
     change = (
-        F.when(F.col("row_hash").isNull(), F.lit("inserted"))
-        .when(F.col("in_row_hash").isNull(), F.lit("kept"))
-        .when(F.col("row_hash") != F.col("in_row_hash"), F.lit("revised"))
+        F.when(F.col(DIMENSION_KEYS[0]).isNull(), F.lit("inserted"))
+        .when(F.col(f"in_{DIMENSION_KEYS[0]}").isNull(), F.lit("kept"))
+        .when(~same, F.lit("revised"))
         .otherwise(F.lit("unchanged"))
     )
     return joined.withColumn("change", change)
@@ -84,11 +89,11 @@ def merged_fact(compared: DataFrame, batch_id: int) -> DataFrame:
     cols = [F.col(k) for k in FACT_KEY]
     for c in DIMENSION_KEYS:
         cols.append(F.when(inserted, F.col(f"in_{c}")).otherwise(F.col(c)).alias(c))
-    for c in MEASURES:
+    for c in FIGURES:
         cols.append(F.when(inserted | revised, F.col(f"in_{c}")).otherwise(F.col(c)).alias(c))
     cols.append(F.when(inserted, n).otherwise(F.col("first_loaded_batch")).alias("first_loaded_batch"))
     cols.append(F.when(inserted | revised, n).otherwise(F.col("last_changed_batch")).alias("last_changed_batch"))
-    return compared.select(*cols)
+    return compared.select(*cols).withColumn("row_hash", row_hash()).select(*FACT_COLUMNS)
 
 
 def revisions_of(compared: DataFrame, batch_id: int) -> DataFrame:

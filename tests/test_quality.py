@@ -214,3 +214,15 @@ def test_the_dashboard_document_reads_back(spark):
 def test_versions_of_broken_batches_do_not_count(landed):
     latest = point_versions(committed_rows(*landed)).where("is_latest and vector_id = 1").first()
     assert (latest.batch_id, latest.value) == (6, 5.0)
+
+
+def test_revision_chains_come_from_one_pass_over_the_versions(spark, capsys):
+    # Made-up figures: series 1 returns to its first value, series 2 does not, series 3 is revised once, series 4 is not listed.
+    values = {1: (1.0, 2.0, 1.0), 2: (1.0, 2.0, 3.0), 3: (1.0, 1.0, 2.0), 4: (1.0, 2.0, 1.0)}
+    rows = [(batch, vid, dt.date(2026, 1, 1), value, 0, 0, None) for vid, held in values.items() for batch, value in enumerate(held, 1)]
+    committed = spark.createDataFrame(rows, "batch_id long, vector_id long, ref_period date, value double, status_code int, "
+                                            "symbol_code int, release_time timestamp_ntz")
+    found = history.revision_chains(point_versions(committed), spark.range(1, 4).withColumnRenamed("id", "vector_id"))
+    found.explain()
+    assert capsys.readouterr().out.count("ExistingRDD[batch_id") == 1
+    assert sorted(map(tuple, found.collect())) == [(1, 202601, 2, 2, 3, True), (2, 202601, 2, 2, 3, False)]

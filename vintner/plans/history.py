@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintner.functions.columns import date_key, is_month_start, key_text, month_index, round_half_away
+from vintner.functions.columns import date_key, is_month_start, key_text, month_index, round_half_away, row_hash
 from vintner.operators.joins import broadcast_if_small
 from vintner.operators.versions import (
     POINT, batch_repeats, by_series, effective_ledger, intact_batches, landed_batches, rows_of, snapshot_as_of, vintages,
@@ -80,21 +80,22 @@ def suppression_events(versions: DataFrame) -> DataFrame:
         *POINT, "batch_id", "event", F.col("prev_value").alias("value_before"), F.col("value").alias("value_after"))
 
 
-def revision_chains(revisions: DataFrame, versions: DataFrame) -> DataFrame:
-    """Fact keys revised at least twice, flagged when a published version came back (A to B to A)."""
-    chains = revisions.groupBy("vector_id", "date_key").agg(
-        F.count(F.lit(1)).alias("revisions"),
-        F.min("batch_id").alias("first_revision_batch"),
-        F.max("batch_id").alias("last_revision_batch"),
-    ).where(F.col("revisions") >= 2)
-    returned = (
-        versions.where(F.col("starts_vintage") & is_month_start("ref_period"))
-        .groupBy("vector_id", date_key("ref_period").alias("date_key"))
-        .agg((F.count(F.lit(1)) > F.size(F.collect_set("row_hash"))).alias("returned"))
-    )
-    return chains.join(returned, ["vector_id", "date_key"], "left").select(
-        "vector_id", "date_key", F.col("revisions").cast("long"), "first_revision_batch", "last_revision_batch",
-        F.coalesce("returned", F.lit(False)).alias("returned"),
+def revision_chains(versions: DataFrame, series: DataFrame) -> DataFrame:
+    """Fact keys revised at least twice, flagged when a published version came back (A to B to A).
+
+    ``series`` holds the ids whose points reach the fact; the revisions of these points are their changed versions. Few
+    points are revised twice, so the others are left out, in the order the versions have anyway, before anything is hashed.
+    """
+    revisions = F.count(F.when(F.col("changed"), F.lit(1)))
+    batch = F.when(F.col("changed"), F.col("batch_id"))
+    return (
+        versions.drop("row_hash").where(F.col("starts_vintage") & is_month_start("ref_period"))
+        .withColumn("_revisions", revisions.over(Window.partitionBy(*POINT))).where("_revisions >= 2")
+        .withColumn("row_hash", row_hash())
+        .join(series.select("vector_id"), "vector_id", "left_semi")
+        .groupBy("vector_id", date_key("ref_period").alias("date_key")).agg(
+            revisions.alias("revisions"), F.min(batch).alias("first_revision_batch"), F.max(batch).alias("last_revision_batch"),
+            (F.count(F.lit(1)) > F.size(F.collect_set("row_hash"))).alias("returned"))
     )
 
 

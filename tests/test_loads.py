@@ -278,3 +278,11 @@ def test_a_merge_reads_figures_and_hashes_only_its_result(spark, capsys):
     assert {(r.vector_id, r.value, r.first_loaded_batch, r.last_changed_batch) for r in merged.collect()} == {
         (1, 2.0, 1, 2), (2, None, 1, 1), (3, 3.0, 2, 2)}
     assert merged.where(F.col("row_hash") == row_hash()).count() == 3
+
+
+def test_objects_are_parsed_once_however_their_points_are_read(spark, capsys):
+    data = spark.createDataFrame(fetch_rows(spark, 1), DATA_SCHEMA)
+    points = responses.flatten_points(responses.unwrap_responses(data))
+    points.explain()
+    assert "from_json" not in capsys.readouterr().out
+    assert points.count() == 9

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintner.functions.columns import is_month_start
+from vintner.session import run_folder
 
 SUCCESS = "SUCCESS"
 
@@ -105,14 +106,15 @@ def points_with_problems(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _clustered_points(envelopes: DataFrame) -> DataFrame:
-    """Points with problem flags, parsed once and hash-partitioned by (fetch, series).
+def parsed_once(points: DataFrame) -> DataFrame:
+    """Parsed points written to a new folder and read back.
 
-    The failure check and the points read the same exchange, so the JSON is parsed once; the
-    partitioning is the one newest-period trimming needs, and a fetch holding most rows still
-    spreads over its series.
+    Parsing the objects costs far more than anything done with their points, and each reader asks for other columns, so
+    that Spark would parse the objects anew for every one of them.
     """
-    return points_with_problems(envelopes).repartition("fetch_id", "vector_id")
+    folder = run_folder(points.sparkSession, "parsed-points")
+    points.write.parquet(folder)
+    return points.sparkSession.read.parquet(folder)
 
 
 def flatten_points(envelopes: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def flatten_points(envelopes: DataFrame) -> DataFrame:
     whole fetch, which then gives no rows. Absent optional keys give NULL; unknown keys are ignored;
     any day of month is kept; repeated envelopes give repeated rows.
     """
-    points = _clustered_points(envelopes)
+    points = parsed_once(points_with_problems(envelopes))
     failed = points.where("problem").select("fetch_id").distinct()
     # One row per failed fetch, so it is broadcast and the points stay where they are.
     return (

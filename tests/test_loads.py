@@ -286,3 +286,11 @@ def test_objects_are_parsed_once_however_their_points_are_read(spark, capsys):
     points.explain()
     assert "from_json" not in capsys.readouterr().out
     assert points.count() == 9
+
+
+def test_every_reason_for_quarantine_reads_the_same_parsed_points(spark, capsys):
+    data = spark.createDataFrame(fetch_rows(spark, 1), DATA_SCHEMA)
+    found = responses.quarantine_invalid_points(data, definitions(spark))
+    found.explain()
+    assert "from_json" not in capsys.readouterr().out
+    assert found.count() == 0

@@ -177,8 +177,7 @@ def quarantine_invalid_points(responses: DataFrame, catalogue_ids: DataFrame) ->
     bad = bad_envelopes(responses).select(
         "fetch_id", "vector_id", null_date.alias("ref_period"), F.lit("bad_status").alias("reason"))
     good = responses.where(F.col("status").eqNullSafe(F.lit(SUCCESS)))
-    # Parsed once and clustered by (fetch, requested id); every reason below reads this exchange.
-    rows = (
+    rows = parsed_once(
         _parsed(good)
         .select("fetch_id", F.col("requested_id").alias("vector_id"),
                 F.coalesce(F.size("o.vectorDataPoint"), F.lit(-1)).alias("n_points"),
@@ -188,7 +187,6 @@ def quarantine_invalid_points(responses: DataFrame, catalogue_ids: DataFrame) ->
             F.call_function("try_to_date", F.col("p").getItem(PERIOD_KEY), F.lit(PERIOD_FORMAT)).alias("ref_period"),
             F.coalesce(F.map_contains_key("p", VALUE_KEY), F.lit(False)).alias("has_value"),
         )
-        .repartition("fetch_id", "vector_id")
     )
     empty = rows.where(F.col("n_points") <= 0).select(
         "fetch_id", "vector_id", null_date.alias("ref_period"), F.lit("no_points").alias("reason"))

@@ -294,3 +294,11 @@ def test_every_reason_for_quarantine_reads_the_same_parsed_points(spark, capsys)
     found.explain()
     assert "from_json" not in capsys.readouterr().out
     assert found.count() == 0
+
+
+def test_the_newest_periods_are_dealt_out_once(spark, capsys):
+    data = spark.createDataFrame(fetch_rows(spark, 1), DATA_SCHEMA)
+    points = responses.flatten_points(responses.unwrap_responses(data))
+    responses.latest_n_periods(points, definitions(spark), 1).explain()
+    plan = capsys.readouterr().out
+    assert "from_json" not in plan and "REPARTITION_BY_COL" not in plan

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from vintner.operators import versions
 from vintner.operators.versions import committed_rows, intact_batches, point_versions
 from vintner.plans import archive, catalogue, history, load, publish, quality
 from vintner.plans.warehouse import FACT_SCHEMA, REVISION_SCHEMA, Star, rebuild
@@ -226,3 +227,10 @@ def test_revision_chains_come_from_one_pass_over_the_versions(spark, capsys):
     found.explain()
     assert capsys.readouterr().out.count("ExistingRDD[batch_id") == 1
     assert sorted(map(tuple, found.collect())) == [(1, 202601, 2, 2, 3, True), (2, 202601, 2, 2, 3, False)]
+
+
+def test_the_history_is_searched_for_repeats_once(landed, monkeypatch):
+    asked = []
+    monkeypatch.setattr(versions, "batch_repeats", lambda rows, real=versions.batch_repeats: asked.append(1) or real(rows))
+    history.scale_breaks(*landed[:2])
+    assert len(asked) == 1

@@ -50,16 +50,17 @@ class Landed:
     repeats: bool
 
 
-def sound_batches(observations: DataFrame, ledger: DataFrame) -> dict[int, Landed]:
+def sound_batches(observations: DataFrame, ledger: DataFrame, known: dict[int, Landed] | None = None) -> dict[int, Landed]:
     """Committed batches that hold rows and kept their key, with what each landed.
 
     A batch is committed when the ledger says ``succeeded``. One that holds two differing rows for one point broke its
     key and does not count, as a failed load would not. Only batches that may hold a point twice are compared row by
-    row. The result has one number per ledger entry, by which later reads of the history choose their rows.
+    row. The result has one number per ledger entry, by which later reads of the history choose their rows. ``known`` is
+    what ``landed_batches`` gave for all batches, where that was asked already.
     """
     committed = [r["batch_id"] for r in committed_batch_ids(ledger).distinct().collect()]
     landed = observations.where(F.col("batch_id").isin(committed))
-    found = landed_batches(landed)
+    found = landed_batches(landed) if known is None else {b: known[b] for b in committed if b in known}
     if doubtful := [batch for batch, held in found.items() if held.repeats]:
         copies = differing_copies(landed.where(F.col("batch_id").isin(doubtful)), ["batch_id", *POINT])
         for row in copies.select("batch_id").distinct().collect():

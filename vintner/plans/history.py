@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vintner.functions.columns import date_key, is_month_start, key_text, month_index, round_half_away, row_hash
 from vintner.operators.joins import broadcast_if_small
 from vintner.operators.versions import (
-    POINT, batch_repeats, by_series, effective_ledger, intact_batches, landed_batches, rows_of, snapshot_as_of, vintages,
+    POINT, batch_repeats, by_series, effective_ledger, landed_batches, rows_of, snapshot_as_of, sound_batches, vintages,
 )
 
 
@@ -263,15 +263,18 @@ def scale_breaks(observations: DataFrame, ledger: DataFrame, factor: float = 3.0
     a running lookup over each point's rows in batch order, without pairing versions. The median ratio per batch
     and series decides, so a single odd month does not count.
     """
-    intact = broadcast_if_small(intact_batches(observations, ledger).select("batch_id", F.lit(True).alias("committed")))
     landed = landed_batches(observations.where("batch_id is not null"))
-    rows = by_series(rows_of(observations, landed), landed).join(intact, "batch_id", "left")
+    intact = observations.sparkSession.createDataFrame(
+        [(b, True) for b in sound_batches(observations, ledger, landed)], "batch_id bigint, committed boolean")
+    rows = by_series(rows_of(observations, landed), landed).join(F.broadcast(intact), "batch_id", "left")
     earlier = Window.partitionBy(*POINT).orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -1)
     known = F.last(F.when(F.col("committed"), F.struct("value")), ignorenulls=True).over(earlier)
     ratios = rows.withColumn("known", known).where((F.col("known.value") != 0) & F.col("value").isNotNull())
-    typical = ratios.groupBy("batch_id", "vector_id").agg(
-        F.count(F.lit(1)).alias("compared"), F.median(F.col("value") / F.col("known.value")).alias("typical_ratio"),
-        F.coalesce(F.first("committed"), F.lit(False)).alias("committed"))
+    # Most figures stay as they were. Equal ratios are counted first, so that the median has few values to gather.
+    counted = ratios.groupBy("batch_id", "vector_id", F.coalesce("committed", F.lit(False)).alias("committed"),
+                             (F.col("value") / F.col("known.value")).alias("ratio")).agg(F.count(F.lit(1)).alias("n"))
+    typical = counted.groupBy("batch_id", "vector_id", "committed").agg(
+        F.sum("n").alias("compared"), F.percentile("ratio", 0.5, F.col("n")).alias("typical_ratio"))
     return typical.where((F.col("typical_ratio") > factor) | (F.col("typical_ratio") < 1 / factor)).select(
         "batch_id", "vector_id", "compared", "typical_ratio", "committed")
 

@@ -8,7 +8,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from vintner.plans import archive, publish, reports
+from vintner import jobs
+from vintner.plans import archive, load, publish, quality, reports
 
 
 def test_csv_keeps_blanks_quotes_and_line_breaks(spark):
@@ -52,3 +53,10 @@ def test_stretches_of_equal_versions_are_combined_without_another_sort(spark, ca
     assert sorted((r.from_batch, r.to_batch, r.value) for r in found.collect()) == [(1, 2, 5.0), (3, 3, 6.0)]
     found.explain()
     assert "SortAggregate" not in capsys.readouterr().out
+
+
+def test_publishing_runs_the_checks_once(spark, small, monkeypatch):
+    asked = []
+    monkeypatch.setattr(quality, "check_summary", lambda *a, real=quality.check_summary, **k: asked.append(1) or real(*a, **k))
+    assert {r.name for r in jobs.publish_dashboard_data(spark, small).select("name").collect()} >= {"checks", "rates", "revisions.csv"}
+    assert len(asked) == 1

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintner.functions.columns import date_key, is_month_start, key_text, month_index, round_half_away, row_hash
-from vintner.operators.joins import broadcast_if_small
 from vintner.operators.versions import (
     POINT, batch_repeats, by_series, effective_ledger, landed_batches, rows_of, snapshot_as_of, sound_batches, vintages,
 )

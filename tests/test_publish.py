@@ -60,3 +60,12 @@ def test_publishing_runs_the_checks_once(spark, small, monkeypatch):
     monkeypatch.setattr(quality, "check_summary", lambda *a, real=quality.check_summary, **k: asked.append(1) or real(*a, **k))
     assert {r.name for r in jobs.publish_dashboard_data(spark, small).select("name").collect()} >= {"checks", "rates", "revisions.csv"}
     assert len(asked) == 1
+
+
+def test_the_json_files_and_the_load_share_one_rebuilt_star(spark, small, monkeypatch):
+    asked = []
+    for module in (jobs, load):
+        monkeypatch.setattr(module, "rebuild", lambda *a, real=module.rebuild, **k: asked.append(1) or real(*a, **k))
+    monkeypatch.setattr(load, "incremental_load", lambda wh, *_: wh.ledger())
+    assert {r.dataset for r in jobs.write_json(spark, small).collect()} >= {"rates", "checks", "summary"}
+    assert len(asked) == 1

@@ -179,3 +179,11 @@ def test_a_longer_history_is_sorted_by_more_tasks(spark, monkeypatch):
     history = versions.committed_history(observations, ledger)
     assert point_versions(history).rdd.getNumPartitions() == 20
     assert history.count() == 40
+
+
+def test_repeated_rows_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 10)
+    rows = [obs(1, vid, JAN, 1.0) for vid in range(200)] * 2
+    observations, ledger, _ = frames(spark, rows, {1: "succeeded"})
+    parts = committed_rows(observations, ledger).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 200 and max(r["count"] for r in parts) < 40

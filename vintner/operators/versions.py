@@ -9,6 +9,7 @@ is shuffled exactly once however many of these are asked.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -62,7 +63,9 @@ def sound_batches(observations: DataFrame, ledger: DataFrame, known: dict[int, L
     landed = observations.where(F.col("batch_id").isin(committed))
     found = landed_batches(landed) if known is None else {b: known[b] for b in committed if b in known}
     if doubtful := [batch for batch, held in found.items() if held.repeats]:
-        copies = differing_copies(landed.where(F.col("batch_id").isin(doubtful)), ["batch_id", *POINT])
+        key = ["batch_id", *POINT]
+        rows = landed.where(F.col("batch_id").isin(doubtful))
+        copies = differing_copies(rows.repartition(tasks_for(rows, found, doubtful), *key), key)
         for row in copies.select("batch_id").distinct().collect():
             del found[row["batch_id"]]
     return found
@@ -93,12 +96,12 @@ def batch_repeats(observations: DataFrame) -> DataFrame:
 
 
 def differing_copies(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Keys held by rows that differ in any other column, NULLs compared as values."""
+    """Keys held by rows that differ in any other column, NULLs compared as values; the rows come clustered by key."""
     others = [c for c in rows.columns if c not in key]
     differs = F.lit(False)
     for c in others:
         differs = differs | ~F.min(c).eqNullSafe(F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1))))
-    return rows.repartition(*key).groupBy(*key).agg(differs.alias("_differs")).where("_differs").drop("_differs")
+    return rows.groupBy(*key).agg(differs.alias("_differs")).where("_differs").drop("_differs")
 
 
 def committed_rows(observations: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -112,21 +115,29 @@ def committed_history(observations: DataFrame, ledger: DataFrame) -> DataFrame:
     return by_series(rows_of(observations, batches), batches)
 
 
-def by_series(rows: DataFrame, batches: dict[int, Landed]) -> DataFrame:
-    """Rows of the given batches clustered by series, over as many tasks as their number asks for.
+def tasks_for(rows: DataFrame, batches: dict[int, Landed], chosen: Iterable[int]) -> int:
+    """Over how many tasks to deal the rows of the ``chosen`` batches.
 
-    The history compresses so well that a partition of the usual size in bytes holds far more rows than a task can sort in
-    memory.
+    The history compresses so well that a partition of the usual size in bytes holds far more rows than a task can sort or
+    compare in memory, so their number decides.
     """
-    tasks = math.ceil(sum(held.rows for held in batches.values()) / ROWS_PER_TASK)
-    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), "vector_id")
+    tasks = math.ceil(sum(batches[batch].rows for batch in chosen) / ROWS_PER_TASK)
+    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def by_series(rows: DataFrame, batches: dict[int, Landed]) -> DataFrame:
+    """Rows of the given batches clustered by series, over as many tasks as their number asks for."""
+    return rows.repartition(tasks_for(rows, batches, batches), "vector_id")
 
 
 def rows_of(observations: DataFrame, batches: dict[int, Landed]) -> DataFrame:
     """The rows of the given batches, exact repeats once; only batches that may repeat rows are shuffled for that."""
     once = observations.where(F.col("batch_id").isin([b for b, held in batches.items() if not held.repeats]))
     repeated = [b for b, held in batches.items() if held.repeats]
-    return once.unionByName(observations.where(F.col("batch_id").isin(repeated)).distinct()) if repeated else once
+    if not repeated:
+        return once
+    copies = observations.where(F.col("batch_id").isin(repeated))
+    return once.unionByName(copies.repartition(tasks_for(copies, batches, repeated), "batch_id", *POINT).distinct())
 
 
 def point_versions(committed: DataFrame) -> DataFrame:

@@ -231,6 +231,8 @@ def test_a_retracted_batch_leaves_what_the_others_give(spark):
     run(spark, wh, [r for f in fetches for r in f])
     changed = {(r.vector_id, r.date_key): tuple(r)[2:] for r in retraction.retract_batch(wh, 2).collect()}
     assert changed == {(vid, 202501): ("removed", 1.0, None, 2, None, 2, None) for vid in SERIES}
+    # Of the points that batch 2 landed, those that it repeated are left alone.
+    assert {r.ref_period.isoformat() for r in spark.read.parquet(wh.path("staging/replayed_of=*")).collect()} == {"2026-08-01"}
     rebuilt = rebuild(wh.observations(), wh.ledger(), definitions(spark))
     assert stored_rows(wh) == [sorted(tuple(r) for r in t.select(*sorted(t.columns)).collect()) for t in (
         rebuilt.fact, rebuilt.revisions, rebuilt.dim_date)]
@@ -302,3 +304,9 @@ def test_the_newest_periods_are_dealt_out_once(spark, capsys):
     responses.latest_n_periods(points, definitions(spark), 1).explain()
     plan = capsys.readouterr().out
     assert "from_json" not in plan and "REPARTITION_BY_COL" not in plan
+
+
+def test_envelopes_stored_together_are_parsed_apart(spark):
+    data = spark.createDataFrame(fetch_rows(spark, 1), DATA_SCHEMA).coalesce(1)
+    plan = responses.points_with_problems(data)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("from_json") < plan.index("RepartitionByExpression [fetch_id")

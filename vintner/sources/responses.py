@@ -68,7 +68,12 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
 
 
 def _parsed(envelopes: DataFrame) -> DataFrame:
-    return envelopes.select(
+    """Envelopes with their object ``o`` parsed.
+
+    Saved objects compress so well that a stored file, or a part that is read at once, may hold most of them. They are dealt out
+    by series before they are parsed, which takes far longer than reading them.
+    """
+    return envelopes.repartition("fetch_id", "vector_id").select(
         "fetch_id", F.col("vector_id").alias("requested_id"),
         F.from_json("object_json", OBJECT_SCHEMA).alias("o"),
     )
@@ -89,13 +94,14 @@ def points_with_problems(envelopes: DataFrame) -> DataFrame:
     """Every object's points, typed, with ``problem`` set on rows that fail their fetch: an object
     lacking ``vectorId`` or a point lacking ``value`` or ``refPer``. An object without points keeps
     one row with ``has_point`` false so that its own problems still show."""
-    parsed = _parsed(envelopes)
-    rows = parsed.select(
+    # What a point needs of its object is taken first, so that the object with all its points is not carried along by each.
+    objects = _parsed(envelopes).select(
         "fetch_id",
         F.col("o.vectorId").try_cast("long").alias("vector_id"),
         (F.col("o").isNull() | F.col("o.vectorId").isNull()).alias("bad_object"),
-        F.explode_outer("o.vectorDataPoint").alias("p"),
+        F.col("o.vectorDataPoint").alias("points"),
     )
+    rows = objects.select("fetch_id", "vector_id", "bad_object", F.explode_outer("points").alias("p"))
     incomplete = F.col("p").isNotNull() & (
         ~F.map_contains_key("p", VALUE_KEY) | ~F.map_contains_key("p", PERIOD_KEY)
         | F.col("p").getItem(PERIOD_KEY).isNull()
